@@ -70,3 +70,26 @@ def day_copies(calendar: DataFrame, window: DateWindow) -> DataFrame:
     """
     counts = calendar_in_window(calendar, window).groupBy("date_id").agg(F.count(F.lit(1)).alias("copies"))
     return F.broadcast(counts) if window.days <= MAX_BROADCAST_DAYS else counts
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default ranges of the operators above.
+
+CALENDAR_IN_RANGE_SQL = """
+SELECT date_id FROM calendar
+WHERE date_id BETWEEN DATE '2025-01-01' AND DATE '2025-01-31' ORDER BY date_id
+"""
+
+CALENDAR_OR_GENERATE_SQL = """
+WITH stored AS (SELECT date_id FROM calendar WHERE date_id >= DATE '2025-01-01' AND date_id < DATE '2025-02-01')
+SELECT date_id FROM stored
+UNION ALL
+SELECT CAST(d AS DATE) FROM range(DATE '2025-01-01', DATE '2025-02-01', INTERVAL 1 DAY) t(d)
+WHERE NOT EXISTS (SELECT 1 FROM stored)
+"""
+
+CALENDAR_GAPS_SQL = """
+SELECT date_id, lag(date_id) OVER (ORDER BY date_id) AS prev_date,
+       CAST(date_id - lag(date_id) OVER (ORDER BY date_id) AS BIGINT) AS gap_days
+FROM calendar
+"""

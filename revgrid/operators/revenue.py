@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revgrid.functions.dates import DateWindow, day_of
+from revgrid.functions.dates import ORDER_DAY_SQL, DateWindow, day_of
 from revgrid.operators.calendar import day_copies
 
 REVENUE_COLUMNS = ["sku_id", "date_id", "price", "sales", "revenue"]
@@ -147,3 +147,38 @@ def sku_window_totals(revenue: DataFrame) -> DataFrame:
         F.sum("revenue").alias("revenue"),
         F.count_if(F.col("sales") != 0).alias("selling_days"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over tables registered as views under their names)
+# stating what the operators above return for the January 2025 window.
+
+ORDER_LINES_WITH_DAY_SQL = f"SELECT *, {ORDER_DAY_SQL.format(c='orderdate_utc')} AS date_id FROM sku_sales"
+
+SALES_ORDER_DAY_SQL = ORDER_LINES_WITH_DAY_SQL
+
+SALES_IN_WINDOW_SQL = f"""
+SELECT * FROM ({ORDER_LINES_WITH_DAY_SQL})
+WHERE date_id >= DATE '2025-01-01' AND date_id < DATE '2025-02-01'
+"""
+
+DAILY_UNITS_SQL = f"""
+SELECT sku_id, date_id, CAST(sum(sales) AS BIGINT) AS sales
+FROM ({ORDER_LINES_WITH_DAY_SQL})
+WHERE date_id >= DATE '2025-01-01' AND date_id < DATE '2025-02-01'
+GROUP BY sku_id, date_id
+"""
+
+BUILD_DAILY_REVENUE_SQL = f"""
+WITH daily AS ({DAILY_UNITS_SQL}),
+cal AS (SELECT date_id FROM calendar WHERE date_id >= DATE '2025-01-01' AND date_id < DATE '2025-02-01')
+SELECT p.sku_id, c.date_id, p.price, coalesce(d.sales, 0) AS sales, p.price * coalesce(d.sales, 0) AS revenue
+FROM product p CROSS JOIN cal c
+LEFT JOIN daily d ON d.sku_id = p.sku_id AND d.date_id = c.date_id
+"""
+
+SKU_WINDOW_TOTALS_SQL = f"""
+SELECT sku_id, CAST(sum(sales) AS BIGINT) AS units, sum(revenue) AS revenue,
+       CAST(count(*) FILTER (WHERE sales <> 0) AS BIGINT) AS selling_days
+FROM ({BUILD_DAILY_REVENUE_SQL}) GROUP BY sku_id
+"""
