@@ -145,7 +145,7 @@ def test_partitioning_does_not_change_result(spark, sf001):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
         b = jobs.build_daily_revenue(spark, sf001)
-        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+        assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
