@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revgrid.functions.dates import MICROS_PER_DAY, DateWindow, day_start_micros, strict_date, utc_timestamp
+from revgrid.functions.dates import MICROS_PER_DAY, ORDER_DAY_SQL, DateWindow, day_start_micros, strict_date, utc_timestamp
 from revgrid.functions.text import is_nan_or_null
 from revgrid.operators.calendar import calendar_gaps, calendar_in_window
 from revgrid.operators.profiling import (
@@ -406,3 +406,280 @@ def check_table_volumes(tables: dict[str, DataFrame], minimums: dict[str, int] |
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the checks above return for the
+# standard run: builds for January 2025, the published table's month
+# (December 2024) and a check time of 2025-04-08 12:00 UTC.
+
+
+def _verdict_sql(inner: str, metrics: str, status: str, ok_text: str, template: str, args: str = "") -> str:
+    bad = f"printf('{template}', {args})" if args else f"'{template}'"
+    return f"""
+SELECT {metrics}, status,
+       CASE WHEN status = 'OK' THEN '{ok_text}' ELSE status || ': ' || {bad} END AS message
+FROM (SELECT *, {status} AS status FROM ({inner}))
+"""
+
+
+_DEC = "date_id >= DATE '2024-12-01' AND date_id < DATE '2025-01-01'"
+_DEC_TEXT = "[2024-12-01, 2025-01-01)"
+_AS_OF_SQL = "TIMESTAMP '2025-04-08 12:00:00'"
+_LINE_DAYS_SQL = f"SELECT *, {ORDER_DAY_SQL.format(c='orderdate_utc')} AS day FROM sku_sales"
+
+CHECK_CALENDAR_SPAN_SQL = _verdict_sql(
+    "SELECT count(*) AS calendar_rows, min(date_id) AS first_date, max(date_id) AS last_date FROM calendar",
+    "calendar_rows, first_date, last_date",
+    "CASE WHEN calendar_rows <> 31 THEN 'ERROR' ELSE 'OK' END",
+    "calendar holds the 31 days of [2025-01-01, 2025-02-01)",
+    "calendar has %d rows for a window of 31 days",
+    "calendar_rows",
+)
+
+CHECK_CALENDAR_GAPS_SQL = _verdict_sql(
+    "SELECT count(*) FILTER (WHERE date_id - prev > 1) AS gap_count FROM (SELECT date_id, lag(date_id) OVER (ORDER BY date_id) AS prev FROM calendar)",
+    "gap_count",
+    "CASE WHEN gap_count > 0 THEN 'WARNING' ELSE 'OK' END",
+    "no gaps between calendar days",
+    "%d gap(s) between calendar days",
+    "gap_count",
+)
+
+CHECK_DUPLICATE_DATES_SQL = _verdict_sql(
+    "SELECT count(*) AS duplicate_date_count FROM (SELECT date_id FROM calendar GROUP BY date_id HAVING count(*) > 1)",
+    "duplicate_date_count",
+    "CASE WHEN duplicate_date_count > 0 THEN 'ERROR' ELSE 'OK' END",
+    "no repeated calendar days",
+    "%d calendar day(s) stored more than once",
+    "duplicate_date_count",
+)
+
+CHECK_PRODUCT_SKUS_SQL = _verdict_sql(
+    "SELECT count(*) AS n, count(*) FILTER (WHERE sku_id IS NULL) AS missing_sku_count FROM product",
+    "missing_sku_count",
+    "CASE WHEN n = 0 OR missing_sku_count > 0 THEN 'ERROR' ELSE 'OK' END",
+    "every product has a SKU",
+    "%d product row(s) without a SKU (of %d)",
+    "missing_sku_count, n",
+)
+
+CHECK_PRODUCT_PRICES_SQL = _verdict_sql(
+    """SELECT count(*) AS n, count(*) FILTER (WHERE price IS NULL OR isnan(price) OR price < 0) AS invalid_price_count,
+              min(price) FILTER (WHERE NOT isnan(price)) AS min_price, max(price) FILTER (WHERE NOT isnan(price)) AS max_price
+       FROM product""",
+    "invalid_price_count, min_price, max_price",
+    "CASE WHEN n = 0 OR invalid_price_count > 0 THEN 'ERROR' ELSE 'OK' END",
+    "every price is set and not negative",
+    "%d product row(s) with a missing or negative price",
+    "invalid_price_count",
+)
+
+CHECK_DUPLICATE_SKUS_SQL = _verdict_sql(
+    "SELECT count(*) AS duplicate_sku_count FROM (SELECT sku_id FROM product GROUP BY sku_id HAVING count(*) > 1)",
+    "duplicate_sku_count",
+    "CASE WHEN duplicate_sku_count > 0 THEN 'ERROR' ELSE 'OK' END",
+    "every SKU is on one row",
+    "%d SKU(s) on more than one product row",
+    "duplicate_sku_count",
+)
+
+CHECK_SALES_FIELDS_SQL = _verdict_sql(
+    f"""SELECT count(*) AS n, count(*) FILTER (WHERE sku_id IS NULL) AS missing_sku,
+              count(*) FILTER (WHERE orderdate_utc IS NULL) AS missing_date,
+              count(*) FILTER (WHERE sales IS NULL OR sales < 0) AS invalid_sales,
+              count(*) FILTER (WHERE orderdate_utc IS NOT NULL AND day IS NULL) AS unparseable_date
+       FROM ({_LINE_DAYS_SQL})""",
+    "missing_sku, missing_date, invalid_sales, unparseable_date",
+    "CASE WHEN n = 0 OR missing_sku > 0 OR missing_date > 0 OR invalid_sales > 0 THEN 'ERROR' ELSE 'OK' END",
+    "order-line fields are complete",
+    "%d missing SKU(s), %d missing order time(s), %d invalid unit count(s)",
+    "missing_sku, missing_date, invalid_sales",
+)
+
+CHECK_FUTURE_SALES_SQL = _verdict_sql(
+    f"SELECT count(*) FILTER (WHERE day > DATE '2025-04-08') AS future_date_count FROM ({_LINE_DAYS_SQL})",
+    "future_date_count",
+    "CASE WHEN future_date_count > 0 THEN 'WARNING' ELSE 'OK' END",
+    "no order lines dated in the future",
+    "%d order line(s) dated after 2025-04-08",
+    "future_date_count",
+)
+
+CHECK_ORPHAN_SALES_SQL = _verdict_sql(
+    """SELECT count(*) AS orphaned_sku_count FROM sku_sales s
+       WHERE s.sku_id IS NULL OR NOT EXISTS (SELECT 1 FROM product p WHERE p.sku_id = s.sku_id)""",
+    "orphaned_sku_count",
+    "CASE WHEN orphaned_sku_count > 0 THEN 'ERROR' ELSE 'OK' END",
+    "every order line names a known product",
+    "%d order line(s) with an unknown or missing SKU",
+    "orphaned_sku_count",
+)
+
+CHECK_FRESHNESS_SQL = _verdict_sql(
+    f"""SELECT latest_sales_date, DATE '2025-04-08' AS as_of_date, CAST(trunc(age) AS BIGINT) AS days_old,
+              CASE WHEN age IS NULL THEN 'stale' WHEN age <= 7 THEN 'recent' WHEN age <= 30 THEN 'ageing' ELSE 'stale' END AS freshness
+       FROM (SELECT latest_sales_date,
+                    (epoch({_AS_OF_SQL}) - epoch(CAST(latest_sales_date AS TIMESTAMP))) / 86400.0 AS age
+             FROM (SELECT max(day) AS latest_sales_date FROM ({_LINE_DAYS_SQL})))""",
+    "latest_sales_date, as_of_date, days_old, freshness",
+    "CASE WHEN freshness <> 'recent' THEN 'WARNING' ELSE 'OK' END",
+    "order lines are recent",
+    "newest order day is %s (%s)",
+    "coalesce(CAST(latest_sales_date AS VARCHAR), 'none'), freshness",
+)
+
+_REVENUE_FACTS_SQL = """
+SELECT count(*) AS row_count,
+  count(*) FILTER (WHERE price IS NOT NULL AND NOT isnan(price) AND sales IS NOT NULL AND revenue IS NOT NULL
+                   AND NOT isnan(revenue) AND abs(revenue - price * sales) > 0.01) AS calculation_error_count,
+  count(*) FILTER (WHERE sales > 10000) AS high_volume_count,
+  max(sales) FILTER (WHERE sales > 10000) AS max_sales_volume,
+  count(*) FILTER (WHERE sales < 0) AS neg_sales, count(*) FILTER (WHERE revenue < 0) AS neg_revenue,
+  count(*) FILTER (WHERE sales IS NULL) AS null_sales, count(*) FILTER (WHERE revenue IS NULL OR isnan(revenue)) AS null_revenue,
+  count(*) FILTER (WHERE sku_id IS NULL) AS null_empty_sku, count(*) FILTER (WHERE date_id IS NULL) AS null_dates
+FROM published_revenue
+"""
+
+CHECK_REVENUE_FORMULA_SQL = _verdict_sql(
+    _REVENUE_FACTS_SQL,
+    "calculation_error_count",
+    "CASE WHEN calculation_error_count > 0 THEN 'ERROR' ELSE 'OK' END",
+    "revenue equals price times units",
+    "%d row(s) where revenue is not price times units",
+    "calculation_error_count",
+)
+
+CHECK_HIGH_VOLUME_SQL = _verdict_sql(
+    _REVENUE_FACTS_SQL,
+    "high_volume_count, max_sales_volume",
+    "CASE WHEN high_volume_count > 0 THEN 'WARNING' ELSE 'OK' END",
+    "no SKU-day above 10000 units",
+    "%d SKU-day(s) above 10000 units",
+    "high_volume_count",
+)
+
+CHECK_REVENUE_FIELDS_SQL = _verdict_sql(
+    _REVENUE_FACTS_SQL,
+    "neg_sales, neg_revenue, null_sales, null_revenue, null_empty_sku, null_dates",
+    "CASE WHEN row_count = 0 OR greatest(neg_sales, neg_revenue, null_sales, null_revenue, null_empty_sku, null_dates) > 0 THEN 'ERROR' ELSE 'OK' END",
+    "no negative or missing revenue fields",
+    "%d negative unit, %d negative revenue, %d null unit, %d null revenue, %d missing SKU, %d missing day value(s)",
+    "neg_sales, neg_revenue, null_sales, null_revenue, null_empty_sku, null_dates",
+)
+
+_PROFILE_SQL = """
+SELECT count(*) AS total_rows, count(DISTINCT sku_id) AS unique_skus, count(DISTINCT date_id) AS unique_dates,
+       min(date_id) AS first_date, max(date_id) AS last_date FROM published_revenue
+"""
+
+CHECK_REVENUE_BOUNDS_SQL = _verdict_sql(
+    _PROFILE_SQL,
+    "total_rows, unique_skus, unique_dates, first_date, last_date",
+    "CASE WHEN coalesce(first_date < DATE '2024-12-01' OR last_date >= DATE '2025-01-01', false) THEN 'ERROR' ELSE 'OK' END",
+    f"all days inside {_DEC_TEXT}",
+    f"days from %s to %s leave {_DEC_TEXT}",
+    "CAST(first_date AS VARCHAR), CAST(last_date AS VARCHAR)",
+)
+
+_EXPECTED_DEC_SQL = f"(SELECT count(*) FROM product) * (SELECT count(*) FROM calendar WHERE {_DEC})"
+
+CHECK_COMPLETENESS_SQL = _verdict_sql(
+    f"SELECT {_EXPECTED_DEC_SQL} AS expected_rows, (SELECT count(*) FROM published_revenue) AS actual_rows",
+    "expected_rows, actual_rows",
+    "CASE WHEN expected_rows <> actual_rows THEN 'ERROR' ELSE 'OK' END",
+    "row count matches products times days",
+    "%d rows where %d are expected",
+    "actual_rows, expected_rows",
+)
+
+CHECK_BUILD_SQL = _verdict_sql(
+    f"""SELECT *, (SELECT count(*) FROM published_revenue WHERE sales < 0) AS negative_sales,
+              (SELECT count(*) FROM published_revenue WHERE revenue < 0) AS negative_revenue,
+              {_EXPECTED_DEC_SQL} AS expected_rows
+       FROM ({_PROFILE_SQL})""",
+    "total_rows, unique_skus, unique_dates, first_date, last_date, negative_sales, negative_revenue, expected_rows",
+    "CASE WHEN total_rows <> expected_rows THEN 'ERROR' ELSE 'OK' END",
+    "build holds products times days rows",
+    "build has %d rows where %d are expected",
+    "total_rows, expected_rows",
+)
+
+CHECK_REVENUE_SKUS_SQL = _verdict_sql(
+    """SELECT count(*) AS invalid_revenue_sku_count FROM published_revenue r
+       WHERE r.sku_id IS NULL OR NOT EXISTS (SELECT 1 FROM product p WHERE p.sku_id = r.sku_id)""",
+    "invalid_revenue_sku_count",
+    "CASE WHEN invalid_revenue_sku_count > 0 THEN 'ERROR' ELSE 'OK' END",
+    "every revenue row names a known product",
+    "%d revenue row(s) with an unknown or missing SKU",
+    "invalid_revenue_sku_count",
+)
+
+CHECK_REVENUE_DATES_SQL = _verdict_sql(
+    """SELECT count(*) AS invalid_revenue_date_count FROM published_revenue r
+       WHERE r.date_id IS NULL OR NOT EXISTS (SELECT 1 FROM calendar c WHERE c.date_id = r.date_id)""",
+    "invalid_revenue_date_count",
+    "CASE WHEN invalid_revenue_date_count > 0 THEN 'ERROR' ELSE 'OK' END",
+    "every revenue day is in the calendar",
+    "%d revenue row(s) on a day missing from the calendar",
+    "invalid_revenue_date_count",
+)
+
+CHECK_REVENUE_ANOMALIES_SQL = _verdict_sql(
+    """WITH d AS (SELECT date_id, sum(revenue) AS t FROM published_revenue GROUP BY date_id),
+            th AS (SELECT avg(t) AS avg_revenue, 3 * avg(t) AS high_threshold, 0.1 * avg(t) AS low_threshold FROM d)
+       SELECT (SELECT count(*) FROM d, th WHERE d.t > th.high_threshold OR d.t < th.low_threshold) AS anomaly_count, th.* FROM th""",
+    "anomaly_count, avg_revenue, high_threshold, low_threshold",
+    "CASE WHEN anomaly_count > 0 THEN 'WARNING' ELSE 'OK' END",
+    "no anomalous revenue days",
+    "%d day(s) with anomalous total revenue",
+    "anomaly_count",
+)
+
+
+def _volume_sql(name: str, minimum: int | None) -> str:
+    low = f"WHEN row_count < {minimum} THEN 'WARNING' " if minimum is not None else ""
+    text = f"below the minimum of {minimum} rows" if minimum is not None else "empty"
+    return _verdict_sql(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}",
+        "table_name, row_count",
+        f"CASE WHEN row_count = 0 THEN 'ERROR' {low}ELSE 'OK' END",
+        f"{name} volume is fine",
+        f"{name} has %d rows, {text}",
+        "row_count",
+    )
+
+
+CHECK_TABLE_VOLUMES_SQL = "\nUNION ALL\n".join(
+    _volume_sql(n, m) for n, m in (("product", 10), ("sku_sales", 100), ("calendar", 30), ("published_revenue", None))
+)
+
+CHECK_PREREQUISITES_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS missing_table, empty_table,
+       CASE WHEN empty_table IS NULL THEN 'OK' ELSE 'ERROR' END AS status,
+       CASE WHEN empty_table IS NULL THEN 'all inputs present (build)' ELSE 'ERROR: table ' || empty_table || ' has no rows' END AS message
+FROM (SELECT CASE WHEN (SELECT count(*) FROM product) = 0 THEN 'product'
+                  WHEN (SELECT count(*) FROM calendar) = 0 THEN 'calendar' END AS empty_table)
+"""
+
+CHECK_WINDOW_REQUESTS_SQL = """
+WITH r AS (
+  SELECT request_id, start_date, end_date_excl,
+         CASE WHEN regexp_full_match(start_date, '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(start_date AS DATE) END AS start_day,
+         CASE WHEN regexp_full_match(end_date_excl, '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(end_date_excl AS DATE) END AS end_day
+  FROM build_requests),
+c AS (
+  SELECT *, CASE WHEN start_day IS NOT NULL AND end_day IS NOT NULL THEN
+              (SELECT count(*) FROM calendar k WHERE k.date_id >= r.start_day AND k.date_id < r.end_day) END AS calendar_days
+  FROM r),
+v AS (
+  SELECT *, CASE WHEN start_date IS NULL OR start_date = '' OR end_date_excl IS NULL OR end_date_excl = '' THEN 'unset'
+                 WHEN start_day IS NULL THEN 'bad_start' WHEN end_day IS NULL THEN 'bad_end'
+                 WHEN start_day >= end_day THEN 'empty_range' WHEN calendar_days = 0 THEN 'no_calendar_days' END AS reason
+  FROM c)
+SELECT request_id, start_day, end_day, calendar_days, reason,
+       CASE WHEN reason IS NULL THEN 'OK' ELSE 'ERROR' END AS status,
+       CASE WHEN reason IS NULL THEN printf('window has %d calendar day(s)', calendar_days)
+            ELSE 'ERROR: window rejected (' || reason || ')' END AS message
+FROM v
+"""

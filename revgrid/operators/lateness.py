@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revgrid.functions.dates import DateWindow, day_start_micros
-from revgrid.operators.revenue import order_day_of
+from revgrid.operators.revenue import ORDER_LINES_WITH_DAY_SQL, order_day_of
 
 
 def late_sales_lines(lines: DataFrame, late_after_hours: int = 48) -> DataFrame:
@@ -68,3 +68,23 @@ def windows_needing_rebuild(lines: DataFrame, span: DateWindow, build_delay_days
         )
     )
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the operators above return.
+
+LATE_SALES_LINES_SQL = f"""
+SELECT date_id, count(*) AS lines,
+       count(*) FILTER (WHERE loaded_at >= CAST(date_id AS TIMESTAMPTZ) + INTERVAL 48 HOUR) AS late_lines,
+       CAST(coalesce(sum(sales) FILTER (WHERE loaded_at >= CAST(date_id AS TIMESTAMPTZ) + INTERVAL 48 HOUR), 0) AS BIGINT) AS late_units
+FROM ({ORDER_LINES_WITH_DAY_SQL}) WHERE date_id IS NOT NULL GROUP BY date_id
+"""
+
+WINDOWS_NEEDING_REBUILD_SQL = f"""
+SELECT month_start, count(*) AS late_lines, CAST(coalesce(sum(sales), 0) AS BIGINT) AS late_units,
+       max(loaded_at) AS last_loaded_at
+FROM (SELECT *, CAST(date_trunc('month', date_id) AS DATE) AS month_start FROM ({ORDER_LINES_WITH_DAY_SQL}))
+WHERE date_id >= DATE '2024-01-01' AND date_id < DATE '2025-04-01'
+  AND loaded_at > CAST(month_start + INTERVAL 1 MONTH + INTERVAL 2 DAY AS TIMESTAMPTZ)
+GROUP BY month_start
+"""

@@ -131,3 +131,73 @@ def top_skus_by_revenue(revenue: DataFrame, n: int = 10) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"), "sku_id", "units", "revenue"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the operators above return.
+
+DUPLICATE_SKUS_SQL = "SELECT sku_id, count(*) AS cnt FROM product GROUP BY sku_id HAVING count(*) > 1"
+
+DUPLICATE_DATES_SQL = "SELECT date_id, count(*) AS cnt FROM calendar GROUP BY date_id HAVING count(*) > 1"
+
+ORPHAN_SALES_LINES_SQL = """
+SELECT s.* FROM sku_sales s
+WHERE s.sku_id IS NULL OR NOT EXISTS (SELECT 1 FROM product p WHERE p.sku_id = s.sku_id)
+"""
+
+REVENUE_ROWS_WITHOUT_PRODUCT_SQL = """
+SELECT r.* FROM published_revenue r
+WHERE r.sku_id IS NULL OR NOT EXISTS (SELECT 1 FROM product p WHERE p.sku_id = r.sku_id)
+"""
+
+REVENUE_ROWS_WITHOUT_CALENDAR_DAY_SQL = """
+SELECT r.* FROM published_revenue r
+WHERE r.date_id IS NULL OR NOT EXISTS (SELECT 1 FROM calendar c WHERE c.date_id = r.date_id)
+"""
+
+DAILY_TOTAL_REVENUE_SQL = "SELECT date_id, sum(revenue) AS total_revenue FROM published_revenue GROUP BY date_id"
+
+REVENUE_THRESHOLDS_SQL = f"""
+SELECT avg(total_revenue) AS avg_revenue, 3 * avg(total_revenue) AS high_threshold,
+       0.1 * avg(total_revenue) AS low_threshold
+FROM ({DAILY_TOTAL_REVENUE_SQL})
+"""
+
+ANOMALOUS_DAYS_SQL = f"""
+SELECT d.date_id, d.total_revenue, t.avg_revenue, t.high_threshold, t.low_threshold
+FROM ({DAILY_TOTAL_REVENUE_SQL}) d, ({REVENUE_THRESHOLDS_SQL}) t
+WHERE d.total_revenue > t.high_threshold OR d.total_revenue < t.low_threshold
+"""
+
+REVENUE_PROFILE_SQL = """
+SELECT count(*) AS total_rows, count(DISTINCT sku_id) AS unique_skus, count(DISTINCT date_id) AS unique_dates,
+       min(date_id) AS first_date, max(date_id) AS last_date
+FROM published_revenue
+"""
+
+EXPECTED_ROWS_SQL = """
+SELECT p.n AS product_rows, c.n AS calendar_rows, p.n * c.n AS expected_rows
+FROM (SELECT count(*) AS n FROM product) p,
+     (SELECT count(*) AS n FROM calendar WHERE date_id >= DATE '2025-01-01' AND date_id < DATE '2025-02-01') c
+"""
+
+REVENUE_PREVIEW_SQL = """
+SELECT sku_id, date_id, sales, revenue FROM published_revenue
+ORDER BY date_id ASC NULLS FIRST, sku_id ASC NULLS FIRST LIMIT 10
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'product' AS table_name, count(*) AS row_count FROM product
+UNION ALL SELECT 'sku_sales', count(*) FROM sku_sales
+UNION ALL SELECT 'calendar', count(*) FROM calendar
+UNION ALL SELECT 'published_revenue', count(*) FROM published_revenue
+UNION ALL SELECT 'product_feed', count(*) FROM product_feed
+UNION ALL SELECT 'build_requests', count(*) FROM build_requests
+"""
+
+TOP_SKUS_BY_REVENUE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, sku_id) AS BIGINT) AS rank, sku_id, units, revenue
+FROM (SELECT sku_id, CAST(sum(sales) AS BIGINT) AS units, sum(revenue) AS revenue
+      FROM published_revenue WHERE sku_id IS NOT NULL GROUP BY sku_id)
+ORDER BY rank LIMIT 10
+"""
