@@ -20,17 +20,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted order-time layout: date, then optionally time, fraction and zone.
+# Accepted order-time layout: date, then optionally a valid time of day, a
+# fraction and a zone of at most 18 hours. The calendar validity of the date
+# itself (no 30 February) is checked by the date cast.
 ORDER_TIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"^\d{4}-\d{2}-\d{2}"
+    r"(?:[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?(?:Z|[+-](?:0\d|1[0-8]):[0-5]\d)?)?$"
 )
 # A bound of a date window: exactly yyyy-MM-dd.
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
-# Largest zone offset accepted, in hours (the range java.time allows).
-MAX_OFFSET_HOURS = 18
-
 SECONDS_PER_DAY = 86_400
 MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
@@ -59,7 +58,7 @@ def _col(c: str | Column) -> Column:
 def strict_date(c: str | Column) -> Column:
     """Parse text that is exactly ``yyyy-MM-dd`` and names a real date; else null."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def order_day(c: str | Column, offsets: str = "utc") -> Column:
@@ -72,26 +71,24 @@ def order_day(c: str | Column, offsets: str = "utc") -> Column:
     if offsets not in ("utc", "wall"):
         raise ValueError(f"offsets must be 'utc' or 'wall', not {offsets!r}")
     c = _col(c)
-    # One regular expression checks the layout; the fields then sit at fixed
-    # places (the zone, when present, is the last one or six characters).
+    # One regular expression checks the layout and the time and zone ranges;
+    # the fields then sit at fixed places (a zone offset is the last six
+    # characters). Only lines with an offset need any arithmetic: without
+    # one the time is UTC already and the written day is the order day.
     shaped = c.rlike(ORDER_TIME_PATTERN)
-    local_day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
-    has_time = F.length(c) > 10
-    hh, mi, ss = (F.substring(c, pos, 2).try_cast("int") for pos in (12, 15, 18))
-    time_ok = (~has_time) | ((hh < 24) & (mi < 60) & (ss < 60))
+    local_day = F.substring(c, 1, 10).try_cast("date")
     sign_char = F.substring(c, -6, 1)
-    has_offset = has_time & sign_char.isin("+", "-")
+    has_offset = (F.length(c) > 19) & sign_char.isin("+", "-")
+    if offsets == "wall":
+        return F.when(shaped, local_day)
+    hh, mi, ss = (F.substring(c, pos, 2).try_cast("int") for pos in (12, 15, 18))
     zone_h = F.substring(c, -5, 2).try_cast("int")
     zone_m = F.substring(c, -2, 2).try_cast("int")
-    zone_ok = (~has_offset) | ((zone_h <= MAX_OFFSET_HOURS) & (zone_m < 60))
-    if offsets == "wall":
-        shift = F.lit(0)
-    else:
-        sign = F.when(sign_char == "-", F.lit(-1)).otherwise(F.lit(1))
-        offset_s = F.when(has_offset, sign * (zone_h * 3600 + zone_m * 60)).otherwise(0)
-        seconds = F.when(has_time, hh * 3600 + mi * 60 + ss).otherwise(0)
-        shift = F.floor((seconds - offset_s) / F.lit(SECONDS_PER_DAY)).cast("int")
-    return F.when(shaped & time_ok & zone_ok, F.date_add(local_day, shift))
+    sign = F.when(sign_char == "-", F.lit(-1)).otherwise(F.lit(1))
+    local_s = hh * 3600 + mi * 60 + ss
+    offset_s = sign * (zone_h * 3600 + zone_m * 60)
+    shift = F.floor((local_s - offset_s) / F.lit(SECONDS_PER_DAY)).cast("int")
+    return F.when(shaped, F.when(has_offset, F.date_add(local_day, shift)).otherwise(local_day))
 
 
 def day_of(c: str | Column, data_type: str = "string", offsets: str = "utc") -> Column:

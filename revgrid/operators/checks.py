@@ -30,7 +30,7 @@ from revgrid.operators.profiling import (
     revenue_profile,
     revenue_thresholds,
 )
-from revgrid.operators.revenue import order_day_of
+from revgrid.operators.revenue import with_order_day
 from revgrid.sources.tables import scan_table
 
 OK, WARNING, ERROR, CRITICAL = "OK", "WARNING", "ERROR", "CRITICAL"
@@ -225,10 +225,10 @@ def check_duplicate_skus(product: DataFrame) -> DataFrame:
 def sales_facts(sales: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One fused aggregate over the order lines behind the field, future,
     freshness and volume checks."""
-    day = order_day_of(sales)
     as_of_day = as_of.date()
     units = F.col("sales")
-    return sales.agg(
+    day = F.col("_day")
+    return with_order_day(sales, "orderdate_utc").withColumnRenamed("date_id", "_day").agg(
         _count().alias("row_count"),
         F.count_if(F.col("sku_id").isNull()).alias("missing_sku"),
         F.count_if(F.col("orderdate_utc").isNull()).alias("missing_date"),

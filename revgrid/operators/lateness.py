@@ -11,17 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revgrid.functions.dates import DateWindow, day_start_micros
-from revgrid.operators.revenue import ORDER_LINES_WITH_DAY_SQL, order_day_of
+from revgrid.operators.revenue import ORDER_LINES_WITH_DAY_SQL, with_order_day
 
 
 def late_sales_lines(lines: DataFrame, late_after_hours: int = 48) -> DataFrame:
     """Per order day: all lines, lines loaded at or after the day's 00:00 UTC
     plus ``late_after_hours``, and the units of those late lines (0 if none)."""
-    day = order_day_of(lines)
     cutoff = day_start_micros("date_id") + F.lit(late_after_hours * 3_600_000_000)
     late = F.unix_micros("loaded_at") >= cutoff
     return (
-        lines.select("sales", "loaded_at", day.alias("date_id"))
+        with_order_day(lines.select("sales", "loaded_at", "orderdate_utc"))
         .where(F.col("date_id").isNotNull())
         .groupBy("date_id")
         .agg(
@@ -36,9 +35,8 @@ def approx_distinct_skus_per_day(lines: DataFrame, rsd: float = 0.01) -> DataFra
     """Per order day: exact line count and a HyperLogLog++ estimate of distinct
     SKUs. Sketches merge map-side, so a crowded day costs no more shuffle
     than a quiet one."""
-    day = order_day_of(lines)
     return (
-        lines.select("sku_id", day.alias("date_id"))
+        with_order_day(lines.select("sku_id", "orderdate_utc"))
         .where(F.col("date_id").isNotNull())
         .groupBy("date_id")
         .agg(F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("sku_id", rsd).alias("distinct_skus"))
@@ -52,11 +50,10 @@ def windows_needing_rebuild(lines: DataFrame, span: DateWindow, build_delay_days
     ends. Each month with such lines reports their count, units (0 if none)
     and the latest load time among them.
     """
-    day = order_day_of(lines)
     month = F.trunc("date_id", "month")
     build_at = day_start_micros(F.date_add(F.add_months("month_start", 1), build_delay_days))
     return (
-        lines.select("sales", "loaded_at", day.alias("date_id"))
+        with_order_day(lines.select("sales", "loaded_at", "orderdate_utc"))
         .where(span.contains("date_id"))
         .withColumn("month_start", month)
         .where(F.unix_micros("loaded_at") > build_at)

@@ -49,8 +49,13 @@ def order_day_of(df: DataFrame, col: str = "orderdate_utc", offsets: str = "utc"
 
 
 def with_order_day(sales: DataFrame, col: str = "orderdate_utc", offsets: str = "utc") -> DataFrame:
-    """All columns of the order lines plus ``date_id``, the order day (or null)."""
-    return sales.withColumn("date_id", order_day_of(sales, col, offsets))
+    """All columns of the order lines plus ``date_id``, the order day (or null).
+
+    The day is produced by a one-element generator. Filters and groupings on
+    ``date_id`` then read the parsed value instead of having the optimizer
+    inline the parse into each of them, so every line is parsed once.
+    """
+    return sales.select("*", F.explode(F.array(order_day_of(sales, col, offsets))).alias("date_id"))
 
 
 def _window_prefilter(sales: DataFrame, window: DateWindow, col: str) -> DataFrame:
@@ -77,7 +82,7 @@ def daily_units(
     """
     lines = _window_prefilter(sales.select("sku_id", "sales", col), window, col)
     return (
-        lines.select("sku_id", "sales", order_day_of(lines, col, offsets).alias("date_id"))
+        with_order_day(lines, col, offsets)
         .where(window.contains("date_id"))
         .groupBy("sku_id", "date_id")
         .agg(F.sum("sales").alias("sales"))
