@@ -28,6 +28,8 @@ from revgrid.operators.diff import revenue_diff
 from revgrid.plans import backfill, pipelines, reports, sinks
 from revgrid.sources import tables as S
 from revgrid.sources.storage import output_path
+from revgrid.streaming import pipelines as streams
+from revgrid.streaming.arrivals import land_arrivals, read_arrivals
 
 BUILD_WINDOW = DateWindow("2025-01-01", "2025-02-01")
 PUBLISHED_WINDOW = DateWindow("2024-12-01", "2025-01-01")
@@ -409,3 +411,51 @@ def published_revenue_run(spark, d, window=BUILD_WINDOW):
 def monthly_revenue_backfill(spark, d, span=BACKFILL_SPAN):
     job = backfill.MonthlyBackfill(spark, _out(spark, d, "revenue_backfill"))
     return job.run(_product(spark, d), _sales(spark, d), _calendar(spark, d), span)
+
+
+# --- streams ---------------------------------------------------------------------------------
+# Each stream job replays the stored order lines into a landing folder (by
+# arrival month) and runs its query over that folder with a checkpoint, so a
+# second call resumes instead of recounting.
+
+def _arrivals(spark, d):
+    folder = land_arrivals(_lines(spark, d), _out(spark, d, "arrivals"))
+    return read_arrivals(spark, folder)
+
+
+def stream_daily_units(spark, d):
+    target = _out(spark, d, "stream_daily_units") + "/table"
+    streams.stream_daily_units(_arrivals(spark, d), target, _out(spark, d, "stream_daily_units") + "/checkpoint")
+    return spark.read.parquet(target).select("sku_id", "date_id", "sales")
+
+
+def stream_revenue_upsert(spark, d, window=BUILD_WINDOW):
+    base = _out(spark, d, "stream_revenue_upsert")
+    streams.stream_revenue_upsert(_arrivals(spark, d), _product(spark, d), _calendar(spark, d), window, base + "/table", base + "/checkpoint")
+    return spark.read.parquet(base + "/table").select(*rev.REVENUE_COLUMNS)
+
+
+def stream_sales_field_counts(spark, d):
+    base = _out(spark, d, "stream_sales_field_counts")
+    streams.stream_sales_field_counts(_arrivals(spark, d), base + "/table", base + "/checkpoint")
+    return spark.read.parquet(base + "/table")
+
+
+def stream_orphan_sales(spark, d):
+    base = _out(spark, d, "stream_orphan_sales")
+    lines = _arrivals(spark, d)
+    streams.stream_orphan_sales(lines, _product(spark, d), base + "/table", base + "/checkpoint")
+    return spark.read.schema(S.SALES_LINE_SCHEMA).parquet(base + "/table")
+
+
+def stream_sales_quarantine(spark, d, as_of=AS_OF):
+    base = _out(spark, d, "stream_sales_quarantine")
+    streams.stream_sales_quarantine(_arrivals(spark, d), _product(spark, d), as_of.date(), base + "/table", base + "/checkpoint")
+    out = spark.read.parquet(base + "/table")
+    return out.select("sku_id", "order_id", "sales", "orderdate_utc", "loaded_at", "date_id", "reasons")
+
+
+def stream_units_with_watermark(spark, d, lateness="3 days"):
+    base = _out(spark, d, "stream_units_with_watermark")
+    streams.stream_units_with_watermark(_arrivals(spark, d), base + "/table", base + "/checkpoint", lateness)
+    return spark.read.parquet(base + "/table")

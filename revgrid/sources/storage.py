@@ -13,6 +13,10 @@ import os
 from pyspark.sql import SparkSession
 
 ROOT_FOLDER = "revgrid"
+# Version of the on-disk layout of written outputs and checkpoints. Raising
+# it makes jobs start from fresh locations instead of resuming from outputs
+# written in an older layout.
+LAYOUT_VERSION = 2
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,4 +34,4 @@ def shared_dir(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A stable location for a named output under the shared directory."""
-    return "/".join([shared_dir(spark).rstrip("/"), ROOT_FOLDER, *parts])
+    return "/".join([shared_dir(spark).rstrip("/"), ROOT_FOLDER, f"layout{LAYOUT_VERSION}", *parts])

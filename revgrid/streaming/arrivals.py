@@ -1,0 +1,56 @@
+"""Order lines as an arrival stream.
+
+Production order lines land as files in a folder; a file stream source
+picks them up in arrival order. ``land_arrivals`` replays a stored table
+into such a folder, one Spark job per arrival period (by ``loaded_at``), so
+a stream over it sees the lines in the order they landed. Landed periods are
+recorded in a small log, so replaying again adds nothing twice.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from revgrid.sources.tables import SALES_LINE_SCHEMA
+
+LANDED_LOG_SCHEMA = "period date"
+
+
+def _landed(spark: SparkSession, path: str) -> set[dt.date]:
+    try:
+        log = spark.read.schema(LANDED_LOG_SCHEMA).parquet(f"{path}/_landed")
+    except AnalysisException:
+        return set()
+    return {r["period"] for r in log.select("period").distinct().collect()}
+
+
+def land_arrivals(lines: DataFrame, path: str, time_col: str = "loaded_at", until: dt.date | None = None) -> str:
+    """Write ``lines`` into ``path/files`` month by month of ``time_col``
+    (only months before ``until`` when given); returns the folder a stream
+    should read. A month is landed whole before it is logged; a month cut
+    short by a stop is landed again from scratch only if it was not logged,
+    so interrupted replays should use a fresh folder."""
+    spark = lines.sparkSession
+    month = F.trunc(F.to_date(F.col(time_col)), "month")
+    periods = sorted(r["m"] for r in lines.select(month.alias("m")).distinct().collect() if r["m"] is not None)
+    done = _landed(spark, path)
+    for period in periods:
+        if period in done or (until is not None and period >= until):
+            continue
+        batch = lines.where(month == F.lit(period)).select(*[f.name for f in SALES_LINE_SCHEMA.fields])
+        batch.write.mode("append").parquet(f"{path}/files")
+        spark.createDataFrame([(period,)], LANDED_LOG_SCHEMA).write.mode("append").parquet(f"{path}/_landed")
+    return f"{path}/files"
+
+
+def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int = 4) -> DataFrame:
+    """A stream of order lines from a landing folder, oldest files first."""
+    return (
+        spark.readStream.schema(SALES_LINE_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+    )
