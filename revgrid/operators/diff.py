@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revgrid.operators.revenue import build_daily_revenue_sql
+
 
 def _side(df: DataFrame, tag: str) -> DataFrame:
     return df.groupBy("sku_id", "date_id").agg(
@@ -46,3 +48,28 @@ def revenue_diff(fresh: DataFrame, published: DataFrame, tolerance: float = 0.01
         "fresh_revenue",
         "published_revenue",
     ).where(F.col("change").isNotNull())
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): a fresh December 2024 build against the published table.
+
+REVENUE_REBUILD_DIFF_SQL = f"""
+WITH f AS (SELECT sku_id, date_id, count(*) AS n, CAST(sum(sales) AS BIGINT) AS s, sum(revenue) AS r
+           FROM ({build_daily_revenue_sql("2024-12-01", "2025-01-01")}) GROUP BY sku_id, date_id),
+p AS (SELECT sku_id, date_id, count(*) AS n, CAST(sum(sales) AS BIGINT) AS s, sum(revenue) AS r
+      FROM published_revenue GROUP BY sku_id, date_id),
+j AS (SELECT coalesce(f.sku_id, p.sku_id) AS sku_id, coalesce(f.date_id, p.date_id) AS date_id,
+             f.n IS NOT NULL AS in_f, p.n IS NOT NULL AS in_p,
+             coalesce(f.n, 0) AS fresh_rows, coalesce(p.n, 0) AS published_rows,
+             f.s AS fresh_sales, p.s AS published_sales, f.r AS fresh_revenue, p.r AS published_revenue
+      FROM f FULL OUTER JOIN p ON f.sku_id IS NOT DISTINCT FROM p.sku_id AND f.date_id IS NOT DISTINCT FROM p.date_id)
+SELECT sku_id, date_id,
+       CASE WHEN in_f AND NOT in_p THEN 'added' WHEN in_p AND NOT in_f THEN 'removed' ELSE 'changed' END AS change,
+       fresh_rows, published_rows, fresh_sales, published_sales, fresh_revenue, published_revenue
+FROM j
+WHERE NOT (in_f AND in_p)
+   OR fresh_rows <> published_rows
+   OR fresh_sales IS DISTINCT FROM published_sales
+   OR (fresh_revenue IS NULL) <> (published_revenue IS NULL)
+   OR coalesce(abs(fresh_revenue - published_revenue) > 0.01, false)
+"""

@@ -167,21 +167,33 @@ SELECT * FROM ({ORDER_LINES_WITH_DAY_SQL})
 WHERE date_id >= DATE '2025-01-01' AND date_id < DATE '2025-02-01'
 """
 
-DAILY_UNITS_SQL = f"""
+
+
+def daily_units_sql(start: str, end_excl: str) -> str:
+    """Reference SQL of :func:`daily_units` for ``[start, end_excl)``."""
+    return f"""
 SELECT sku_id, date_id, CAST(sum(sales) AS BIGINT) AS sales
 FROM ({ORDER_LINES_WITH_DAY_SQL})
-WHERE date_id >= DATE '2025-01-01' AND date_id < DATE '2025-02-01'
+WHERE date_id >= DATE '{start}' AND date_id < DATE '{end_excl}'
 GROUP BY sku_id, date_id
 """
 
-BUILD_DAILY_REVENUE_SQL = f"""
-WITH daily AS ({DAILY_UNITS_SQL}),
-cal AS (SELECT date_id FROM calendar WHERE date_id >= DATE '2025-01-01' AND date_id < DATE '2025-02-01')
+
+def build_daily_revenue_sql(start: str, end_excl: str) -> str:
+    """Reference SQL of :func:`build_daily_revenue` for ``[start, end_excl)``."""
+    return f"""
+WITH daily AS ({daily_units_sql(start, end_excl)}),
+cal AS (SELECT date_id FROM calendar WHERE date_id >= DATE '{start}' AND date_id < DATE '{end_excl}')
 SELECT p.sku_id, c.date_id, p.price, coalesce(d.sales, 0) AS sales, p.price * coalesce(d.sales, 0) AS revenue
 FROM product p CROSS JOIN cal c
 LEFT JOIN daily d ON d.sku_id = p.sku_id AND d.date_id = c.date_id
 """
 
+
+DAILY_UNITS_SQL = daily_units_sql("2025-01-01", "2025-02-01")
+BUILD_DAILY_REVENUE_SQL = build_daily_revenue_sql("2025-01-01", "2025-02-01")
+SCAN_SALES_COLUMNS_SQL = "SELECT sku_id, order_id, sales, orderdate_utc FROM sku_sales"
+
 SKU_WINDOW_TOTALS_SQL = f"""
 SELECT sku_id, CAST(sum(sales) AS BIGINT) AS units, sum(revenue) AS revenue,
        CAST(count(*) FILTER (WHERE sales <> 0) AS BIGINT) AS selling_days

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from revgrid.functions.dates import DateWindow
 from revgrid.operators.calendar import MAX_BROADCAST_DAYS
-from revgrid.operators.checks import OK, check_windows
-from revgrid.operators.revenue import build_daily_revenue, daily_units, dense_revenue
+from revgrid.operators.checks import CHECK_WINDOW_REQUESTS_SQL, OK, check_windows
+from revgrid.operators.revenue import ORDER_LINES_WITH_DAY_SQL, build_daily_revenue, build_daily_revenue_sql, daily_units, dense_revenue
 
 REQUEST_REVENUE_SCHEMA = "request_id bigint, sku_id bigint, date_id date, price double, sales bigint, revenue double"
 MONTH_LOG_SCHEMA = "month_start date, row_count bigint, committed_at timestamp"
@@ -93,3 +93,22 @@ class MonthlyBackfill:
             return self.spark.createDataFrame([], "month_start date, sku_id bigint, date_id date, price double, sales bigint, revenue double")
         data = self.spark.read.option("basePath", f"{self.path}/data").parquet(*[f"{self.path}/data/month_start={d.isoformat()}" for d in done])
         return data.select("month_start", "sku_id", "date_id", "price", "sales", "revenue")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the builds above return.
+
+MONTHLY_REVENUE_BACKFILL_SQL = f"""
+SELECT CAST(date_trunc('month', date_id) AS DATE) AS month_start, *
+FROM ({build_daily_revenue_sql("2024-01-01", "2025-04-01")})
+"""
+
+REVENUE_FOR_REQUESTS_SQL = f"""
+WITH valid AS (SELECT request_id, start_day, end_day FROM ({CHECK_WINDOW_REQUESTS_SQL}) WHERE status = 'OK'),
+lines AS ({ORDER_LINES_WITH_DAY_SQL}),
+daily AS (SELECT sku_id, date_id, CAST(sum(sales) AS BIGINT) AS sales FROM lines GROUP BY sku_id, date_id),
+slots AS (SELECT v.request_id, c.date_id FROM valid v JOIN calendar c ON c.date_id >= v.start_day AND c.date_id < v.end_day)
+SELECT s.request_id, p.sku_id, s.date_id, p.price, coalesce(d.sales, 0) AS sales, p.price * coalesce(d.sales, 0) AS revenue
+FROM product p CROSS JOIN slots s
+LEFT JOIN daily d ON d.sku_id = p.sku_id AND d.date_id = s.date_id
+"""
