@@ -47,8 +47,8 @@ def test_freshness_fractional_age(spark):
 
     assert verdict("2025-04-01T12:00:00Z") == (7, "ageing", "WARNING")  # the day began 7.5 days before
     assert verdict("2025-04-02") == (6, "recent", "OK")
-    assert verdict("2025-03-09") == (30, "ageing", "WARNING")
-    assert verdict("2025-03-08") == (31, "stale", "WARNING")
+    assert verdict("2025-03-10") == (29, "ageing", "WARNING")
+    assert verdict("2025-03-09") == (30, "stale", "WARNING")  # 30.5 days: shows 30, yet stale
     assert verdict("2025-04-20") == (-11, "recent", "OK")
     assert verdict(None) == (None, "stale", "WARNING")
 
