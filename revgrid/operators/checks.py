@@ -26,7 +26,7 @@ from revgrid.operators.profiling import (
     anomalous_days,
     daily_total_revenue,
     duplicate_keys,
-    orphan_rows,
+    orphan_count,
     revenue_profile,
     revenue_thresholds,
 )
@@ -239,10 +239,13 @@ def sales_facts(sales: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def check_sales_fields(sales: DataFrame) -> DataFrame:
+def check_sales_fields(sales: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Missing SKUs, missing order times and invalid units (ERROR if any, or no
-    lines), plus unparseable order times as a metric only."""
-    facts = sales_facts(sales, dt.datetime(1970, 1, 1))
+    lines), plus unparseable order times as a metric only.
+
+    ``as_of`` does not change the result; passing the audit's check time lets
+    a report share one aggregate with the future and freshness checks."""
+    facts = sales_facts(sales, as_of or dt.datetime(1970, 1, 1))
     bad = (F.col("missing_sku") > 0) | (F.col("missing_date") > 0) | (F.col("invalid_sales") > 0)
     status = _status((F.col("row_count") == 0, ERROR), (bad, ERROR))
     return _verdict(
@@ -263,7 +266,7 @@ def check_future_sales(sales: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def check_orphan_sales(sales: DataFrame, product: DataFrame) -> DataFrame:
     """Lines (not SKUs) over all history whose SKU matches no product; ERROR if any."""
-    facts = orphan_rows(sales.select("sku_id"), product, "sku_id").agg(_count().alias("orphaned_sku_count"))
+    facts = orphan_count(sales.select("sku_id"), product, "sku_id").select(F.col("orphans").alias("orphaned_sku_count"))
     return _verdict(facts, ["orphaned_sku_count"], _status((F.col("orphaned_sku_count") > 0, ERROR)), "every order line names a known product", "%d order line(s) with an unknown or missing SKU", F.col("orphaned_sku_count"))
 
 
@@ -366,13 +369,13 @@ def check_build(revenue: DataFrame, product: DataFrame, calendar: DataFrame, win
 
 def check_revenue_skus(revenue: DataFrame, product: DataFrame) -> DataFrame:
     """Revenue rows whose SKU matches no product; ERROR if any."""
-    facts = orphan_rows(revenue.select("sku_id"), product, "sku_id").agg(_count().alias("invalid_revenue_sku_count"))
+    facts = orphan_count(revenue.select("sku_id"), product, "sku_id").select(F.col("orphans").alias("invalid_revenue_sku_count"))
     return _verdict(facts, ["invalid_revenue_sku_count"], _status((F.col("invalid_revenue_sku_count") > 0, ERROR)), "every revenue row names a known product", "%d revenue row(s) with an unknown or missing SKU", F.col("invalid_revenue_sku_count"))
 
 
 def check_revenue_dates(revenue: DataFrame, calendar: DataFrame) -> DataFrame:
     """Revenue rows whose day is not in the calendar; ERROR if any."""
-    facts = orphan_rows(revenue.select("date_id"), calendar, "date_id").agg(_count().alias("invalid_revenue_date_count"))
+    facts = orphan_count(revenue.select("date_id"), calendar, "date_id").select(F.col("orphans").alias("invalid_revenue_date_count"))
     return _verdict(facts, ["invalid_revenue_date_count"], _status((F.col("invalid_revenue_date_count") > 0, ERROR)), "every revenue day is in the calendar", "%d revenue row(s) on a day missing from the calendar", F.col("invalid_revenue_date_count"))
 
 

@@ -27,6 +27,19 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return child.join(parent_keys, key, "left_anti").select(*child.columns)
 
 
+def orphan_count(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Number of ``child`` rows (repeats included) whose ``key`` is null or
+    matches no non-null parent key, as one row with column ``orphans``.
+
+    Rows are first counted per key (a map-side partial aggregate, so a key
+    holding a third of all rows becomes one row per task), and only the
+    per-key counts meet the parent keys.
+    """
+    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    orphans = orphan_rows(per_key, parent, key)
+    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0).cast("long")).alias("orphans"))
+
+
 def daily_total_revenue(revenue: DataFrame) -> DataFrame:
     """Total revenue per day (a null day is its own row); null when every value is null."""
     return revenue.groupBy("date_id").agg(F.sum("revenue").alias("total_revenue"))

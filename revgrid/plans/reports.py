@@ -96,7 +96,7 @@ def quality_report(
         ("product", "check_product_skus", PRODUCT, C.check_product_skus(product)),
         ("product", "check_product_prices", PRODUCT, C.check_product_prices(product)),
         ("product", "check_duplicate_skus", PRODUCT, C.check_duplicate_skus(product)),
-        ("sales", "check_sales_fields", SALES, C.check_sales_fields(sales)),
+        ("sales", "check_sales_fields", SALES, C.check_sales_fields(sales, as_of)),
         ("sales", "check_future_sales", SALES, C.check_future_sales(sales, as_of)),
         ("sales", "check_orphan_sales", SALES, C.check_orphan_sales(sales, product)),
         ("calendar", "check_calendar_gaps", CALENDAR, C.check_calendar_gaps(calendar)),
