@@ -157,6 +157,14 @@ def check_windows(requests: DataFrame, calendar: DataFrame) -> DataFrame:
     return out.select("request_id", "start_day", "end_day", "calendar_days", "reason", "status", message.alias("message"))
 
 
+def check_series(numbers: DataFrame, expected: int = 100_000) -> DataFrame:
+    """Least and greatest of a number series; ERROR when it does not hold
+    ``expected`` rows."""
+    facts = numbers.agg(_count().alias("_rows"), F.min("n").alias("min_number"), F.max("n").alias("max_number"))
+    status = _status((F.col("_rows") != expected, ERROR))
+    return _verdict(facts, ["min_number", "max_number"], status, f"series holds {expected} numbers", f"series holds %d numbers, not {expected}", F.col("_rows"))
+
+
 def check_window(spark: SparkSession, calendar: DataFrame, start: str | None, end_excl: str | None) -> DataFrame:
     """:func:`check_windows` for one window given by its two bound texts."""
     req = spark.createDataFrame([(0, start, end_excl)], "request_id bigint, start_date string, end_date_excl string")

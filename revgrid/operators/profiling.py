@@ -6,7 +6,7 @@ one row and ship only their partial aggregates to a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revgrid.functions.dates import DateWindow
@@ -40,6 +40,11 @@ def orphan_count(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0).cast("long")).alias("orphans"))
 
 
+def violation_counts(df: DataFrame, predicates: dict[str, Column]) -> DataFrame:
+    """Many conditional counts in one pass: one column per named predicate."""
+    return df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(name) for name, p in predicates.items()])
+
+
 def daily_total_revenue(revenue: DataFrame) -> DataFrame:
     """Total revenue per day (a null day is its own row); null when every value is null."""
     return revenue.groupBy("date_id").agg(F.sum("revenue").alias("total_revenue"))

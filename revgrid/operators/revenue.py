@@ -90,6 +90,37 @@ def daily_units(
     )
 
 
+def zero_fill(df: DataFrame, cols: list[str] | tuple[str, ...] = ("sales",)) -> DataFrame:
+    """Missing units become integer 0."""
+    return df.select(*[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def with_revenue(df: DataFrame) -> DataFrame:
+    """The five revenue columns, with unrounded ``revenue = price * sales``."""
+    return df.select("sku_id", "date_id", "price", "sales", (F.col("price") * F.col("sales")).alias("revenue"))
+
+
+def product_date_grid(product: DataFrame, calendar: DataFrame, window: DateWindow) -> DataFrame:
+    """Every product row with every stored calendar row of the window.
+
+    The window's days are generated inside each task and matched to the
+    broadcast per-day copy counts, so the grid is built without a cross
+    join and without shuffling it.
+    """
+    days = F.sequence(F.lit(window.start), F.lit(window.last))
+    return (
+        product.select("sku_id", "price", F.explode(days).alias("date_id"))
+        .join(day_copies(calendar, window), "date_id")
+        .select("sku_id", "date_id", "price", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
+        .drop("_copy")
+    )
+
+
+def attach_sales(grid: DataFrame, daily: DataFrame) -> DataFrame:
+    """Left equi-join of the grid with daily units on (sku_id, date_id)."""
+    return grid.join(daily.select("sku_id", "date_id", "sales"), ["sku_id", "date_id"], "left")
+
+
 def units_by_sku(daily: DataFrame) -> DataFrame:
     """One row per known SKU with a ``day -> units`` map of its selling days."""
     return (
@@ -112,15 +143,17 @@ def dense_revenue(product: DataFrame, daily: DataFrame, slots: DataFrame, window
     grid = per_product.select("sku_id", "price", "units_by_day", F.explode(days).alias("date_id")).join(
         slots, "date_id"
     )
-    units = F.coalesce(F.try_element_at("units_by_day", F.col("date_id")), F.lit(0).cast("long"))
-    return grid.select(
+    units = F.try_element_at("units_by_day", F.col("date_id"))
+    rows = grid.select(
         *tags,
         "sku_id",
         "date_id",
         "price",
         units.alias("sales"),
         F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"),
-    ).select(*tags, "sku_id", "date_id", "price", "sales", (F.col("price") * F.col("sales")).alias("revenue"))
+    )
+    filled = zero_fill(rows.drop("_copy"))
+    return filled.select(*tags, "sku_id", "date_id", "price", "sales", (F.col("price") * F.col("sales")).alias("revenue"))
 
 
 def build_daily_revenue(

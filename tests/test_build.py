@@ -164,3 +164,27 @@ def test_date_window():
         DateWindow("2025-02-01", "2025-01-01")
     assert [m.start.month for m in DateWindow("2024-12-15", "2025-02-10").months()] == [12, 1, 2]
     assert F is not None
+
+
+def test_grid_attach_and_fill_compose_to_the_build(spark, sf001):
+    from revgrid.sources import tables as S
+
+    product, cal, sales = S.read_table(spark, sf001, "product"), S.read_table(spark, sf001, "calendar"), S.read_sales(spark, sf001)
+    grid = rev.product_date_grid(product, cal, JAN)
+    stepwise = rev.with_revenue(rev.zero_fill(rev.attach_sales(grid, rev.daily_units(sales, JAN))))
+    fused = rev.build_daily_revenue(product, sales, cal, JAN)
+    assert sorted(map(repr, stepwise.collect())) == sorted(map(repr, fused.select(*stepwise.columns).collect()))
+
+
+def test_number_series_and_calendar(spark):
+    from revgrid.operators import calendar as cal
+    from revgrid.operators import checks as C
+
+    r = C.check_series(cal.number_series(spark, 1000), expected=1000).first()
+    assert (r["min_number"], r["max_number"], r["status"]) == (0, 999, "OK")
+    assert C.check_series(cal.number_series(spark, 10), expected=11).first()["status"] == "ERROR"
+    leap = [r["date_id"] for r in cal.generate_calendar(spark, DateWindow("2024-02-28", "2024-03-01")).collect()]
+    assert leap == [dt.date(2024, 2, 28), dt.date(2024, 2, 29)]
+    stored = spark.createDataFrame([(dt.date(2026, 1, 7),)], "date_id date")
+    assert cal.calendar_or_generate(spark, stored, DateWindow("2026-01-01", "2026-02-01")).count() == 1
+    assert cal.calendar_or_generate(spark, stored, DateWindow("2026-02-01", "2026-03-01")).count() == 28
