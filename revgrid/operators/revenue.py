@@ -130,16 +130,23 @@ def units_by_sku(daily: DataFrame) -> DataFrame:
     )
 
 
-def dense_revenue(product: DataFrame, daily: DataFrame, slots: DataFrame, window: DateWindow) -> DataFrame:
+def dense_revenue(
+    product: DataFrame, daily: DataFrame, slots: DataFrame, window: DateWindow, days: list | None = None
+) -> DataFrame:
     """The dense table for the stored days ``slots`` (``date_id``, ``copies`` and
     any tag columns) inside ``window``, from per-(SKU, day) units ``daily``.
 
     Each product row meets each slot of the window; a day held by ``copies``
-    calendar rows yields that many rows.
+    calendar rows yields that many rows. ``days`` (a list of dates) narrows
+    the days generated per product when the slots cover only part of the
+    window.
     """
     tags = [c for c in slots.columns if c not in ("date_id", "copies")]
     per_product = product.select("sku_id", "price").join(units_by_sku(daily), "sku_id", "left")
-    days = F.sequence(F.lit(window.start), F.lit(window.last))
+    if days is None:
+        days = F.sequence(F.lit(window.start), F.lit(window.last))
+    else:
+        days = F.array(*[F.lit(d) for d in sorted(set(days))]).cast("array<date>")
     grid = per_product.select("sku_id", "price", "units_by_day", F.explode(days).alias("date_id")).join(
         slots, "date_id"
     )

@@ -38,9 +38,11 @@ def revenue_for_requests(requests: DataFrame, product: DataFrame, sales: DataFra
     if bounds["n"] == 0:
         return requests.sparkSession.createDataFrame([], REQUEST_REVENUE_SCHEMA)
     span = DateWindow(bounds["lo"], bounds["hi"] + dt.timedelta(days=1))
+    # The distinct requested days number at most the span's days.
+    days = [r["date_id"] for r in slots.select("date_id").distinct().collect()]
     if bounds["n"] <= MAX_BROADCAST_DAYS:
         slots = F.broadcast(slots)
-    out = dense_revenue(product, daily_units(sales, span), slots, span)
+    out = dense_revenue(product, daily_units(sales, span), slots, span, days)
     return out.select("request_id", "sku_id", "date_id", "price", "sales", "revenue")
 
 

@@ -42,13 +42,13 @@ def land_arrivals(lines: DataFrame, path: str, time_col: str = "loaded_at", unti
         if period in done or (until is not None and period >= until):
             continue
         batch = lines.where(month == F.lit(period)).select(*[f.name for f in SALES_LINE_SCHEMA.fields])
-        batch.write.mode("append").parquet(f"{path}/files")
+        batch.write.mode("overwrite").parquet(f"{path}/files/{period.isoformat()}")
         spark.createDataFrame([(period,)], LANDED_LOG_SCHEMA).write.mode("append").parquet(f"{path}/_landed")
-    return f"{path}/files"
+    return f"{path}/files/*"
 
 
 def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int = 4) -> DataFrame:
-    """A stream of order lines from a landing folder, oldest files first."""
+    """A stream of order lines from a landing folder (or path pattern), oldest files first."""
     return (
         spark.readStream.schema(SALES_LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)

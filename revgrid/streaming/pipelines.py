@@ -23,6 +23,19 @@ from revgrid.operators.revenue import ORDER_LINES_WITH_DAY_SQL, dense_revenue, o
 from revgrid.streaming.merge import upsert_partitions
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the
+    shared folder) rather than in executor memory, unless a provider was
+    chosen explicitly. It only applies to queries starting a new checkpoint."""
+    if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def _run(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
@@ -43,6 +56,7 @@ def stream_daily_units(lines: DataFrame, target: str, checkpoint: str, trigger_o
     (partitioned by order month) by upserting the keys each micro-batch
     changes. Late lines update their day; nothing is dropped for lateness.
     A batch rewrites only the months it touches (mostly the newest ones)."""
+    use_rocksdb_state(lines.sparkSession)
     totals = (
         _with_day(lines)
         .where(F.col("date_id").isNotNull())
@@ -71,6 +85,7 @@ def stream_revenue_upsert(
     """The dense daily revenue table of ``window`` in ``target``, seeded with
     zero-unit rows and updated by merge: each micro-batch recomputes the
     rows of the (SKU, day) keys whose units changed and replaces them."""
+    use_rocksdb_state(lines.sparkSession)
     slots = day_copies(calendar, window)
     spark = lines.sparkSession
     empty_units = spark.createDataFrame([], "sku_id bigint, date_id date, sales bigint")
@@ -101,6 +116,7 @@ def stream_revenue_upsert(
 def stream_sales_field_counts(lines: DataFrame, target: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Running counts of invalid order-line fields; ``target`` always holds
     the one current row (replaced each micro-batch)."""
+    use_rocksdb_state(lines.sparkSession)
     day = order_day_of(lines)
     units = F.col("sales")
     counts = lines.agg(
@@ -146,6 +162,7 @@ def stream_units_with_watermark(
     once, when the watermark (latest order time seen minus ``lateness``)
     passes its end; lines later than that are not counted. State for closed
     days is dropped, so the state size follows the lateness bound."""
+    use_rocksdb_state(lines.sparkSession)
     day = order_day_of(lines)
     event = F.timestamp_seconds(F.unix_date(day).cast("long") * 86400)
     daily = (
