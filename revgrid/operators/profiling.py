@@ -36,7 +36,11 @@ def orphan_count(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     per-key counts meet the parent keys.
     """
     per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    orphans = orphan_rows(per_key, parent, key)
+    # A left join against distinct flagged keys (rather than an anti join,
+    # which the optimizer would push below the aggregate) keeps the
+    # per-key counting ahead of the join.
+    known = parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_known", F.lit(True))
+    orphans = per_key.join(known, key, "left").where(F.col("_known").isNull())
     return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0).cast("long")).alias("orphans"))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from revgrid.functions.dates import DateWindow, order_day
 from revgrid.operators import revenue as rev
@@ -163,7 +162,6 @@ def test_date_window():
     with pytest.raises(ValueError):
         DateWindow("2025-02-01", "2025-01-01")
     assert [m.start.month for m in DateWindow("2024-12-15", "2025-02-10").months()] == [12, 1, 2]
-    assert F is not None
 
 
 def test_grid_attach_and_fill_compose_to_the_build(spark, sf001):
