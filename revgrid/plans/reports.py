@@ -111,3 +111,69 @@ def quality_report(
         ("revenue", "check_revenue_anomalies", REVENUE, C.check_revenue_anomalies(revenue)),
     ]
     return _union([metric_rows(df, section, name, table, as_of) for section, name, table, df in specs])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the reports as the union of the single checks'
+# reference SQL, one row per metric.
+
+_CHECKED_AT_SQL = "TIMESTAMP '2025-04-08 12:00:00'"
+
+
+def _metric_rows_sql(section: str, check_name: str, table: str | None, check_sql: str, metrics: list[tuple[str, str]]) -> str:
+    parts = []
+    for metric, kind in metrics:
+        value = f"CAST({metric} AS DOUBLE)" if kind == "value" else "CAST(NULL AS DOUBLE)"
+        value_date = metric if kind == "date" else "CAST(NULL AS DATE)"
+        value_text = f"CAST({metric} AS VARCHAR)" if kind == "text" else "CAST(NULL AS VARCHAR)"
+        table_sql = f"'{table}'" if table is not None else "table_name"
+        parts.append(
+            f"SELECT '{section}' AS section, '{check_name}' AS check_name, {table_sql} AS table_name, status, message, "
+            f"'{metric}' AS metric, {value} AS value, {value_date} AS value_date, {value_text} AS value_text, "
+            f"{_CHECKED_AT_SQL} AS checked_at FROM ({check_sql})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+_SMOKE_PREREQUISITES_SQL = C.CHECK_PREREQUISITES_SQL.replace("(build)", "(smoke)")
+_SMOKE_WINDOW_SQL = f"""
+SELECT start_day, end_day, calendar_days, reason, status, message FROM ({C.CHECK_WINDOW_REQUESTS_SQL.replace(
+    "FROM build_requests", "FROM (SELECT 0 AS request_id, '2024-12-01' AS start_date, '2025-01-01' AS end_date_excl)")})
+"""
+
+SMOKE_REPORT_SQL = "\nUNION ALL\n".join(
+    [
+        _metric_rows_sql("smoke", "check_prerequisites", PRODUCT, _SMOKE_PREREQUISITES_SQL, [("missing_table", "text"), ("empty_table", "text")]),
+        _metric_rows_sql("smoke", "check_window", CALENDAR, _SMOKE_WINDOW_SQL, [("start_day", "date"), ("end_day", "date"), ("calendar_days", "value"), ("reason", "text")]),
+        _metric_rows_sql("smoke", "check_completeness", REVENUE, C.CHECK_COMPLETENESS_SQL, [("expected_rows", "value"), ("actual_rows", "value")]),
+        _metric_rows_sql("smoke", "check_revenue_fields", REVENUE, C.CHECK_REVENUE_FIELDS_SQL, [(m, "value") for m in ("neg_sales", "neg_revenue", "null_sales", "null_revenue", "null_empty_sku", "null_dates")]),
+        _metric_rows_sql("smoke", "check_revenue_bounds", REVENUE, C.CHECK_REVENUE_BOUNDS_SQL, [("total_rows", "value"), ("unique_skus", "value"), ("unique_dates", "value"), ("first_date", "date"), ("last_date", "date")]),
+    ]
+)
+
+_AUDIT_PREREQUISITES_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS missing_table, CAST(NULL AS VARCHAR) AS empty_table, 'OK' AS status,
+       'all inputs present (audit)' AS message
+"""
+
+QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    [
+        _metric_rows_sql("prerequisites", "check_prerequisites", PRODUCT, _AUDIT_PREREQUISITES_SQL, [("missing_table", "text"), ("empty_table", "text")]),
+        _metric_rows_sql("product", "check_product_skus", PRODUCT, C.CHECK_PRODUCT_SKUS_SQL, [("missing_sku_count", "value")]),
+        _metric_rows_sql("product", "check_product_prices", PRODUCT, C.CHECK_PRODUCT_PRICES_SQL, [("invalid_price_count", "value"), ("min_price", "value"), ("max_price", "value")]),
+        _metric_rows_sql("product", "check_duplicate_skus", PRODUCT, C.CHECK_DUPLICATE_SKUS_SQL, [("duplicate_sku_count", "value")]),
+        _metric_rows_sql("sales", "check_sales_fields", SALES, C.CHECK_SALES_FIELDS_SQL, [(m, "value") for m in ("missing_sku", "missing_date", "invalid_sales", "unparseable_date")]),
+        _metric_rows_sql("sales", "check_future_sales", SALES, C.CHECK_FUTURE_SALES_SQL, [("future_date_count", "value")]),
+        _metric_rows_sql("sales", "check_orphan_sales", SALES, C.CHECK_ORPHAN_SALES_SQL, [("orphaned_sku_count", "value")]),
+        _metric_rows_sql("calendar", "check_calendar_gaps", CALENDAR, C.CHECK_CALENDAR_GAPS_SQL, [("gap_count", "value")]),
+        _metric_rows_sql("calendar", "check_duplicate_dates", CALENDAR, C.CHECK_DUPLICATE_DATES_SQL, [("duplicate_date_count", "value")]),
+        _metric_rows_sql("revenue", "check_revenue_formula", REVENUE, C.CHECK_REVENUE_FORMULA_SQL, [("calculation_error_count", "value")]),
+        _metric_rows_sql("revenue", "check_high_volume", REVENUE, C.CHECK_HIGH_VOLUME_SQL, [("high_volume_count", "value"), ("max_sales_volume", "value")]),
+        _metric_rows_sql("revenue", "check_completeness", REVENUE, C.CHECK_COMPLETENESS_SQL, [("expected_rows", "value"), ("actual_rows", "value")]),
+        _metric_rows_sql("revenue", "check_revenue_skus", REVENUE, C.CHECK_REVENUE_SKUS_SQL, [("invalid_revenue_sku_count", "value")]),
+        _metric_rows_sql("revenue", "check_revenue_dates", REVENUE, C.CHECK_REVENUE_DATES_SQL, [("invalid_revenue_date_count", "value")]),
+        _metric_rows_sql("freshness", "check_freshness", SALES, C.CHECK_FRESHNESS_SQL, [("latest_sales_date", "date"), ("as_of_date", "date"), ("days_old", "value"), ("freshness", "text")]),
+        _metric_rows_sql("volume", "check_table_volumes", None, C.CHECK_TABLE_VOLUMES_SQL, [("row_count", "value")]),
+        _metric_rows_sql("revenue", "check_revenue_anomalies", REVENUE, C.CHECK_REVENUE_ANOMALIES_SQL, [("anomaly_count", "value"), ("avg_revenue", "value"), ("high_threshold", "value"), ("low_threshold", "value")]),
+    ]
+)
