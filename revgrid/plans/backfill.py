@@ -33,14 +33,15 @@ def revenue_for_requests(requests: DataFrame, product: DataFrame, sales: DataFra
     per-request day slots are small (requested days) and broadcast when
     their count allows it.
     """
-    slots = request_slots(requests, calendar)
-    bounds = slots.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if bounds["n"] == 0:
+    # The slots (one row per valid request and stored day) are small; they are
+    # materialised once so the sizing query below and the build share them.
+    slots = request_slots(requests, calendar).checkpoint(eager=True)
+    per_day = slots.groupBy("date_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    if not per_day:
         return requests.sparkSession.createDataFrame([], REQUEST_REVENUE_SCHEMA)
-    span = DateWindow(bounds["lo"], bounds["hi"] + dt.timedelta(days=1))
-    # The distinct requested days number at most the span's days.
-    days = [r["date_id"] for r in slots.select("date_id").distinct().collect()]
-    if bounds["n"] <= MAX_BROADCAST_DAYS:
+    days = sorted(r["date_id"] for r in per_day)
+    span = DateWindow(days[0], days[-1] + dt.timedelta(days=1))
+    if sum(r["n"] for r in per_day) <= MAX_BROADCAST_DAYS:
         slots = F.broadcast(slots)
     out = dense_revenue(product, daily_units(sales, span), slots, span, days)
     return out.select("request_id", "sku_id", "date_id", "price", "sales", "revenue")
