@@ -48,17 +48,29 @@ def order_day_of(df: DataFrame, col: str = "orderdate_utc", offsets: str = "utc"
     return day_of(col, _order_time_type(df, col), offsets)
 
 
+def _has_day(sales: DataFrame) -> bool:
+    return "date_id" in sales.columns and isinstance(sales.schema["date_id"].dataType, T.DateType)
+
+
 def with_order_day(sales: DataFrame, col: str = "orderdate_utc", offsets: str = "utc") -> DataFrame:
     """All columns of the order lines plus ``date_id``, the order day (or null).
 
     The day is produced by a one-element generator. Filters and groupings on
     ``date_id`` then read the parsed value instead of having the optimizer
     inline the parse into each of them, so every line is parsed once.
+    Lines that already carry a DATE ``date_id`` (such as the clustered
+    order-line table, partitioned by it) keep it, so window filters prune
+    partitions instead of parsing text.
     """
-    return sales.select("*", F.explode(F.array(order_day_of(sales, col, offsets))).alias("date_id"))
+    if _has_day(sales) and offsets == "utc":
+        return sales
+    base = sales.drop("date_id") if "date_id" in sales.columns else sales
+    return base.select("*", F.explode(F.array(order_day_of(base, col, offsets))).alias("date_id"))
 
 
 def _window_prefilter(sales: DataFrame, window: DateWindow, col: str) -> DataFrame:
+    if _has_day(sales):
+        return sales.where(window.contains("date_id"))
     if _order_time_type(sales, col) == "string":
         return sales.where(window.text_prefilter(col))
     return sales
@@ -80,7 +92,8 @@ def daily_units(
     Null units are skipped, negative units net off, repeated lines all count;
     a group whose units are all null sums to null. A null SKU is its own group.
     """
-    lines = _window_prefilter(sales.select("sku_id", "sales", col), window, col)
+    keep = ["sku_id", "sales", col] + (["date_id"] if _has_day(sales) else [])
+    lines = _window_prefilter(sales.select(*keep), window, col)
     return (
         with_order_day(lines, col, offsets)
         .where(window.contains("date_id"))

@@ -186,3 +186,17 @@ def test_number_series_and_calendar(spark):
     stored = spark.createDataFrame([(dt.date(2026, 1, 7),)], "date_id date")
     assert cal.calendar_or_generate(spark, stored, DateWindow("2026-01-01", "2026-02-01")).count() == 1
     assert cal.calendar_or_generate(spark, stored, DateWindow("2026-02-01", "2026-03-01")).count() == 28
+
+
+def test_build_from_clustered_lines_prunes_days(spark, sf001, scratch):
+    from revgrid.plans import sinks
+    from revgrid.sources import tables as S
+
+    lines = S.read_sales_lines(spark, sf001)
+    clustered = sinks.write_clustered(rev.with_order_day(lines), f"{scratch}/clustered")
+    product, cal = S.read_table(spark, sf001, "product"), S.read_table(spark, sf001, "calendar")
+    from_text = rev.build_daily_revenue(product, lines, cal, JAN)
+    from_days = rev.build_daily_revenue(product, clustered, cal, JAN)
+    assert sorted(map(repr, from_text.collect())) == sorted(map(repr, from_days.collect()))
+    plan = from_days._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date_id" in plan and "RLIKE" not in plan
