@@ -89,6 +89,18 @@ class MonthlyBackfill:
             built += 1
         return self.read()
 
+    def rebuild(self, product: DataFrame, sales: DataFrame, calendar: DataFrame, months: list[dt.date]) -> DataFrame:
+        """Rebuild the given months (for instance those
+        ``windows_needing_rebuild`` reports) in place; each month is replaced
+        whole by one job and logged again."""
+        for first in sorted(set(months)):
+            month = DateWindow.month(first.year, first.month)
+            build_daily_revenue(product, sales, calendar, month).write.mode("overwrite").parquet(self.month_path(month))
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            count = self.spark.read.parquet(self.month_path(month)).count()
+            self.spark.createDataFrame([(month.start, count, now)], MONTH_LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/months")
+        return self.read()
+
     def read(self) -> DataFrame:
         """Rows of the finished months, with ``month_start``."""
         done = sorted(self.finished_months())

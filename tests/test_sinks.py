@@ -105,3 +105,21 @@ def test_check_build_on_a_build(spark, sf001):
     w = DateWindow("2025-01-01", "2025-02-01")
     built = rev.build_daily_revenue(product, S.read_sales(spark, sf001), cal, w)
     assert C.check_build(built, product, cal, w).first()["status"] == "OK"
+
+
+def test_rebuild_replaces_stale_months(spark, sf001, scratch):
+    from revgrid.operators.lateness import windows_needing_rebuild
+
+    lines = S.read_sales_lines(spark, sf001)
+    product, cal = S.read_table(spark, sf001, S.PRODUCT), S.read_table(spark, sf001, S.CALENDAR)
+    span = DateWindow("2024-12-01", "2025-02-01")
+    # Build from lines loaded by each month's build time only, as a scheduled run would have.
+    early = lines.where(F.col("loaded_at") < F.lit(dt.datetime(2025, 1, 2)))
+    job = backfill.MonthlyBackfill(spark, f"{scratch}/bf")
+    job.run(product, early, cal, span)
+    stale = [r["month_start"] for r in windows_needing_rebuild(lines, span).collect()]
+    assert stale
+    out = job.rebuild(product, S.read_sales(spark, sf001), cal, stale)
+    want = rev.build_daily_revenue(product, S.read_sales(spark, sf001), cal, span).withColumn("month_start", F.trunc("date_id", "month"))
+    rebuilt = out.where(F.col("month_start").isin(stale))
+    assert sorted(map(repr, rebuilt.collect())) == sorted(map(repr, want.where(F.col("month_start").isin(stale)).select(*out.columns).collect()))
