@@ -35,7 +35,7 @@ def test_schema_type_rule_and_missing_column(spark):
     assert got[("price", "gt_0")] == 0
 
 
-def test_revenue_schema_reference_cases(spark):
+def test_revenue_schema_cases(spark):
     schema = "sku_id bigint, date_id date, price double, sales bigint, revenue double"
     good = spark.createDataFrame([(1, dt.date(2025, 1, 1), 1.0, 2, 2.0)], schema)
     assert all(v == 0 for v in _rules(K.validate_revenue_schema(good)).values())
