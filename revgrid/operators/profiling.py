@@ -20,11 +20,31 @@ def duplicate_keys(df: DataFrame, key: str | list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") > 1)
 
 
+def unknown_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Distinct non-null ``key`` values of ``child`` that no parent row holds.
+
+    The child's keys are de-duplicated first (map-side, so a key holding a
+    third of all rows costs one row per task), then met with the distinct
+    parent keys by a left join; the optimizer cannot push that join below the
+    de-duplication, so raw child rows never meet the parent.
+    """
+    keys = child.select(key).where(F.col(key).isNotNull()).distinct()
+    known = parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_known", F.lit(True))
+    return keys.join(known, key, "left").where(F.col("_known").isNull()).select(key)
+
+
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Rows of ``child`` whose ``key`` is null or matches no non-null parent key.
-    Repeats are kept."""
-    parent_keys = parent.select(key).where(F.col(key).isNotNull())
-    return child.join(parent_keys, key, "left_anti").select(*child.columns)
+    Repeats are kept.
+
+    Rows are matched against the (usually small) set of unknown keys rather
+    than against every parent key, so at run time Spark broadcasts that set
+    and the child is never shuffled; a large set falls back to a shuffle join
+    with adaptive skew splitting.
+    """
+    unknown = unknown_keys(child, parent, key).withColumn("_unknown", F.lit(True))
+    flagged = child.join(unknown, key, "left")
+    return flagged.where(F.col(key).isNull() | F.col("_unknown").isNotNull()).select(*child.columns)
 
 
 def orphan_count(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
