@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from revgrid.functions.dates import DateWindow
@@ -68,6 +68,15 @@ class MonthlyBackfill:
             return set()
         return {r["month_start"] for r in log.select("month_start").distinct().collect()}
 
+    def _write_month(self, rows: DataFrame, month: DateWindow) -> None:
+        """Write one month whole, then log it with the row count observed
+        during the write (no second read)."""
+        seen = Observation(f"month-{month.start.isoformat()}")
+        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.month_path(month))
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        record = self.spark.createDataFrame([(month.start, int(seen.get["rows"]), now)], MONTH_LOG_SCHEMA)
+        record.write.mode("append").parquet(f"{self.path}/months")
+
     def month_path(self, month: DateWindow) -> str:
         return f"{self.path}/data/month_start={month.start.isoformat()}"
 
@@ -81,11 +90,7 @@ class MonthlyBackfill:
                 continue
             if stop_after is not None and built >= stop_after:
                 break
-            rows = build_daily_revenue(product, sales, calendar, month)
-            rows.write.mode("overwrite").parquet(self.month_path(month))
-            count = self.spark.read.parquet(self.month_path(month)).count()
-            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            self.spark.createDataFrame([(month.start, count, now)], MONTH_LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/months")
+            self._write_month(build_daily_revenue(product, sales, calendar, month), month)
             built += 1
         return self.read()
 
@@ -95,10 +100,7 @@ class MonthlyBackfill:
         whole by one job and logged again."""
         for first in sorted(set(months)):
             month = DateWindow.month(first.year, first.month)
-            build_daily_revenue(product, sales, calendar, month).write.mode("overwrite").parquet(self.month_path(month))
-            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            count = self.spark.read.parquet(self.month_path(month)).count()
-            self.spark.createDataFrame([(month.start, count, now)], MONTH_LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/months")
+            self._write_month(build_daily_revenue(product, sales, calendar, month), month)
         return self.read()
 
     def read(self) -> DataFrame:
