@@ -123,3 +123,43 @@ def test_rebuild_replaces_stale_months(spark, sf001, scratch):
     want = rev.build_daily_revenue(product, S.read_sales(spark, sf001), cal, span).withColumn("month_start", F.trunc("date_id", "month"))
     rebuilt = out.where(F.col("month_start").isin(stale))
     assert sorted(map(repr, rebuilt.collect())) == sorted(map(repr, want.where(F.col("month_start").isin(stale)).select(*out.columns).collect()))
+
+
+def _write_inputs(spark, folder, product_rows, sales_rows, days):
+    spark.createDataFrame(product_rows, "sku_id bigint, sku_description string, price double").write.mode("overwrite").parquet(S.table_path(folder, "product"))
+    spark.createDataFrame(sales_rows, S.SALES_LINE_SCHEMA).write.mode("overwrite").parquet(S.table_path(folder, "sku_sales"))
+    spark.createDataFrame([(d,) for d in days], "date_id date").write.mode("overwrite").parquet(S.table_path(folder, "calendar"))
+    return {n: S.table_path(folder, n) for n in ("product", "sku_sales", "calendar")}
+
+
+def test_validated_run_cleans_builds_and_replaces(spark, scratch):
+    t = dt.datetime(2025, 1, 2)
+    # Made-up catalog and order lines; the padded and token cells are cleaned before validation.
+    sources = _write_inputs(
+        spark, scratch,
+        [(1, " foo ", 10.0), (2, "NA", 20.0)],
+        [(1, " O1 ", 2, "2025-01-01", t), (1, "O2", 3, "2025-01-01T10:00:00Z", t), (2, "O3", 0, "2025-01-02", t)],
+        [],
+    )
+    target = f"{scratch}/revenue"
+    out = pipelines.validated_revenue_run(spark, sources, target, DateWindow.inclusive("2025-01-01", "2025-01-02"))
+    got = sorted((r["sku_id"], r["date_id"].day, r["sales"], r["revenue"]) for r in out.collect())
+    # No stored calendar day lies in the window, so its days are generated.
+    assert got == [(1, 1, 5, 50.0), (1, 2, 0, 0.0), (2, 1, 0, 0.0), (2, 2, 0, 0.0)]
+    assert spark.read.parquet(target).count() == 4
+
+    dirty = _write_inputs(spark, f"{scratch}/dirty", [(1, "a", -1.0), (None, "b", 2.0)], [(1, "   ", -3, "garbage", t)], [])
+    with pytest.raises(pipelines.ContractViolation) as err:
+        pipelines.validated_revenue_run(spark, dirty, target, DateWindow("2025-01-01", "2025-01-03"))
+    for rule in ("product price/gt_0", "product sku_id/not_null", "sales row:order_id", "sales row:sales", "sales row:orderdate_utc parseable"):
+        assert rule in err.value.failures
+    assert spark.read.parquet(target).count() == 4
+
+
+def test_prerequisite_verdicts(spark, scratch):
+    sources = _write_inputs(spark, scratch, [], [], [D])
+    build = C.check_prerequisites(spark, sources, "build").first()
+    assert (build["missing_table"], build["empty_table"], build["status"]) == (None, "product", "ERROR")
+    missing = dict(sources, published_revenue=f"{scratch}/nowhere.parquet")
+    audit = C.check_prerequisites(spark, missing, "audit").first()
+    assert (audit["missing_table"], audit["empty_table"], audit["status"]) == ("published_revenue", None, "CRITICAL")
