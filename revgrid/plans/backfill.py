@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,7 +15,7 @@ from revgrid.operators.checks import CHECK_WINDOW_REQUESTS_SQL, OK, check_window
 from revgrid.operators.revenue import ORDER_LINES_WITH_DAY_SQL, build_daily_revenue, build_daily_revenue_sql, daily_units, dense_revenue
 
 REQUEST_REVENUE_SCHEMA = "request_id bigint, sku_id bigint, date_id date, price double, sales bigint, revenue double"
-MONTH_LOG_SCHEMA = "month_start date, row_count bigint, committed_at timestamp"
+MONTH_LOG_SCHEMA = "month_start date, row_count bigint, committed_at timestamp, path string"
 
 
 def request_slots(requests: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -50,11 +51,13 @@ def revenue_for_requests(requests: DataFrame, product: DataFrame, sales: DataFra
 class MonthlyBackfill:
     """Builds the dense revenue table month by month into ``path``.
 
-    Each month is one Spark job writing ``path/data/month_start=<day>``; after
-    the write commits, the month is recorded in the log ``path/months``. A
-    restarted backfill skips logged months and rewrites any month that was
-    cut short, so no month is duplicated or half visible: readers only see
-    logged months.
+    Each month is one Spark job writing a fresh folder
+    ``path/data/month_start=<day>/attempt=<id>``; after the write commits, the
+    month is recorded in the log ``path/months`` with that folder. Readers
+    take each month's newest logged folder, so a month is visible whole or
+    not at all: a restarted backfill skips logged months, a month cut short
+    is simply built again, and rebuilding a month leaves its previous folder
+    readable until the new one is logged.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -62,23 +65,26 @@ class MonthlyBackfill:
         self.path = path.rstrip("/")
 
     def finished_months(self) -> set[dt.date]:
-        try:
-            log = self.spark.read.schema(MONTH_LOG_SCHEMA).parquet(f"{self.path}/months")
-        except AnalysisException:
+        log = self._log()
+        if log is None:
             return set()
         return {r["month_start"] for r in log.select("month_start").distinct().collect()}
 
     def _write_month(self, rows: DataFrame, month: DateWindow) -> None:
-        """Write one month whole, then log it with the row count observed
-        during the write (no second read)."""
+        """Write one month whole into a new folder, then log it with the row
+        count observed during the write (no second read)."""
+        folder = f"{self.path}/data/month_start={month.start.isoformat()}/attempt={uuid.uuid4().hex[:12]}"
         seen = Observation(f"month-{month.start.isoformat()}")
-        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.month_path(month))
+        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(folder)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        record = self.spark.createDataFrame([(month.start, int(seen.get["rows"]), now)], MONTH_LOG_SCHEMA)
+        record = self.spark.createDataFrame([(month.start, int(seen.get["rows"]), now, folder)], MONTH_LOG_SCHEMA)
         record.write.mode("append").parquet(f"{self.path}/months")
 
-    def month_path(self, month: DateWindow) -> str:
-        return f"{self.path}/data/month_start={month.start.isoformat()}"
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(MONTH_LOG_SCHEMA).parquet(f"{self.path}/months")
+        except AnalysisException:
+            return None
 
     def run(self, product: DataFrame, sales: DataFrame, calendar: DataFrame, span: DateWindow, stop_after: int | None = None) -> DataFrame:
         """Build every month of ``span`` not yet finished; ``stop_after`` ends
@@ -104,11 +110,12 @@ class MonthlyBackfill:
         return self.read()
 
     def read(self) -> DataFrame:
-        """Rows of the finished months, with ``month_start``."""
-        done = sorted(self.finished_months())
-        if not done:
+        """Rows of the finished months (each month's newest logged folder), with ``month_start``."""
+        log = self._log()
+        if log is None:
             return self.spark.createDataFrame([], "month_start date, sku_id bigint, date_id date, price double, sales bigint, revenue double")
-        data = self.spark.read.option("basePath", f"{self.path}/data").parquet(*[f"{self.path}/data/month_start={d.isoformat()}" for d in done])
+        latest = log.groupBy("month_start").agg(F.max_by("path", "committed_at").alias("path")).collect()
+        data = self.spark.read.option("basePath", f"{self.path}/data").parquet(*[r["path"] for r in latest])
         return data.select("month_start", "sku_id", "date_id", "price", "sales", "revenue")
 
 
