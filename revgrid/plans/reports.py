@@ -73,7 +73,7 @@ def smoke_report(
     revenue, product, calendar = tables[REVENUE], tables[PRODUCT], tables[CALENDAR]
     parts = [
         metric_rows(C.check_prerequisites(spark, sources, "smoke"), "smoke", "check_prerequisites", PRODUCT, checked_at),
-        metric_rows(C.check_window(spark, calendar, window.start.isoformat(), window.end_excl.isoformat()), "smoke", "check_window", CALENDAR, checked_at),
+        metric_rows(C.check_window(spark, calendar, window.start.isoformat(), window.end_excl.isoformat()), "smoke", "check_window_requests", CALENDAR, checked_at),
         metric_rows(C.check_completeness(revenue, product, calendar, window), "smoke", "check_completeness", REVENUE, checked_at),
         metric_rows(C.check_revenue_fields(revenue), "smoke", "check_revenue_fields", REVENUE, checked_at),
         metric_rows(C.check_revenue_bounds(revenue, window), "smoke", "check_revenue_bounds", REVENUE, checked_at),
@@ -144,7 +144,7 @@ SELECT start_day, end_day, calendar_days, reason, status, message FROM ({C.CHECK
 SMOKE_REPORT_SQL = "\nUNION ALL\n".join(
     [
         _metric_rows_sql("smoke", "check_prerequisites", PRODUCT, _SMOKE_PREREQUISITES_SQL, [("missing_table", "text"), ("empty_table", "text")]),
-        _metric_rows_sql("smoke", "check_window", CALENDAR, _SMOKE_WINDOW_SQL, [("start_day", "date"), ("end_day", "date"), ("calendar_days", "value"), ("reason", "text")]),
+        _metric_rows_sql("smoke", "check_window_requests", CALENDAR, _SMOKE_WINDOW_SQL, [("start_day", "date"), ("end_day", "date"), ("calendar_days", "value"), ("reason", "text")]),
         _metric_rows_sql("smoke", "check_completeness", REVENUE, C.CHECK_COMPLETENESS_SQL, [("expected_rows", "value"), ("actual_rows", "value")]),
         _metric_rows_sql("smoke", "check_revenue_fields", REVENUE, C.CHECK_REVENUE_FIELDS_SQL, [(m, "value") for m in ("neg_sales", "neg_revenue", "null_sales", "null_revenue", "null_empty_sku", "null_dates")]),
         _metric_rows_sql("smoke", "check_revenue_bounds", REVENUE, C.CHECK_REVENUE_BOUNDS_SQL, [("total_rows", "value"), ("unique_skus", "value"), ("unique_dates", "value"), ("first_date", "date"), ("last_date", "date")]),

@@ -107,6 +107,6 @@ def test_smoke_report(spark, sf001):
     rows = {(r["check_name"], r["metric"]): r for r in report.collect()}
     comp = jobs.check_completeness(spark, sf001).first()
     assert rows[("check_completeness", "expected_rows")]["value"] == comp["expected_rows"]
-    assert rows[("check_window", "calendar_days")]["value"] == 31
-    assert rows[("check_window", "calendar_days")]["table_name"] == "calendar"
+    assert rows[("check_window_requests", "calendar_days")]["value"] == 31
+    assert rows[("check_window_requests", "calendar_days")]["table_name"] == "calendar"
     assert {r["section"] for r in rows.values()} == {"smoke"}

@@ -111,3 +111,12 @@ def test_feed_rules(spark):
     assert intake["77"][2] == ["price"]
     rules = sorted((r["sku_id"] or "", r["rule"]) for r in validate_feed_rows(df).collect())
     assert ("10001.0", "sku_id") not in rules and ("77", "price") in rules and ("", "sku_id") in rules
+
+
+def test_declared_read_fails_on_a_type_mismatch(spark, scratch):
+    from revgrid.sources import tables as S
+
+    path = f"{scratch}/sku_sales.parquet"
+    spark.createDataFrame([(1, "O1", "2", "2025-01-01")], "sku_id bigint, order_id string, sales string, orderdate_utc string").write.parquet(path)
+    with pytest.raises(S.SchemaMismatch):
+        S.read_sales(spark, scratch)
