@@ -199,23 +199,29 @@ def check_duplicate_dates(calendar: DataFrame) -> DataFrame:
 # Product
 
 
+def product_facts(product: DataFrame) -> DataFrame:
+    """One fused aggregate over the products behind the SKU and price checks."""
+    price = F.col("price")
+    usable = F.when(~is_nan_or_null(price), price)
+    return product.agg(
+        _count().alias("_rows"),
+        F.count_if(_key_missing(product, "sku_id")).alias("missing_sku_count"),
+        F.count_if(is_nan_or_null(price) | (price < 0)).alias("invalid_price_count"),
+        F.min(usable).alias("min_price"),
+        F.max(usable).alias("max_price"),
+    )
+
+
 def check_product_skus(product: DataFrame) -> DataFrame:
     """Rows with a missing SKU; ERROR if any or if the table is empty."""
-    facts = product.agg(_count().alias("_rows"), F.count_if(_key_missing(product, "sku_id")).alias("missing_sku_count"))
+    facts = product_facts(product)
     status = _status((F.col("_rows") == 0, ERROR), (F.col("missing_sku_count") > 0, ERROR))
     return _verdict(facts, ["missing_sku_count"], status, "every product has a SKU", "%d product row(s) without a SKU (of %d)", F.col("missing_sku_count"), F.col("_rows"))
 
 
 def check_product_prices(product: DataFrame) -> DataFrame:
     """Rows with a null, NaN or negative price (zero is valid), with the price range."""
-    price = F.col("price")
-    usable = F.when(~is_nan_or_null(price), price)
-    facts = product.agg(
-        _count().alias("_rows"),
-        F.count_if(is_nan_or_null(price) | (price < 0)).alias("invalid_price_count"),
-        F.min(usable).alias("min_price"),
-        F.max(usable).alias("max_price"),
-    )
+    facts = product_facts(product)
     status = _status((F.col("_rows") == 0, ERROR), (F.col("invalid_price_count") > 0, ERROR))
     return _verdict(facts, ["invalid_price_count", "min_price", "max_price"], status, "every price is set and not negative", "%d product row(s) with a missing or negative price", F.col("invalid_price_count"))
 

@@ -40,3 +40,10 @@ def test_orphan_count_aggregates_before_the_join(spark, sf001):
     plan = _plan(jobs.check_orphan_sales(spark, sf001))
     join_at = min(plan.find("Join"), plan.find("BroadcastHashJoin") if "BroadcastHashJoin" in plan else len(plan))
     assert "partial_count" in plan[join_at:], "order lines should be counted per SKU below the join"
+
+
+def test_order_lines_are_summed_before_the_first_shuffle(spark, sf001):
+    plan = _plan(jobs.daily_units(spark, sf001))
+    # The plan prints top-down: the map-side partial sum sits below (after) the exchange.
+    exchange = plan.find("Exchange hashpartitioning(sku_id")
+    assert exchange >= 0 and plan.find("partial_sum(sales", exchange) > exchange
