@@ -83,167 +83,206 @@ def scan_sales_columns(spark, d):
 
 
 def calendar_in_range(spark, d, start="2025-01-01", end="2025-01-31"):
+    """Stored calendar days from 2025-01-01 to 2025-01-31 (both included), ascending, repeats kept."""
     return cal.calendar_in_range(_calendar(spark, d), start, end)
 
 
 def calendar_or_generate(spark, d, window=BUILD_WINDOW):
+    """Stored days of the window, or every day of it generated when none is stored."""
     return cal.calendar_or_generate(spark, _calendar(spark, d), window)
 
 
 def calendar_gaps(spark, d):
+    """Each stored day with the stored day before it and the gap in days."""
     return cal.calendar_gaps(_calendar(spark, d))
 
 
 def null_tokens_feed(spark, d):
+    """The product feed with whole-cell 'NA', 'N/A' and '' turned into null in every text column."""
     return null_tokens(_feed(spark, d))
 
 
 def clean_strings_feed(spark, d):
+    """The product feed with missing tokens nulled, then white space stripped from both ends."""
     return clean_strings(_feed(spark, d))
 
 
 # --- order lines and the build ---------------------------------------------------
 
 def sales_order_day(spark, d):
+    """Every order line with its UTC order day (null when the order time does not parse)."""
     return rev.with_order_day(_lines(spark, d))
 
 
 def sales_in_window(spark, d, window=BUILD_WINDOW):
+    """Order lines whose order day lies in the window, with that day."""
     return rev.sales_in_window(_lines(spark, d), window)
 
 
 def daily_units(spark, d, window=BUILD_WINDOW):
+    """Units per SKU and order day within the window, from raw order lines."""
     return rev.daily_units(_sales(spark, d), window)
 
 
 def build_daily_revenue(spark, d, window=BUILD_WINDOW):
+    """The dense daily revenue table: one row per product row and stored day of the window."""
     return rev.build_daily_revenue(_product(spark, d), _sales(spark, d), _calendar(spark, d), window)
 
 
 def sku_window_totals(spark, d, window=BUILD_WINDOW):
+    """Per SKU of the dense table: units, revenue and selling days in the window."""
     return rev.sku_window_totals(build_daily_revenue(spark, d, window))
 
 
 def revenue_for_requests(spark, d):
+    """The dense table for every valid window in the build request log, tagged by request."""
     return backfill.revenue_for_requests(_t(spark, d, S.BUILD_REQUESTS), _product(spark, d), _sales(spark, d), _calendar(spark, d))
 
 
 def revenue_rebuild_diff(spark, d, window=PUBLISHED_WINDOW):
+    """SKU-days where a fresh build of the published month differs from the published table."""
     return revenue_diff(build_daily_revenue(spark, d, window), _revenue(spark, d))
 
 
 # --- profiles and audits of keys ---------------------------------------------------
 
 def expected_rows(spark, d, window=BUILD_WINDOW):
+    """Expected size of the dense table: product rows times stored calendar rows in the window."""
     return profiling.expected_rows(_product(spark, d), _calendar(spark, d), window)
 
 
 def revenue_profile(spark, d):
+    """Row count, exact distinct SKUs and days, and first and last day of the published table."""
     return profiling.revenue_profile(_revenue(spark, d))
 
 
 def approx_revenue_profile(spark, d):
+    """The published table's profile with HyperLogLog distinct counts."""
     return profiling.approx_revenue_profile(_revenue(spark, d))
 
 
 def revenue_preview(spark, d):
+    """The first ten published rows by day then SKU, without the price."""
     return profiling.revenue_preview(_revenue(spark, d))
 
 
 def daily_total_revenue(spark, d):
+    """Total published revenue per day."""
     return profiling.daily_total_revenue(_revenue(spark, d))
 
 
 def revenue_thresholds(spark, d):
+    """Mean daily published revenue with the high (3x) and low (0.1x) anomaly thresholds."""
     return profiling.revenue_thresholds(profiling.daily_total_revenue(_revenue(spark, d)))
 
 
 def anomalous_days(spark, d):
+    """Days whose total revenue is strictly above the high or below the low threshold."""
     daily = profiling.daily_total_revenue(_revenue(spark, d))
     return profiling.anomalous_days(daily, profiling.revenue_thresholds(daily))
 
 
 def duplicate_skus(spark, d):
+    """Product SKUs held by more than one row, with their row counts."""
     return profiling.duplicate_keys(_product(spark, d), "sku_id")
 
 
 def duplicate_dates(spark, d):
+    """Calendar days stored more than once, with their row counts."""
     return profiling.duplicate_keys(_calendar(spark, d), "date_id")
 
 
 def orphan_sales_lines(spark, d):
+    """Order lines whose SKU is null or matches no product."""
     return profiling.orphan_rows(_lines(spark, d), _product(spark, d), "sku_id")
 
 
 def revenue_rows_without_product(spark, d):
+    """Published rows whose SKU is null or matches no product."""
     return profiling.orphan_rows(_revenue(spark, d), _product(spark, d), "sku_id")
 
 
 def revenue_rows_without_calendar_day(spark, d):
+    """Published rows whose day is null or not in the stored calendar."""
     return profiling.orphan_rows(_revenue(spark, d), _calendar(spark, d), "date_id")
 
 
 def table_row_counts(spark, d):
+    """One labelled row count per input table."""
     names = [S.PRODUCT, S.SALES, S.CALENDAR, S.REVENUE, S.PRODUCT_FEED, S.BUILD_REQUESTS]
     return profiling.table_row_counts({n: _t(spark, d, n) for n in names})
 
 
 def top_skus_by_revenue(spark, d):
+    """The ten SKUs with the highest published revenue, ranked."""
     return profiling.top_skus_by_revenue(_revenue(spark, d))
 
 
 def late_sales_lines(spark, d):
+    """Per order day: lines, lines landed 48 hours or more after the day began, and their units."""
     return lateness.late_sales_lines(_lines(spark, d))
 
 
 def approx_distinct_skus_per_day(spark, d):
+    """Per order day: exact line count and an approximate count of distinct SKUs."""
     return lateness.approx_distinct_skus_per_day(_lines(spark, d))
 
 
 def windows_needing_rebuild(spark, d, span=BACKFILL_SPAN):
+    """Months whose build is stale because lines for them landed after it."""
     return lateness.windows_needing_rebuild(_lines(spark, d), span)
 
 
 # --- contracts -----------------------------------------------------------------------
 
 def validate_product_schema(spark, d):
+    """Column contract of the product table as failure counts per rule."""
     return K.validate_product_schema(_product(spark, d))
 
 
 def validate_sales_schema(spark, d):
+    """Column contract of the order lines as failure counts per rule."""
     return K.validate_sales_schema(_sales(spark, d))
 
 
 def validate_revenue_schema(spark, d):
+    """Column contract of the published table as failure counts per rule."""
     return K.validate_revenue_schema(_revenue(spark, d))
 
 
 def validate_product_rows(spark, d):
+    """Each product row with each row rule it breaks."""
     return K.validate_product_rows(_product(spark, d))
 
 
 def validate_sales_rows(spark, d):
+    """Each order line with each row rule it breaks."""
     lines = _lines(spark, d)
     return K.validate_rows(lines, K.SALES_CONTRACT)
 
 
 def validate_revenue_rows(spark, d):
+    """Each published row with each row rule it breaks."""
     return K.validate_revenue_rows(_revenue(spark, d))
 
 
 def validate_feed_rows(spark, d):
+    """Each cleaned product-feed row with each rule (SKU, price) it breaks."""
     return intake.validate_feed_rows(_feed(spark, d))
 
 
 def enforce_product_contract(spark, d, columns=True, rows=True):
+    """The product table if it meets its contract; otherwise raises naming every broken rule."""
     return K.enforce_contract(_product(spark, d), K.PRODUCT_CONTRACT, columns, rows)
 
 
 def enforce_sales_contract(spark, d, columns=True, rows=True):
+    """The order lines if they meet their contract and every order time parses; otherwise raises."""
     return K.enforce_contract(_sales(spark, d), K.SALES_BUILD_CONTRACT, columns, rows)
 
 
 def enforce_revenue_contract(spark, d, columns=True, rows=True):
+    """The published table if it meets the revenue contract; otherwise raises."""
     return K.enforce_contract(_revenue(spark, d), K.REVENUE_CONTRACT, columns, rows)
 
 
@@ -258,12 +297,14 @@ def _write_split(df: DataFrame, path: str) -> DataFrame:
 
 
 def sales_intake_quarantine(spark, d, as_of=AS_OF):
+    """Order lines with their order day and rejection reasons, written as accepted lines and a quarantine."""
     split = intake.sales_intake(_lines(spark, d), _product(spark, d), as_of.date())
     written = _write_split(split, _out(spark, d, "sales_intake"))
     return written.select(*split.columns)
 
 
 def product_feed_intake(spark, d):
+    """The cleaned feed typed as product rows with reasons, written as accepted rows and a quarantine."""
     rows = intake.product_feed_intake(_feed(spark, d))
     written = _write_split(rows, _out(spark, d, "product_feed_intake"))
     return written.select(*rows.columns)
@@ -272,90 +313,112 @@ def product_feed_intake(spark, d):
 # --- checks ------------------------------------------------------------------------------
 
 def check_prerequisites(spark, d, mode="build"):
+    """Whether the input tables exist and hold rows, as a verdict."""
     return C.check_prerequisites(spark, _sources(d), mode)
 
 
 def check_window_requests(spark, d):
+    """A verdict for every requested build window."""
     return C.check_windows(_t(spark, d, S.BUILD_REQUESTS), _calendar(spark, d))
 
 
 def check_calendar_span(spark, d, window=BUILD_WINDOW):
+    """Whether the stored calendar holds as many rows as the window has days."""
     return C.check_calendar_span(_calendar(spark, d), window)
 
 
 def check_calendar_gaps(spark, d):
+    """Number of gaps between stored calendar days."""
     return C.check_calendar_gaps(_calendar(spark, d))
 
 
 def check_duplicate_dates(spark, d):
+    """Number of calendar days stored more than once."""
     return C.check_duplicate_dates(_calendar(spark, d))
 
 
 def check_product_skus(spark, d):
+    """Number of product rows without a SKU."""
     return C.check_product_skus(_product(spark, d))
 
 
 def check_product_prices(spark, d):
+    """Number of product rows with a missing or negative price, with the price range."""
     return C.check_product_prices(_product(spark, d))
 
 
 def check_duplicate_skus(spark, d):
+    """Number of SKUs held by more than one product row."""
     return C.check_duplicate_skus(_product(spark, d))
 
 
 def check_sales_fields(spark, d):
+    """Missing SKUs, missing order times and invalid units among the order lines."""
     return C.check_sales_fields(_sales(spark, d))
 
 
 def check_future_sales(spark, d, as_of=AS_OF):
+    """Number of order lines dated after the check's day."""
     return C.check_future_sales(_sales(spark, d), as_of)
 
 
 def check_orphan_sales(spark, d):
+    """Number of order lines whose SKU matches no product."""
     return C.check_orphan_sales(_sales(spark, d), _product(spark, d))
 
 
 def check_freshness(spark, d, as_of=AS_OF):
+    """Age of the newest order day at check time, with a recent, ageing or stale verdict."""
     return C.check_freshness(_sales(spark, d), as_of)
 
 
 def check_revenue_formula(spark, d):
+    """Number of published rows whose revenue is off from price times units by more than a cent."""
     return C.check_revenue_formula(_revenue(spark, d))
 
 
 def check_high_volume(spark, d):
+    """Published SKU-days above 10,000 units, with the largest such volume."""
     return C.check_high_volume(_revenue(spark, d))
 
 
 def check_revenue_fields(spark, d):
+    """Negative and missing values in the published table."""
     return C.check_revenue_fields(_revenue(spark, d))
 
 
 def check_revenue_bounds(spark, d, window=PUBLISHED_WINDOW):
+    """Whether the published table's days lie inside its month."""
     return C.check_revenue_bounds(_revenue(spark, d), window)
 
 
 def check_completeness(spark, d, window=PUBLISHED_WINDOW):
+    """Published row count against product rows times calendar days of its month."""
     return C.check_completeness(_revenue(spark, d), _product(spark, d), _calendar(spark, d), window)
 
 
 def check_build(spark, d, window=PUBLISHED_WINDOW):
+    """Post-build verdict on the published table: profile, negatives and expected row count."""
     return C.check_build(_revenue(spark, d), _product(spark, d), _calendar(spark, d), window)
 
 
 def check_revenue_skus(spark, d):
+    """Number of published rows whose SKU matches no product."""
     return C.check_revenue_skus(_revenue(spark, d), _product(spark, d))
 
 
 def check_revenue_dates(spark, d):
+    """Number of published rows whose day is not in the stored calendar."""
     return C.check_revenue_dates(_revenue(spark, d), _calendar(spark, d))
 
 
 def check_revenue_anomalies(spark, d):
+    """Number of days with anomalous total revenue, with the thresholds."""
     return C.check_revenue_anomalies(_revenue(spark, d))
 
 
 def check_table_volumes(spark, d):
+    """Row counts of the four core tables against minimum volumes."""
     return C.check_table_volumes({n: _t(spark, d, n) for n in (S.PRODUCT, S.SALES, S.CALENDAR, S.REVENUE)})
 
 
@@ -366,25 +429,30 @@ def _audit_tables(spark, d):
 
 
 def smoke_report(spark, d, window=PUBLISHED_WINDOW, checked_at=AS_OF):
+    """Post-build smoke checks of the published table, one row per metric."""
     return reports.smoke_report(spark, _sources(d), _audit_tables(spark, d), window, checked_at)
 
 
 def quality_report(spark, d, window=PUBLISHED_WINDOW, as_of=AS_OF):
+    """The full data-quality audit, one row per metric, stamped with the check time."""
     return reports.quality_report(spark, _sources(d), _audit_tables(spark, d), window, as_of)
 
 
 # --- writes and runs -------------------------------------------------------------------------
 
 def write_replace_revenue(spark, d, window=BUILD_WINDOW):
+    """Build January and replace the revenue target wholly; returns the read-back."""
     return sinks.write_replace(build_daily_revenue(spark, d, window), _out(spark, d, "revenue_replaced"))
 
 
 def write_constrained_revenue(spark, d, window=BUILD_WINDOW):
+    """Build January and write it only if no column is null and (sku_id, date_id) is unique."""
     table = sinks.VersionedTable(spark, _out(spark, d, "revenue_constrained"))
     return sinks.write_constrained(build_daily_revenue(spark, d, window), table)
 
 
 def publish_revenue_swap(spark, d, window=BUILD_WINDOW):
+    """Build January, stage it as a new version, check it, and publish it atomically."""
     product, calendar = _product(spark, d), _calendar(spark, d)
     table = sinks.VersionedTable(spark, _out(spark, d, "revenue_published"))
     rows = rev.build_daily_revenue(product, _sales(spark, d), calendar, window)
@@ -392,23 +460,28 @@ def publish_revenue_swap(spark, d, window=BUILD_WINDOW):
 
 
 def write_clustered_sales(spark, d):
+    """Write the order lines partitioned by order day and sorted by SKU; returns the read-back."""
     return sinks.write_clustered(rev.with_order_day(_lines(spark, d)), _out(spark, d, "sales_clustered"))
 
 
 def layout_report(spark, d):
+    """Count and list the day partitions of the clustered order-line table."""
     return sinks.layout_report(write_clustered_sales(spark, d))
 
 
 def validated_revenue_run(spark, d, window=BUILD_WINDOW):
+    """Read, clean and validate the inputs, build January, validate and replace the target."""
     return pipelines.validated_revenue_run(spark, _sources(d), _out(spark, d, "revenue_validated"), window)
 
 
 def published_revenue_run(spark, d, window=BUILD_WINDOW):
+    """Generate January's calendar, pre-check, build under constraints, verify and publish."""
     table = sinks.VersionedTable(spark, _out(spark, d, "revenue_run"))
     return pipelines.published_revenue_run(spark, _sources(d), table, window)
 
 
 def monthly_revenue_backfill(spark, d, span=BACKFILL_SPAN):
+    """Build every month from 2024-01 to 2025-03, one resumable job per month."""
     job = backfill.MonthlyBackfill(spark, _out(spark, d, "revenue_backfill"))
     return job.run(_product(spark, d), _sales(spark, d), _calendar(spark, d), span)
 
@@ -424,24 +497,28 @@ def _arrivals(spark, d):
 
 
 def stream_daily_units(spark, d):
+    """Units per SKU and order day kept current from the order-line stream."""
     target = _out(spark, d, "stream_daily_units") + "/table"
     streams.stream_daily_units(_arrivals(spark, d), target, _out(spark, d, "stream_daily_units") + "/checkpoint")
     return spark.read.parquet(target).select("sku_id", "date_id", "sales")
 
 
 def stream_revenue_upsert(spark, d, window=BUILD_WINDOW):
+    """January's dense revenue table kept current by merging stream updates."""
     base = _out(spark, d, "stream_revenue_upsert")
     streams.stream_revenue_upsert(_arrivals(spark, d), _product(spark, d), _calendar(spark, d), window, base + "/table", base + "/checkpoint")
     return spark.read.parquet(base + "/table").select(*rev.REVENUE_COLUMNS)
 
 
 def stream_sales_field_counts(spark, d):
+    """Running counts of invalid order-line fields over the stream."""
     base = _out(spark, d, "stream_sales_field_counts")
     streams.stream_sales_field_counts(_arrivals(spark, d), base + "/table", base + "/checkpoint")
     return spark.read.parquet(base + "/table")
 
 
 def stream_orphan_sales(spark, d):
+    """Order lines with an unknown or null SKU, emitted once each from the stream."""
     base = _out(spark, d, "stream_orphan_sales")
     lines = _arrivals(spark, d)
     streams.stream_orphan_sales(lines, _product(spark, d), base + "/table", base + "/checkpoint")
@@ -449,6 +526,7 @@ def stream_orphan_sales(spark, d):
 
 
 def stream_sales_quarantine(spark, d, as_of=AS_OF):
+    """Streamed order lines split into accepted lines and a quarantine with reasons."""
     base = _out(spark, d, "stream_sales_quarantine")
     streams.stream_sales_quarantine(_arrivals(spark, d), _product(spark, d), as_of.date(), base + "/table", base + "/checkpoint")
     out = spark.read.parquet(base + "/table")
@@ -456,6 +534,7 @@ def stream_sales_quarantine(spark, d, as_of=AS_OF):
 
 
 def stream_units_with_watermark(spark, d, lateness="3 days"):
+    """Daily units per SKU from the stream, each day closed after a 3-day lateness bound."""
     base = _out(spark, d, "stream_units_with_watermark")
     streams.stream_units_with_watermark(_arrivals(spark, d), base + "/table", base + "/checkpoint", lateness)
     return spark.read.parquet(base + "/table")
