@@ -120,3 +120,11 @@ def test_declared_read_fails_on_a_type_mismatch(spark, scratch):
     spark.createDataFrame([(1, "O1", "2", "2025-01-01")], "sku_id bigint, order_id string, sales string, orderdate_utc string").write.parquet(path)
     with pytest.raises(S.SchemaMismatch):
         S.read_sales(spark, scratch)
+
+
+def test_command_line_lists_every_job(capsys):
+    from revgrid.__main__ import available_jobs, main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(available_jobs()) >= 80
