@@ -1 +1 @@
-"""Jobs composed from operators: sinks, pipelines, reports, backfills and runnable jobs."""
+"""Jobs composed from operators: sinks, end-to-end runs, reports, backfills and runnable jobs."""

@@ -25,10 +25,10 @@ from revgrid.operators import intake, lateness, profiling
 from revgrid.operators import revenue as rev
 from revgrid.operators.cleaning import clean_strings, null_tokens
 from revgrid.operators.diff import revenue_diff
-from revgrid.plans import backfill, pipelines, reports, sinks
+from revgrid.plans import backfill, reports, runs, sinks
 from revgrid.sources import tables as S
 from revgrid.sources.storage import output_path
-from revgrid.streaming import pipelines as streams
+from revgrid.streaming import queries as streams
 from revgrid.streaming.arrivals import land_arrivals, read_arrivals
 
 BUILD_WINDOW = DateWindow("2025-01-01", "2025-02-01")
@@ -471,13 +471,13 @@ def layout_report(spark, d):
 
 def validated_revenue_run(spark, d, window=BUILD_WINDOW):
     """Read, clean and validate the inputs, build January, validate and replace the target."""
-    return pipelines.validated_revenue_run(spark, _sources(d), _out(spark, d, "revenue_validated"), window)
+    return runs.validated_revenue_run(spark, _sources(d), _out(spark, d, "revenue_validated"), window)
 
 
 def published_revenue_run(spark, d, window=BUILD_WINDOW):
     """Generate January's calendar, pre-check, build under constraints, verify and publish."""
     table = sinks.VersionedTable(spark, _out(spark, d, "revenue_run"))
-    return pipelines.published_revenue_run(spark, _sources(d), table, window)
+    return runs.published_revenue_run(spark, _sources(d), table, window)
 
 
 def monthly_revenue_backfill(spark, d, span=BACKFILL_SPAN):

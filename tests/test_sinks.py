@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from revgrid.functions.dates import DateWindow
 from revgrid.operators import checks as C
 from revgrid.operators import revenue as rev
-from revgrid.plans import backfill, pipelines, sinks
+from revgrid.plans import backfill, runs, sinks
 from revgrid.sources import tables as S
 
 REV = "sku_id bigint, date_id date, price double, sales bigint, revenue double"
@@ -66,12 +66,12 @@ def test_published_run_publishes_clean_inputs(spark, scratch):
         df.write.parquet(S.table_path(scratch, name))
     table = sinks.VersionedTable(spark, f"{scratch}/out")
     w = DateWindow("2025-01-01", "2025-01-03")
-    out = pipelines.published_revenue_run(spark, {n: S.table_path(scratch, n) for n in ("product", "sku_sales", "calendar")}, table, w)
+    out = runs.published_revenue_run(spark, {n: S.table_path(scratch, n) for n in ("product", "sku_sales", "calendar")}, table, w)
     assert sorted((r["sku_id"], r["date_id"].day, r["sales"]) for r in out.collect()) == [(1, 1, 4), (1, 2, 0), (2, 1, 0), (2, 2, 0)]
     # A repeated SKU stops the next run and leaves the published rows as they were.
     product.union(product.limit(1)).write.mode("overwrite").parquet(S.table_path(scratch, "product"))
     with pytest.raises(sinks.ConstraintViolation):
-        pipelines.published_revenue_run(spark, {n: S.table_path(scratch, n) for n in ("product", "sku_sales", "calendar")}, table, w)
+        runs.published_revenue_run(spark, {n: S.table_path(scratch, n) for n in ("product", "sku_sales", "calendar")}, table, w)
     assert table.read().count() == 4
 
 
@@ -142,15 +142,15 @@ def test_validated_run_cleans_builds_and_replaces(spark, scratch):
         [],
     )
     target = f"{scratch}/revenue"
-    out = pipelines.validated_revenue_run(spark, sources, target, DateWindow.inclusive("2025-01-01", "2025-01-02"))
+    out = runs.validated_revenue_run(spark, sources, target, DateWindow.inclusive("2025-01-01", "2025-01-02"))
     got = sorted((r["sku_id"], r["date_id"].day, r["sales"], r["revenue"]) for r in out.collect())
     # No stored calendar day lies in the window, so its days are generated.
     assert got == [(1, 1, 5, 50.0), (1, 2, 0, 0.0), (2, 1, 0, 0.0), (2, 2, 0, 0.0)]
     assert spark.read.parquet(target).count() == 4
 
     dirty = _write_inputs(spark, f"{scratch}/dirty", [(1, "a", -1.0), (None, "b", 2.0)], [(1, "   ", -3, "garbage", t)], [])
-    with pytest.raises(pipelines.ContractViolation) as err:
-        pipelines.validated_revenue_run(spark, dirty, target, DateWindow("2025-01-01", "2025-01-03"))
+    with pytest.raises(runs.ContractViolation) as err:
+        runs.validated_revenue_run(spark, dirty, target, DateWindow("2025-01-01", "2025-01-03"))
     for rule in ("product price/gt_0", "product sku_id/not_null", "sales row:order_id", "sales row:sales", "sales row:orderdate_utc parseable"):
         assert rule in err.value.failures
     assert spark.read.parquet(target).count() == 4

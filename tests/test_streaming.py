@@ -15,7 +15,7 @@ from revgrid.operators import profiling
 from revgrid.operators import revenue as rev
 from revgrid.operators.intake import sales_intake
 from revgrid.sources import tables as S
-from revgrid.streaming import pipelines as streams
+from revgrid.streaming import queries as streams
 from revgrid.streaming.arrivals import land_arrivals, read_arrivals
 
 JAN = DateWindow("2025-01-01", "2025-02-01")
