@@ -97,6 +97,9 @@ def day_of(c: str | Column, data_type: str = "string", offsets: str = "utc") ->
         return order_day(c, offsets)
     if data_type == "date":
         return _col(c)
+    if data_type == "timestamp_ntz":
+        # A wall-clock timestamp already in UTC: its date part is the day.
+        return _col(c).cast("date")
     # TIMESTAMP is an instant: its UTC day does not depend on the session zone.
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(MICROS_PER_DAY)).cast("int"))
 

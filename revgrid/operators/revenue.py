@@ -38,7 +38,9 @@ def _order_time_type(df: DataFrame, col: str) -> str:
         return "string"
     if isinstance(dtype, T.DateType):
         return "date"
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        return "timestamp_ntz"
+    if isinstance(dtype, T.TimestampType):
         return "timestamp"
     raise TypeError(f"{col} must be text, DATE or TIMESTAMP, not {dtype.simpleString()}")
 

@@ -200,3 +200,19 @@ def test_build_from_clustered_lines_prunes_days(spark, sf001, scratch):
     assert sorted(map(repr, from_text.collect())) == sorted(map(repr, from_days.collect()))
     plan = from_days._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date_id" in plan and "RLIKE" not in plan
+
+
+def test_typed_order_times(spark):
+    from pyspark.sql import functions as F
+
+    ntz = spark.createDataFrame([(dt.datetime(2025, 1, 1, 23, 30),)], "t timestamp_ntz")
+    ltz = spark.createDataFrame([(dt.datetime(2025, 1, 1, 23, 30),)], "t timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert rev.with_order_day(ntz, "t").first()["date_id"] == dt.date(2025, 1, 1)
+        instant = ltz.select(F.unix_micros("t")).first()[0]
+        day = spark.createDataFrame([(instant,)], "m long").select(F.timestamp_micros("m").alias("t"))
+        expected = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=instant)).date()
+        assert rev.with_order_day(day, "t").first()["date_id"] == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
