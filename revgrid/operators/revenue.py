@@ -22,11 +22,13 @@ Plan shape, chosen for scale:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revgrid.functions.dates import ORDER_DAY_SQL, DateWindow, day_of
+from revgrid.functions.dates import ORDER_DAY_SQL, DateWindow, day_of, utc_timestamp
 from revgrid.operators.calendar import day_copies
 
 REVENUE_COLUMNS = ["sku_id", "date_id", "price", "sales", "revenue"]
@@ -71,11 +73,20 @@ def with_order_day(sales: DataFrame, col: str = "orderdate_utc", offsets: str =
 
 
 def _window_prefilter(sales: DataFrame, window: DateWindow, col: str) -> DataFrame:
+    """A predicate the Parquet scan can use to skip data outside the window."""
     if _has_day(sales):
         return sales.where(window.contains("date_id"))
-    if _order_time_type(sales, col) == "string":
+    kind = _order_time_type(sales, col)
+    c = F.col(col)
+    if kind == "string":
         return sales.where(window.text_prefilter(col))
-    return sales
+    if kind == "date":
+        return sales.where(window.contains(col))
+    if kind == "timestamp":
+        lo, hi = (utc_timestamp(dt.datetime.combine(d, dt.time())) for d in (window.start, window.end_excl))
+    else:
+        lo, hi = (F.make_timestamp_ntz(F.lit(d.year), F.lit(d.month), F.lit(d.day), F.lit(0), F.lit(0), F.lit(0)) for d in (window.start, window.end_excl))
+    return sales.where((c >= lo) & (c < hi))
 
 
 def sales_in_window(

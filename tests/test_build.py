@@ -216,3 +216,15 @@ def test_typed_order_times(spark):
         assert rev.with_order_day(day, "t").first()["date_id"] == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_typed_order_times_push_the_window_to_the_scan(spark, scratch):
+    base = dt.datetime(2025, 1, 1)
+    rows = [(1, "O", 1, base + dt.timedelta(hours=h)) for h in range(-30, 800, 7)]
+    spark.createDataFrame(rows, "sku_id bigint, order_id string, sales bigint, orderdate_utc timestamp").write.parquet(f"{scratch}/ts")
+    lines = spark.read.parquet(f"{scratch}/ts")
+    daily = rev.daily_units(lines, JAN)
+    plan = daily._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(orderdate_utc,2025-01-01" in plan
+    want = sum(1 for r in rows if JAN.start <= r[3].date() < JAN.end_excl)
+    assert daily.agg({"sales": "sum"}).first()[0] == want
