@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revgrid.functions.dates import DateWindow, day_of, utc_timestamp
 from revgrid.sources.tables import SALES_LINE_SCHEMA
 
 LANDED_LOG_SCHEMA = "period date"
@@ -35,13 +36,17 @@ def land_arrivals(lines: DataFrame, path: str, time_col: str = "loaded_at", unti
     short by a stop is landed again from scratch only if it was not logged,
     so interrupted replays should use a fresh folder."""
     spark = lines.sparkSession
-    month = F.trunc(F.to_date(F.col(time_col)), "month")
+    month = F.trunc(day_of(time_col, "timestamp"), "month")
     periods = sorted(r["m"] for r in lines.select(month.alias("m")).distinct().collect() if r["m"] is not None)
     done = _landed(spark, path)
     for period in periods:
         if period in done or (until is not None and period >= until):
             continue
-        batch = lines.where(month == F.lit(period)).select(*[f.name for f in SALES_LINE_SCHEMA.fields])
+        # A range on the load time itself (UTC month bounds), which the scan
+        # can use to skip row groups, rather than a computed month.
+        window = DateWindow.month(period.year, period.month)
+        lo, hi = (utc_timestamp(dt.datetime.combine(d, dt.time())) for d in (window.start, window.end_excl))
+        batch = lines.where((F.col(time_col) >= lo) & (F.col(time_col) < hi)).select(*[f.name for f in SALES_LINE_SCHEMA.fields])
         batch.write.mode("overwrite").parquet(f"{path}/files/{period.isoformat()}")
         spark.createDataFrame([(period,)], LANDED_LOG_SCHEMA).write.mode("append").parquet(f"{path}/_landed")
     return f"{path}/files/*"
