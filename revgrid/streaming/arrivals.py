@@ -48,7 +48,7 @@ def land_arrivals(lines: DataFrame, path: str, time_col: str = "loaded_at", unti
         lo, hi = (utc_timestamp(dt.datetime.combine(d, dt.time())) for d in (window.start, window.end_excl))
         batch = lines.where((F.col(time_col) >= lo) & (F.col(time_col) < hi)).select(*[f.name for f in SALES_LINE_SCHEMA.fields])
         batch.write.mode("overwrite").parquet(f"{path}/files/{period.isoformat()}")
-        spark.createDataFrame([(period,)], LANDED_LOG_SCHEMA).write.mode("append").parquet(f"{path}/_landed")
+        spark.range(1).select(F.lit(period).alias("period")).write.mode("append").parquet(f"{path}/_landed")
     return f"{path}/files/*"
 
 
