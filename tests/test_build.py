@@ -228,3 +228,13 @@ def test_typed_order_times_push_the_window_to_the_scan(spark, scratch):
     assert "GreaterThanOrEqual(orderdate_utc,2025-01-01" in plan
     want = sum(1 for r in rows if JAN.start <= r[3].date() < JAN.end_excl)
     assert daily.agg({"sales": "sum"}).first()[0] == want
+
+
+def test_build_with_wall_clock_days(spark):
+    product = spark.createDataFrame([(1, "a", 1.0)], "sku_id bigint, sku_description string, price double")
+    sales = spark.createDataFrame([(1, "O", 4, "2025-01-01T23:30:00-02:00")], "sku_id bigint, order_id string, sales bigint, orderdate_utc string")
+    calendar = spark.createDataFrame([(dt.date(2025, 1, 1),), (dt.date(2025, 1, 2),)], "date_id date")
+    w = DateWindow("2025-01-01", "2025-01-03")
+    utc = {r["date_id"].day: r["sales"] for r in rev.build_daily_revenue(product, sales, calendar, w).collect()}
+    wall = {r["date_id"].day: r["sales"] for r in rev.build_daily_revenue(product, sales, calendar, w, offsets="wall").collect()}
+    assert utc == {1: 0, 2: 4} and wall == {1: 4, 2: 0}
