@@ -110,3 +110,12 @@ def test_smoke_report(spark, sf001):
     assert rows[("check_window_requests", "calendar_days")]["value"] == 31
     assert rows[("check_window_requests", "calendar_days")]["table_name"] == "calendar"
     assert {r["section"] for r in rows.values()} == {"smoke"}
+
+
+def test_volume_minimums_and_null_key_groups(spark):
+    one = spark.createDataFrame([(1, D, 1.0, 1, 1.0)], REV)
+    r = C.check_table_volumes({"published_revenue": one, "product": spark.createDataFrame([(1, "a", 1.0)], PRODUCT)}).collect()
+    assert [(x["table_name"], x["status"]) for x in r] == [("published_revenue", "OK"), ("product", "WARNING")]
+    products = spark.createDataFrame([(None, "a", 1.0), (None, "b", 2.0), (3, "c", 1.0), (3, "c", 1.0), (4, "d", 1.0)], PRODUCT)
+    assert C.check_duplicate_skus(products).first()["duplicate_sku_count"] == 2
+    assert C.check_product_skus(products).first()["missing_sku_count"] == 2
