@@ -2,7 +2,8 @@
 
 Only documents carry labels, but one bad sentence makes a document toxic. Each sentence gets a probability from its
 words, and noisy-or joins them: a document is clean only if all its sentences are. Training goes through that
-formula, so the model also tells which sentences offend.
+formula, so the model also tells which sentences offend. A leak, learnt too and left out of scores, stands for
+labels that no sentence explains.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from revgrid.llm.common import fold, labelled_sample, table
 SAMPLE_ROWS = 4000
 STEPS = 400
 RARE = 3
-LASSO = 0.02
-START_BIAS = -6.0
+LASSO = 1e-4
+BIAS = -9.0
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]*")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -54,8 +55,17 @@ class SentenceModel:
         return float(1 - clean)
 
 
+def _surprise(toxic: int, n: int, share: float) -> float:
+    """How unlikely by chance it is, as a log, that so many of a word's n documents are toxic."""
+    seen = toxic / n
+    if seen <= share:
+        return 0.0
+    return n * (seen * np.log(seen / share) + ((1 - seen) * np.log((1 - seen) / (1 - share)) if seen < 1 else 0.0))
+
+
 def train(texts: list[str | None], toxic: list[int]) -> SentenceModel:
-    """Fit by proximal gradient steps on the noisy-or likelihood; a lasso keeps chance words out.
+    """Fit by proximal gradient steps on the noisy-or likelihood, over words too common in toxic
+    documents for chance; a lasso drops those that add nothing.
 
     Both classes weigh the same. Without labels of both classes the model calls everything clean.
     """
@@ -65,7 +75,9 @@ def train(texts: list[str | None], toxic: list[int]) -> SentenceModel:
     if len(set(y.tolist())) < 2:
         return SentenceModel({}, -40.0)
     spread = Counter(w for b in bags for w in set().union(*b))
-    vocabulary = {w: i for i, w in enumerate(sorted(w for w, n in spread.items() if n >= RARE))}
+    in_toxic = Counter(w for b, v in zip(bags, y) if v for w in set().union(*b))
+    telling = (w for w, n in spread.items() if n >= RARE and _surprise(in_toxic[w], n, y.mean()) > np.log(len(spread)) + 3)
+    vocabulary = {w: i for i, w in enumerate(sorted(telling))}
     doc_of, sentence_of, word_of = [], [], []
     for d, b in enumerate(bags):
         for words in b:
@@ -75,21 +87,24 @@ def train(texts: list[str | None], toxic: list[int]) -> SentenceModel:
             doc_of.append(d)
     doc, sent, word = (np.array(v, np.int64) for v in (doc_of, sentence_of, word_of))
     share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
-    w, bias = np.zeros(len(vocabulary)), START_BIAS
-    seen = np.full(len(vocabulary), 1e-8)
-    for _ in range(STEPS):
-        z = bias + np.bincount(sent, w[word], len(doc))
+    w = np.zeros(len(vocabulary))
+    seen = np.full(len(vocabulary), 1e-16)
+    leak = 0.5
+    for step in range(STEPS):
+        z = BIAS + np.bincount(sent, w[word], len(doc))
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         log_clean = np.bincount(doc, np.log1p(-p + 1e-13), len(y))
-        clean = np.exp(log_clean)
+        clean = np.exp(log_clean) * (1 - leak)
+        leak = float((share * y * leak / (1 - clean)).sum())
         slope = np.where(y[doc] == 1, -clean[doc] / np.maximum(1 - clean[doc], 1e-9) * p, p) * share[doc]
         grad = np.bincount(word, slope[sent], len(w))
         seen += grad**2
         rate = 0.3 / np.sqrt(seen)
         w = w - rate * grad
-        w = np.sign(w) * np.maximum(np.abs(w) - rate * LASSO / 10, 0)
+        if step > STEPS // 4:
+            w = np.maximum(w - rate * LASSO, 0)
     kept = {t: float(w[i]) for t, i in vocabulary.items() if w[i]}
-    return SentenceModel(kept, bias)
+    return SentenceModel(kept, BIAS)
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
