@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 # itself (no 30 February) is checked by the date cast.
 ORDER_TIME_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"(?:[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?(?:Z|[+-](?:0\d|1[0-8]):[0-5]\d)?)?$"
+    r"(?:[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?(?:Z|[+-](?:0\d|1[0-8]):[0-5]\d)?)?\z"
 )
 # A bound of a date window: exactly yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000

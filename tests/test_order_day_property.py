@@ -9,7 +9,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from revgrid.functions.dates import order_day
+from revgrid.functions.dates import order_day, strict_date
 
 LAYOUT = re.compile(r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.\d+)?(Z|[+-]\d{2}:\d{2})?)?")
 
@@ -55,3 +55,10 @@ def test_order_day_matches_plain_python(spark, batch):
     df = spark.createDataFrame([(t,) for t in batch], "t string")
     got = [r["d"] for r in df.select(order_day("t").alias("d")).collect()]
     assert got == [python_order_day(t) for t in batch]
+
+
+def test_trailing_line_ends_are_not_dates(spark):
+    ends = ["\n", "\r\n", "\r"]
+    texts = [t + e for t in ("2025-01-01", "2025-01-01 23:30:00-02:00") for e in ends]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert rows.where(order_day("t").isNotNull() | strict_date("t").isNotNull()).count() == 0
