@@ -1,14 +1,16 @@
 """Near-duplicate documents by bottom-k sketches of word shingles.
 
 Each document keeps the k smallest values of one hash function over its shingles. Inverted lists
-of three neighbouring retained values bring similar documents together; the sketch of the union
-estimates their similarity, and full shingle sets confirm it. Two sets that reach the threshold
-always share three neighbouring values when their union has at most k shingles, and fail to with
-a chance below one in a million otherwise.
+of its rarest retained values bring similar documents together; the sketch of the union estimates
+their similarity, and full shingle sets confirm it. Sketches that overlap as much as the threshold
+less ESTIMATE_SLACK asks always share one of those rare values, so passages that many documents
+quote pair nobody unless they make up most of both texts. Sets at the threshold whose union has at
+most k shingles always overlap that much; larger ones fail to with a chance of about one in 100,000.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,10 +20,11 @@ from pyspark.sql import functions as F
 
 from revgrid.llm.common import WORD, mix64, stored, table, word_hashes
 
-SKETCH = 40
-RUN = 3
-#: More than five standard errors of a 40-value sketch below the threshold.
-ESTIMATE_SLACK = 0.3
+SKETCH = 64
+#: Five standard errors of a 64-value sketch.
+ESTIMATE_SLACK = 0.25
+#: Ratio between the sizes of neighbouring groups of sets.
+SIZE_STEP = 1.03
 _UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -112,13 +115,53 @@ def _unsigned(x):
     return x.bitwiseXOR(F.lit(-(2**63)))
 
 
+def _rare_values(nodes: DataFrame, percent: int) -> DataFrame:
+    """(node, key) for the rarest retained values of each node, without those that no other node has."""
+    values = nodes.select("node", F.size("sketch").alias("size"), F.explode("sketch").alias("key"))
+    shared = values.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    held = values.join(shared, "key").groupBy("node", "size").agg(F.array_sort(F.collect_list(F.struct("nodes", "key"))).alias("held"))
+    posted = F.ceil(F.col("size") * (1 - percent / 100 + ESTIMATE_SLACK)) + 1
+    left = F.greatest(posted - (F.col("size") - F.size("held")), F.lit(0)).cast("int")
+    return held.select("node", F.explode(F.slice("held", F.lit(1), left)).alias("v")).select("node", "v.key")
+
+
+def _possible_pairs(nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that can reach the threshold, from nodes (node, component).
+
+    Shingles are ordered from rare to frequent; those found in one component only come first. The first
+    shingle that two sets share bounds their overlap by what follows it, so only a set's first shingles
+    are posted, by the size of the smaller set: far fewer than all pairs of a large group meet.
+    """
+    t = percent / 100
+    bucket = lambda n: F.floor(F.log(n) / math.log(SIZE_STEP) + 1e-9)
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node")
+    sets = texts.select("node", "text").mapInPandas(_full_sets(width), "node long, full array<long>").join(nodes, "node")
+    values = stored(sets.select("node", "component", F.size("full").alias("n"), F.explode("full").alias("value")))
+    spread = values.groupBy("value").agg(F.count("*").alias("sets"), F.min("component").alias("x"), F.max("component").alias("y"))
+    held = (
+        values.join(spread.where("x < y"), "value").groupBy("node", "component", "n")
+        .agg(F.array_sort(F.collect_list(F.struct("sets", "value"))).alias("held"))
+    )
+    alone = F.col("n") - F.size("held")
+    placed = held.select("node", "component", "n", alone.alias("alone"), F.posexplode("held").alias("i", "v"))
+    placed = placed.select("node", "component", "n", "v.value", (F.col("n") - F.col("alone") - F.col("i")).alias("after"))
+    placed = stored(placed.where(F.col("after") >= F.col("n") * t - 1e-6))
+    small = placed.where(F.col("after") * (1 + t) >= F.col("n") * 2 * t - 1e-6).select(
+        "value", bucket(F.col("n")).alias("bucket"), *(F.col(c).alias(c + "_s") for c in ("node", "component", "n", "after")))
+    large = placed.withColumn("bucket", F.explode(F.sequence(bucket(F.greatest(F.col("n") * t, F.lit(1.0))), bucket(F.col("n")))))
+    large = large.where(F.col("after") * (1 + t) >= (F.col("n") + F.pow(F.lit(SIZE_STEP), F.col("bucket"))) * t - 1e-3)
+    enough = F.least("after", "after_s") * (1 + t) >= (F.col("n") + F.col("n_s")) * t - 1e-6
+    met = large.join(small, ["value", "bucket"]).where((F.col("component") != F.col("component_s")) & (F.col("n_s") <= F.col("n")) & enough)
+    return met.select(F.least("node", "node_s").alias("a"), F.greatest("node", "node_s").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of docs (doc_id, text): doc_id, n_shingles, component_id, kept.
 
     Documents are linked when their sets of `width`-word shingles have a Jaccard similarity of at
     least `percent` / 100. Equal sets form one class first. Each class is then compared with the
-    smallest and largest class of every inverted list it is in, and only lists that still hold
-    several components are compared pair by pair. Null and empty texts are linked with nothing.
+    smallest and largest class of every inverted list it is in; classes of lists that still hold
+    several components are then paired by their full sets. Null and empty texts are linked with nothing.
     Rows that share a doc_id count as one document, linked if any of its texts is.
     """
     schema = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"
@@ -128,8 +171,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         rows.where("n_shingles > 0").groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     )
-    last = F.greatest(F.size("sketch") - RUN, F.lit(0))
-    keys = nodes.select("node", F.explode(F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice("sketch", i + 1, RUN)))).alias("key"))
+    keys = _rare_values(nodes, percent)
     hubs = keys.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
     lists = stored(keys.join(hubs, "key"))
     stars = lists.select(F.explode(F.array("lo", "hi")).alias("a"), F.col("node").alias("b")).where("a <> b")
@@ -141,9 +183,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .withColumn("component", F.coalesce("component", "node"))
     )
     split = open_lists.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    rest = stored(open_lists.join(split, "key"))
-    a, b = (rest.select("key", F.col("node").alias(n), F.col("component").alias("c" + n)) for n in "ab")
-    pairs = a.join(b, "key").where("ca <> cb and a < b").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
+    rest = open_lists.join(split, "key").select("node", "component").distinct()
+    pairs = _possible_pairs(stored(rest), docs, width, percent)
     links = links.union(_confirmed(pairs, nodes, docs, width, percent))
     final = components(links)
     classes = nodes.join(final, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))

@@ -42,22 +42,45 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+def _groups(texts, width: int, percent: int) -> dict[int, tuple[int, int, bool]]:
+    """Set size, smallest reachable id and kept of each text, from all pairs."""
     sets = {}
     for i, t in texts:
         w = WORD.findall((t or "").lower())
-        k = min(3, len(w))
+        k = min(width, len(w))
         sets[i] = {tuple(w[a : a + k]) for a in range(len(w) - k + 1)} if w else set()
+    links = [
+        (a, b) for a in sets for b in sets
+        if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    ]
     group = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-        if all(group[group[i]] == group[i] for i in group):
-            break
+    while any(group[a] != group[b] for a, b in links):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, 3, 85).collect()}
-    assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+    assert got == _groups(texts, 3, 85)
+
+
+def test_copies_at_every_distance_match_all_pairs(spark):
+    """Made-up copies of one text with up to 12 changed words: many sit just below the threshold."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(900)}" for _ in range(150)]
+    texts = []
+    for i in range(220):
+        copy = list(base)
+        for _ in range(rng.randrange(13)):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(60)}"
+        texts.append((i, " ".join(copy[rng.randrange(9) :])))
+    rng.shuffle(texts)
+    rows = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 3, 85)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows.collect()}
+    expected = _groups(texts, 3, 85)
+    assert got == expected
+    assert 10 < sum(kept for _, _, kept in expected.values()) < 200
 
 
 def test_repeats_match_a_scan_in_order(docs, texts):
