@@ -21,29 +21,56 @@ from revgrid.llm.common import WORD, mix64, stored, table, word_hashes
 
 PREFIX = 4
 WINDOW = 20
+#: Words hashed in one go; a longer text is still taken whole.
+WORDS_AT_ONCE = 100_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def path_hashes(h: np.ndarray, depth: int) -> np.ndarray:
     """Hash of the `depth` words from each position that has as many."""
-    out = np.zeros(max(len(h) - depth + 1, 0), np.uint64)
-    for i in range(depth if len(out) else 0):
-        out = out * _STEP + h[i : i + len(out)]
-    return mix64(out)
+    return mix64(_joined(h, depth)) if len(h) >= depth else np.zeros(0, np.uint64)
+
+
+def _joined(h: np.ndarray, depth: int) -> np.ndarray:
+    """Polynomial of `depth` neighbouring values, put together from two halves."""
+    if depth == 1:
+        return h
+    half = depth // 2
+    part, power = _joined(h, half), np.uint64(pow(int(_STEP), half, 2**64))
+    out = part[:-half] * power + part[half:]
+    return out[:-1] * _STEP + h[depth - 1 :] if depth % 2 else out
+
+
+def _places(docs: list[int], texts: list[list[str]], window: int) -> pd.DataFrame:
+    """Suffixes of some documents that are at least a window long."""
+    n = np.array([len(t) for t in texts])
+    h = word_hashes([w for t in texts for w in t])
+    start = np.arange(len(h)) - np.repeat(np.cumsum(n) - n, n)
+    node = path_hashes(h, window)
+    inside = (start + window <= np.repeat(n, n))[: len(node)]
+    prefix = (path_hashes(h, min(PREFIX, window))[: len(node)] >> np.uint64(32)).astype(np.int64) - 2**31
+    return pd.DataFrame({
+        "prefix": prefix[inside].astype(np.int32), "node": node[inside].view(np.int64),
+        "doc_id": np.repeat(np.array(docs), n)[: len(node)][inside], "start": start[: len(node)][inside].astype(np.int32),
+    })
 
 
 def _suffixes(window: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
+            docs, texts, size = [], [], 0
             for doc, text in zip(b["doc_id"], b["text"]):
-                h = word_hashes(WORD.findall(text or ""))
-                node = path_hashes(h, window)
-                if len(node):
-                    prefix = (path_hashes(h, min(PREFIX, window))[: len(node)] >> np.uint64(32)).astype(np.int64)
-                    yield pd.DataFrame({
-                        "prefix": (prefix - 2**31).astype(np.int32), "node": node.view(np.int64),
-                        "doc_id": doc, "start": np.arange(len(node), dtype=np.int32),
-                    })
+                words = WORD.findall(text or "")
+                if len(words) < window:
+                    continue
+                docs.append(doc)
+                texts.append(words)
+                size += len(words)
+                if size >= WORDS_AT_ONCE:
+                    yield _places(docs, texts, window)
+                    docs, texts, size = [], [], 0
+            if docs:
+                yield _places(docs, texts, window)
 
     return run
 
@@ -97,19 +124,20 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return found.where("kind = 0").select("doc_id", "start").union(carried)
 
 
+def _kept(n_words: int, starts, window: int) -> np.ndarray:
+    """Which words no repeated window covers."""
+    cover = np.zeros(n_words + 1, np.int64)
+    at = np.unique(np.asarray(starts))
+    cover[at] += 1
+    np.subtract.at(cover, at + window, 1)
+    return np.cumsum(cover)[:-1] == 0
+
+
 def _cut(window: int, make):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = []
-            for text, starts in zip(b["text"], b["starts"]):
-                words = list(WORD.finditer(text or ""))
-                cover = np.zeros(len(words) + 1, np.int64)
-                if starts is not None and len(starts):
-                    at = np.unique(np.asarray(starts))
-                    np.add.at(cover, at, 1)
-                    np.add.at(cover, at + window, -1)
-                out.append((text, words, np.cumsum(cover)[:-1] == 0))
-            yield make(b.drop(columns="starts"), out)
+            starts = [s if s is not None and len(s) else None for s in b["starts"]]
+            yield make(b.drop(columns="starts"), starts, window)
 
     return run
 
@@ -119,20 +147,24 @@ def _with_starts(docs: DataFrame, window: int) -> DataFrame:
     return docs.join(starts, "doc_id", "left")
 
 
-def _digest(b: pd.DataFrame, cut: list) -> pd.DataFrame:
-    kept = [" ".join(w.group() for w, k in zip(words, keep) if k) for _, words, keep in cut]
-    return pd.DataFrame({
-        "doc_id": b["doc_id"], "n_words": [len(c[1]) for c in cut], "n_removed": [int((~c[2]).sum()) for c in cut],
-        "kept_sha256": [hashlib.sha256(k.encode()).hexdigest() for k in kept],
-    })
+def _digest(b: pd.DataFrame, starts: list, window: int) -> pd.DataFrame:
+    rows = []
+    for text, at in zip(b["text"], starts):
+        words = kept = WORD.findall(text or "")
+        if at is not None:
+            kept = [w for w, k in zip(words, _kept(len(words), at, window)) if k]
+        rows.append((len(words), len(words) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest()))
+    out = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256"])
+    return out.assign(doc_id=b["doc_id"].to_numpy())[["doc_id", "n_words", "n_removed", "kept_sha256"]]
 
 
-def _shorten(b: pd.DataFrame, cut: list) -> pd.DataFrame:
+def _shorten(b: pd.DataFrame, starts: list, window: int) -> pd.DataFrame:
     texts = []
-    for text, words, keep in cut:
-        if not keep.all():
-            ends = [words[i + 1].start() if i + 1 < len(words) else len(text) for i in range(len(words))]
-            text = "".join(text[w.start() : e] for w, e, k in zip(words, ends, keep) if k).rstrip()
+    for text, at in zip(b["text"], starts):
+        if at is not None:
+            begins = [w.start() for w in WORD.finditer(text)]
+            keep = _kept(len(begins), at, window)
+            text = "".join(text[i:j] for i, j, k in zip(begins, [*begins[1:], len(text)], keep) if k).rstrip()
         texts.append(text)
     return b.assign(text=texts, n_chars=[None if t is None else len(t) for t in texts])
 

@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 
 from revgrid.llm.common import table
 
-CACHED_WORDS = 200_000
+#: Encoded words and worked-out arcs that a worker keeps; both tables start anew when full.
+CACHED_WORDS = 40_000
+CACHED_ARCS = 250_000
+ROWS_AT_ONCE = 500
 NEVER = 1 << 60
 
 
@@ -80,6 +83,8 @@ class Automaton:
                 for y, y_until in facing
                 if (r := self.rank.get((x, y))) is not None
             )
+            if len(self.arcs) >= CACHED_ARCS:
+                self.arcs.clear()
             self.arcs[left, right] = known
         return known
 
@@ -144,7 +149,8 @@ def _per_batch(name: str, work):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = _automaton(name)
         for b in batches:
-            yield work(automaton, b)
+            for i in range(0, len(b), ROWS_AT_ONCE):
+                yield work(automaton, b.iloc[i : i + ROWS_AT_ONCE])
 
     return run
 
