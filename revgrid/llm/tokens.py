@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from revgrid.llm.common import table
 
 #: Encoded words and worked-out arcs that a worker keeps; both tables start anew when full.
-CACHED_WORDS = 40_000
+CACHED_WORDS = 120_000
 CACHED_ARCS = 250_000
 ROWS_AT_ONCE = 500
 NEVER = 1 << 60
@@ -60,7 +60,9 @@ class Automaton:
             self.rank[pair] = r
             if made not in self.parts:
                 self.parts[made], self.born[made] = pair, r
-        self.longest = max(map(len, self.ids))
+        marked = {s + self.end for s in self.symbols}
+        self.states = {t: i for t, i in self.ids.items() if i in self.parts or len(t) == 1 or t in marked}
+        self.longest = max(len(t.removesuffix(self.end)) for t in self.states)
         self.arcs: dict[tuple[int, int], bool] = {}
         self.words: dict[str, tuple[int, ...]] = {}
 
@@ -101,8 +103,8 @@ class Automaton:
             for start in range(max(0, stop - self.longest), stop):
                 if start and state[start] < 0:
                     continue
-                token = self.ids.get(text[start:stop] + tail)
-                if token is None or (stop - start > 1 and token not in self.parts):
+                token = self.states.get(text[start:stop] + tail)
+                if token is None:
                     continue
                 if start == 0 or self.follows(state[start], token):
                     state[stop], back[stop] = token, start
@@ -132,7 +134,7 @@ class Automaton:
 
     def decode(self, ids) -> str:
         """Labels of the arcs, joined by spaces, as a tokenizer file without a decoder has it."""
-        return " ".join(self.labels[int(i)] for i in ids)
+        return " ".join(map(self.labels.__getitem__, np.asarray(ids, np.int64).tolist()))
 
 
 _loaded: dict[str, Automaton] = {}
