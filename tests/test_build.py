@@ -73,32 +73,36 @@ def test_order_day_ignores_session_zone(spark):
 
 
 def _small(spark):
-    product = spark.createDataFrame([(1, "foo", 10.0), (2, "bar", 20.0)], "sku_id bigint, sku_description string, price double")
+    product = spark.createDataFrame(
+        [(410, "lamp", 12.5), (733, "rug", 80.0), (905, "vase", 7.25)], "sku_id bigint, sku_description string, price double"
+    )
     sales = spark.createDataFrame(
-        [(1, "O1", 2, "2025-01-01"), (1, "O2", 3, "2025-01-01"), (2, "O3", 0, "2025-01-01")],
+        [(733, "A-17", 1, "2025-01-09 08:15:00"), (733, "A-21", 6, "2025-01-09 19:40:00"), (905, "A-21", 4, "2025-01-10")],
         "sku_id bigint, order_id string, sales bigint, orderdate_utc string",
     )
-    calendar = spark.createDataFrame([(dt.date(2025, 1, 1),), (dt.date(2025, 1, 2),)], "date_id date")
+    calendar = spark.createDataFrame([(dt.date(2025, 1, day),) for day in (8, 9, 10)], "date_id date")
     return product, sales, calendar
 
 
 def test_same_day_sales_are_summed(spark):
     product, sales, calendar = _small(spark)
-    out = rev.build_daily_revenue(product, sales, calendar, DateWindow("2025-01-01", "2025-01-03"))
+    out = rev.build_daily_revenue(product, sales, calendar, DateWindow("2025-01-09", "2025-01-11"))
     got = sorted(tuple(r) for r in out.collect())
+    ninth, tenth = dt.date(2025, 1, 9), dt.date(2025, 1, 10)
     assert got == [
-        (1, dt.date(2025, 1, 1), 10.0, 5, 50.0),
-        (1, dt.date(2025, 1, 2), 10.0, 0, 0.0),
-        (2, dt.date(2025, 1, 1), 20.0, 0, 0.0),
-        (2, dt.date(2025, 1, 2), 20.0, 0, 0.0),
+        (410, ninth, 12.5, 0, 0.0),
+        (410, tenth, 12.5, 0, 0.0),
+        (733, ninth, 80.0, 7, 560.0),
+        (733, tenth, 80.0, 0, 0.0),
+        (905, ninth, 7.25, 0, 0.0),
+        (905, tenth, 7.25, 4, 29.0),
     ]
 
 
 def test_no_sales_gives_zero_rows(spark):
     product, sales, calendar = _small(spark)
-    out = rev.build_daily_revenue(product.limit(1), sales.limit(0), calendar, DateWindow("2025-01-01", "2025-01-03"))
-    assert sorted(r["sales"] for r in out.collect()) == [0, 0]
-    assert out.count() == 2
+    out = rev.build_daily_revenue(product, sales.limit(0), calendar, DateWindow("2025-01-08", "2025-01-11"))
+    assert [(r["sales"], r["revenue"]) for r in out.collect()] == [(0, 0.0)] * 9
 
 
 def test_odd_rows(spark):

@@ -83,15 +83,15 @@ def test_sales_build_contract_requires_parseable_times(spark):
 
 
 def test_cleaning_order(spark):
-    # Cells and expected results follow the cleaning rules: tokens first, then stripping.
+    # Tokens go first, then padding: a padded token stays as text.
     df = spark.createDataFrame(
-        [("A", "10"), ("NA", ""), ("  ", "N/A"), ("", "  "), (" NA ", "na"), ("\ta\n", "a  b"), (" x　", None)],
+        [("lamp", "N/A"), ("N/A", " 7 "), ("NA", "\t"), ("", "x"), (" N/A ", "Na"), ("\tb\n", "c  d"), ("\u3000y\u00a0", None)],
         "sku_id string, price string",
     )
     cleaned = [tuple(r) for r in clean_strings(df).collect()]
-    assert cleaned == [("A", "10"), (None, None), ("", None), (None, ""), ("NA", "na"), ("a", "a  b"), ("x", None)]
+    assert cleaned == [("lamp", None), (None, "7"), (None, ""), (None, "x"), ("N/A", "Na"), ("b", "c  d"), ("y", None)]
     tokens = [tuple(r) for r in null_tokens(df).collect()]
-    assert tokens[1] == (None, None) and tokens[4] == (" NA ", "na") and tokens[2] == ("  ", None)
+    assert tokens[:5] == [("lamp", None), (None, " 7 "), (None, "\t"), (None, "x"), (" N/A ", "Na")]
 
 
 def test_feed_rules(spark):

@@ -133,27 +133,27 @@ def _write_inputs(spark, folder, product_rows, sales_rows, days):
 
 
 def test_validated_run_cleans_builds_and_replaces(spark, scratch):
-    t = dt.datetime(2025, 1, 2)
-    # Made-up catalog and order lines; the padded and token cells are cleaned before validation.
+    t = dt.datetime(2025, 1, 17)
+    # Padded and token cells are cleaned before validation; the evening order of the 15th falls on the 16th in UTC.
     sources = _write_inputs(
         spark, scratch,
-        [(1, " foo ", 10.0), (2, "NA", 20.0)],
-        [(1, " O1 ", 2, "2025-01-01", t), (1, "O2", 3, "2025-01-01T10:00:00Z", t), (2, "O3", 0, "2025-01-02", t)],
+        [(51, " oak shelf ", 34.5), (52, "N/A", 3.0), (53, "hook", 0.75)],
+        [(53, " W-9 ", 12, "2025-01-15 21:00:00-05:00", t), (51, "W-9", 1, "2025-01-15", t), (53, "W-12", 8, "2025-01-16T06:30:00Z", t)],
         [],
     )
     target = f"{scratch}/revenue"
-    out = runs.validated_revenue_run(spark, sources, target, DateWindow.inclusive("2025-01-01", "2025-01-02"))
+    out = runs.validated_revenue_run(spark, sources, target, DateWindow.inclusive("2025-01-15", "2025-01-16"))
     got = sorted((r["sku_id"], r["date_id"].day, r["sales"], r["revenue"]) for r in out.collect())
     # No stored calendar day lies in the window, so its days are generated.
-    assert got == [(1, 1, 5, 50.0), (1, 2, 0, 0.0), (2, 1, 0, 0.0), (2, 2, 0, 0.0)]
-    assert spark.read.parquet(target).count() == 4
+    assert got == [(51, 15, 1, 34.5), (51, 16, 0, 0.0), (52, 15, 0, 0.0), (52, 16, 0, 0.0), (53, 15, 0, 0.0), (53, 16, 20, 15.0)]
+    assert spark.read.parquet(target).count() == 6
 
     dirty = _write_inputs(spark, f"{scratch}/dirty", [(1, "a", -1.0), (None, "b", 2.0)], [(1, "   ", -3, "garbage", t)], [])
     with pytest.raises(runs.ContractViolation) as err:
         runs.validated_revenue_run(spark, dirty, target, DateWindow("2025-01-01", "2025-01-03"))
     for rule in ("product price/gt_0", "product sku_id/not_null", "sales row:order_id", "sales row:sales", "sales row:orderdate_utc parseable"):
         assert rule in err.value.failures
-    assert spark.read.parquet(target).count() == 4
+    assert spark.read.parquet(target).count() == 6
 
 
 def test_prerequisite_verdicts(spark, scratch):
