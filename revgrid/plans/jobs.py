@@ -235,19 +235,24 @@ def windows_needing_rebuild(spark, d, span=BACKFILL_SPAN):
 
 # --- contracts -----------------------------------------------------------------------
 
+def _as_stored(spark, d, name):
+    """A table with whatever columns and types it has, for checks that report wrong ones."""
+    return S.scan_table(spark, S.table_path(d, name))
+
+
 def validate_product_schema(spark, d):
     """Column contract of the product table as failure counts per rule."""
-    return K.validate_product_schema(_product(spark, d))
+    return K.validate_product_schema(_as_stored(spark, d, "product"))
 
 
 def validate_sales_schema(spark, d):
     """Column contract of the order lines as failure counts per rule."""
-    return K.validate_sales_schema(_sales(spark, d))
+    return K.validate_sales_schema(_as_stored(spark, d, "sku_sales"))
 
 
 def validate_revenue_schema(spark, d):
     """Column contract of the published table as failure counts per rule."""
-    return K.validate_revenue_schema(_revenue(spark, d))
+    return K.validate_revenue_schema(_as_stored(spark, d, "published_revenue"))
 
 
 def validate_product_rows(spark, d):
@@ -292,8 +297,9 @@ def _write_split(df: DataFrame, path: str) -> DataFrame:
     """Write accepted rows and the quarantine in one pass, as two partitions
     of ``path`` (``outcome=accepted`` and ``outcome=quarantine``)."""
     outcome = F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("quarantine"))
-    df.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    split = df.withColumn("outcome", outcome)
+    split.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return sinks.read_partitioned(split, path, "outcome")
 
 
 def sales_intake_quarantine(spark, d, as_of=AS_OF):
@@ -461,7 +467,7 @@ def publish_revenue_swap(spark, d, window=BUILD_WINDOW):
 
 def write_clustered_sales(spark, d):
     """Write the order lines partitioned by order day and sorted by SKU; returns the read-back."""
-    return sinks.write_clustered(rev.with_order_day(_lines(spark, d)), _out(spark, d, "sales_clustered"))
+    return sinks.write_clustered(rev.with_order_day(_lines(spark, d)), _out(spark, d, "sales_clustered"), spread=("order_id",))
 
 
 def layout_report(spark, d):

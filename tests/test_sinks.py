@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from revgrid.functions.dates import DateWindow
 from revgrid.operators import checks as C
 from revgrid.operators import revenue as rev
-from revgrid.plans import backfill, runs, sinks
+from revgrid.plans import backfill, jobs, runs, sinks
 from revgrid.sources import tables as S
 
 REV = "sku_id bigint, date_id date, price double, sales bigint, revenue double"
@@ -163,3 +163,20 @@ def test_prerequisite_verdicts(spark, scratch):
     missing = dict(sources, published_revenue=f"{scratch}/nowhere.parquet")
     audit = C.check_prerequisites(spark, missing, "audit").first()
     assert (audit["missing_table"], audit["empty_table"], audit["status"]) == ("published_revenue", None, "CRITICAL")
+
+
+def test_partitioned_writes_keep_types_without_days_or_rows(spark, scratch):
+    schema = "sku_id bigint, date_id date, order_id string"
+    undated = spark.createDataFrame([(7, None, "B-1"), (7, None, "B-2")], schema)
+    for name, rows, n in (("undated", undated, 2), ("empty", undated.limit(0), 0)):
+        out = sinks.write_clustered(rows, f"{scratch}/{name}", spread=("order_id",))
+        assert out.dtypes == [("sku_id", "bigint"), ("order_id", "string"), ("date_id", "date")]
+        assert out.count() == n
+
+
+def test_schema_check_reports_wrong_types(spark, scratch):
+    rows = spark.createDataFrame([(7, "hook", "0.75")], "sku_id int, sku_description string, price string")
+    rows.write.parquet(S.table_path(scratch, "product"))
+    found = {(r["column"], r["rule"]): r["failure_count"] for r in jobs.validate_product_schema(spark, scratch).collect()}
+    assert found["price", "type"] == 1
+    assert found["sku_id", "type"] == 0
