@@ -1,8 +1,9 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped into lines, one for each block. Text lengths are summed over a sliding window of lines; the
-article runs from the surge before the densest window to the dive after it. Menus, notices and other page
-furniture count as lines without text, and where the markup names the article, so does all outside it.
+article runs from the surge to the dive between which windows exceed a share of the typical one by most in total.
+So a thin stretch ends the article only if too little text follows to make up for it. Menus, notices and other
+page furniture count as lines without text, and so does all outside a named article that holds most of the text.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from revgrid.llm.common import table
 
 SPAN = 3
 DIVE = 0.1
+FULL = 200  # characters from which a line counts as full, so that one long block does not set the scale
 _NOT_TEXT = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -74,18 +76,21 @@ def _lines(page: str) -> list[tuple[str, bool, bool]]:
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by an empty line; null, empty and text-free pages give an empty text."""
     lines = _lines(page or "")
-    named = any(inside and not furniture for _, furniture, inside in lines)
-    length = np.array([0 if furniture or (named and not inside) else len(text) for text, furniture, inside in lines])
+    length = np.array([0 if furniture else len(text) for text, furniture, _ in lines])
     if not length.any():
         return ""
-    if named:
-        surge, dive = np.flatnonzero(length)[[0, -1]]
-    else:
-        window = np.convolve(length, np.ones(SPAN), "same")[: len(length)]
-        peak = int(window.argmax())
-        low = np.flatnonzero(window <= window[peak] * DIVE)
-        surge = max(low[low < peak], default=-1) + 1
-        dive = min(low[low > peak], default=len(length)) - 1
+    named = np.array([inside for _, _, inside in lines])
+    named &= 2 * length[named].sum() > length.sum()
+    if named.any():
+        length[~named] = 0
+    filled = np.minimum(length, FULL)
+    window = np.convolve(filled, np.ones(SPAN))[SPAN // 2 :][: len(length)]
+    excess = window - DIVE * np.average(window, weights=filled)
+    # Short lines of a named article belong to it, and furniture inside does not end it.
+    excess[named] = np.maximum(excess[named], length[named] > 0)
+    total = np.r_[0, excess.cumsum()]
+    dive = int((total[1:] - np.minimum.accumulate(total[:-1])).argmax())
+    surge = int(total[: dive + 1].argmin())
     return "\n\n".join(lines[i][0] for i in range(surge, dive + 1) if length[i])
 
 

@@ -84,3 +84,17 @@ def test_neighbours_recall_and_odd_vectors(spark):
 ])
 def test_main_text(page, text):
     assert pages.main_text(page) == text
+
+
+def test_long_block_does_not_end_the_article():
+    blocks = ["short text " * 18] * 6 + ["long text " * 650] + ["short text " * 18] * 6
+    menu = "".join(f"<li>Item {i}</li>" for i in range(40))
+    page = f"<ul>{menu}</ul>" + "".join(f"<p>{b}</p>" for b in blocks) + f"<ul>{menu}</ul>"
+    found = pages.main_text(page).split("\n\n")
+    assert [b for b in found if "text" in b] == [b.strip() for b in blocks] and len(found) <= len(blocks) + 2
+
+
+def test_article_tag_on_a_teaser_does_not_replace_the_text():
+    blocks = ["story text " * 30] * 5
+    page = "".join(f"<p>{b}</p>" for b in blocks) + "<nav>" + "<p>Link</p>" * 9 + "</nav><article>Next story</article>"
+    assert pages.main_text(page) == "\n\n".join(b.strip() for b in blocks)
