@@ -55,12 +55,14 @@ def mix64(x: np.ndarray) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, train, rows: int) -> DataFrame:
-    """Texts and labels of at most `rows` labelled documents for which `train` holds.
+    """Texts, labels and weights of at most `rows` labelled documents for which `train` holds.
 
     The sample is chosen by a hash of the id, half from each class where both have enough,
-    so it does not depend on file order. A document with several labels takes the largest.
+    so it does not depend on file order. A document with several labels takes the largest. The weight
+    is the number of labelled documents of its class that a row stands for.
     """
     known = labels.where(F.col(label).isNotNull() & train).groupBy("doc_id").agg(F.max(label).alias("y"))
     shuffled = [known.where(F.col("y") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2) for y in (0, 1)]
-    chosen = shuffled[0].unionByName(shuffled[1])
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "y")
+    weights = known.groupBy("y").agg(F.greatest(F.count(F.lit(1)) / (rows // 2), F.lit(1.0)).alias("weight"))
+    chosen = shuffled[0].unionByName(shuffled[1]).join(F.broadcast(weights), "y")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "y", "weight")

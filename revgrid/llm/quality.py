@@ -74,12 +74,13 @@ def _pair_tree(g: np.ndarray, h: np.ndarray) -> np.ndarray:
 class AdditiveModel:
     """Bin edges, a table for each feature and for each chosen pair, and a constant."""
 
-    def __init__(self, x: np.ndarray, y: np.ndarray):
-        """Fit to features x and labels y; with one class only, every score is that class."""
+    def __init__(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None):
+        """Fit to features x and labels y, each row counting by its weight; with one class only, every score is that class."""
+        weight = np.ones(len(y)) if weight is None else weight * len(y) / max(weight.sum(), 1e-9)
         self.edges = [np.unique(np.quantile(c, np.linspace(0, 1, BINS + 1)[1:-1])) for c in x.T] if len(x) else []
         self.tables = [np.zeros(BINS) for _ in self.edges]
         self.pairs: dict[tuple[int, int], np.ndarray] = {}
-        rate = float(np.mean(y)) if len(y) else 0.5
+        rate = float(np.average(y, weights=weight)) if len(y) else 0.5
         self.constant = float(np.log((rate + 1e-4) / (1 - rate + 1e-4)))
         if len(set(y.tolist())) < 2:
             return
@@ -88,7 +89,7 @@ class AdditiveModel:
         for _ in range(CYCLES):
             for f, b in enumerate(bins.T):
                 p = 1 / (1 + np.exp(-z))
-                step = RATE * _tree(np.bincount(b, y - p, BINS), np.bincount(b, p * (1 - p), BINS))
+                step = RATE * _tree(np.bincount(b, weight * (y - p), BINS), np.bincount(b, weight * p * (1 - p), BINS))
                 self.tables[f] += step
                 z += step[b]
         coarse = bins * PAIR_BINS // BINS
@@ -96,7 +97,7 @@ class AdditiveModel:
         def cells(i, j, p):
             at = coarse[:, i] * PAIR_BINS + coarse[:, j]
             shape = (PAIR_BINS, PAIR_BINS)
-            return at, np.bincount(at, y - p, PAIR_BINS**2).reshape(shape), np.bincount(at, p * (1 - p), PAIR_BINS**2).reshape(shape)
+            return at, np.bincount(at, weight * (y - p), PAIR_BINS**2).reshape(shape), np.bincount(at, weight * p * (1 - p), PAIR_BINS**2).reshape(shape)
 
         p = 1 / (1 + np.exp(-z))
         gains = {(i, j): (g**2 / (h + 1)).sum() for i, j in combinations(range(len(self.edges)), 2) for _, g, h in [cells(i, j, p)]}
@@ -125,14 +126,17 @@ class AdditiveModel:
 
 def _measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        yield pd.DataFrame({"y": b["y"], "x": [features(t) for t in b["text"]]})
+        yield pd.DataFrame({"y": b["y"], "weight": b["weight"], "x": [features(t) for t in b["text"]]})
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, train=None, rows: int = SAMPLE_ROWS) -> AdditiveModel:
-    """Fit to at most `rows` labelled documents; only their features reach the Spark driver."""
+    """Fit to at most `rows` labelled documents; only their features reach the Spark driver.
+
+    Rows weigh as many labels as they stand for, so a score means the same share of good documents at every size.
+    """
     sample = labelled_sample(docs, labels, "quality", F.lit(True) if train is None else train, rows)
-    found = sample.select("text", "y").mapInPandas(_measure, "y int, x array<double>").toPandas().sort_values("x")
-    return AdditiveModel(np.array(found["x"].tolist()).reshape(-1, len(FEATURES)), found["y"].to_numpy(float))
+    found = sample.select("text", "y", "weight").mapInPandas(_measure, "y int, weight double, x array<double>").toPandas().sort_values("x")
+    return AdditiveModel(np.array(found["x"].tolist()).reshape(-1, len(FEATURES)), found["y"].to_numpy(float), found["weight"].to_numpy(float))
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:

@@ -46,6 +46,14 @@ def test_quality_keeps_rows_and_columns(spark):
     assert scored.columns == docs.columns and scored.count() == 2
 
 
+def test_quality_score_does_not_depend_on_the_sample_size(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "'Some plain words.' AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 > 0) AS quality")
+    for rows in (2000, 60):
+        model = quality.train_quality(docs, labels, rows=rows)
+        assert model.score(np.array([quality.features("Some plain words.")]))[0] == pytest.approx(0.9, abs=0.01)
+
+
 def test_language_and_code_switching(spark):
     """Two made-up languages."""
     rng = random.Random(3)
