@@ -2,7 +2,8 @@
 
 Only documents carry labels, but one bad sentence makes a document toxic. Each sentence gets a probability from its
 words, and noisy-or joins them: a document is clean only if all its sentences are. Training goes through that
-formula, so the model also tells which sentences offend. A leak, learnt too and left out of scores, stands for
+formula, so the model also tells which sentences offend. A sentence without any learnt word has probability 0, so
+length alone makes no text toxic. A leak, learnt too and left out of scores, stands for
 labels that no sentence explains.
 """
 
@@ -35,7 +36,7 @@ def sentences(text: str) -> list[tuple[int, int, set[str]]]:
 
 
 class SentenceModel:
-    """Word weights and a bias; a sentence's probability is logistic in their sum."""
+    """Word weights and a bias; a sentence's probability is logistic in their sum, and 0 without learnt words."""
 
     def __init__(self, weights: dict[str, float], bias: float):
         self.weights, self.bias = weights, bias
@@ -43,10 +44,8 @@ class SentenceModel:
     def offending(self, text: str | None) -> list[tuple[int, int, float]]:
         """Start, end and probability of each sentence."""
         known = self.weights
-        return [
-            (a, b, 1 / (1 + np.exp(-self.bias - sum(known[w] for w in words & known.keys()))))
-            for a, b, words in sentences(text or "")
-        ]
+        found = ((a, b, words & known.keys()) for a, b, words in sentences(text or ""))
+        return [(a, b, 1 / (1 + np.exp(-self.bias - sum(known[w] for w in learnt))) if learnt else 0.0) for a, b, learnt in found]
 
     def score(self, text: str | None) -> float:
         clean = 1.0
@@ -82,6 +81,8 @@ def train(texts: list[str | None], toxic: list[int]) -> SentenceModel:
     for d, b in enumerate(bags):
         for words in b:
             ids = [vocabulary[w] for w in words if w in vocabulary]
+            if not ids:
+                continue
             word_of += ids
             sentence_of += [len(doc_of)] * len(ids)
             doc_of.append(d)
@@ -95,7 +96,7 @@ def train(texts: list[str | None], toxic: list[int]) -> SentenceModel:
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         log_clean = np.bincount(doc, np.log1p(-p + 1e-13), len(y))
         clean = np.exp(log_clean) * (1 - leak)
-        leak = float((share * y * leak / (1 - clean)).sum())
+        leak = float((share * y * leak / np.maximum(1 - clean, 1e-12)).sum())
         slope = np.where(y[doc] == 1, -clean[doc] / np.maximum(1 - clean[doc], 1e-9) * p, p) * share[doc]
         grad = np.bincount(word, slope[sent], len(w))
         seen += grad**2

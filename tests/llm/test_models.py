@@ -28,6 +28,7 @@ def test_toxic_sentence_is_found():
     a, b, _ = max(model.offending(toxic[70]), key=lambda s: s[2])
     assert "zorkhead" in toxic[70][a:b] or "blimface" in toxic[70][a:b]
     assert model.score(None) == model.score("") == 0.0
+    assert model.score(_sentences(rng, 20_000)) < 0.5
 
 
 def test_quality_tables_learn_an_interaction():
