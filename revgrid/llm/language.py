@@ -1,11 +1,13 @@
 """Language of each word by a linear-chain conditional random field, and from that of each document.
 
 A word is described by itself, its first and last letters and its letter trigrams. Learnt transitions carry the
-language from word to word, so that short shared words take that of their neighbours in code-switched text.
+language from word to word, so that short shared words take that of their neighbours in code-switched text. Every
+labelled language is learnt from about as many documents; how common it is enters once, at the start of a chain.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from revgrid.llm.common import fold, table
 
 SAMPLE_ROWS = 2000
+LEAST_ROWS = 50
 SLOTS = 1 << 16
 CHAIN = 32
 STEPS = 40
@@ -78,10 +81,11 @@ def _chains(lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class LanguageModel:
-    """Feature weights for each language and transitions between languages."""
+    """Feature weights for each language, transitions between languages, and a score of each at the start of a chain."""
 
-    def __init__(self, labels: list[str], weights: np.ndarray, transition: np.ndarray):
+    def __init__(self, labels: list[str], weights: np.ndarray, transition: np.ndarray, start: np.ndarray | None = None):
         self.labels, self.weights, self.transition = labels, weights, transition
+        self.start = np.zeros(len(labels)) if start is None else start
         self.known: dict[str, np.ndarray] = {}
 
     def emissions(self, words: list[str]) -> np.ndarray:
@@ -103,6 +107,7 @@ class LanguageModel:
         chains, text_of = _chains(list(map(len, found)))
         real = chains >= 0
         emission = self.emissions([w for f in found for w in f])[chains]
+        emission[:, 0] += self.start
         posterior, _ = forward_backward(emission, self.transition, real)
         shares = np.zeros((len(texts), len(self.labels)))
         np.add.at(shares, text_of, (posterior * real[..., None]).sum(1))
@@ -113,9 +118,14 @@ class LanguageModel:
         return out
 
 
-def train_language(texts: list[str], langs: list[str]) -> LanguageModel:
-    """Fit by gradient steps on the chains' likelihood; a text's words all bear its language."""
+def train_language(texts: list[str], langs: list[str], documents: dict[str, int] | None = None) -> LanguageModel:
+    """Fit by gradient steps on the chains' likelihood; a text's words all bear its language.
+
+    documents has the number of documents of each language that the texts were drawn from, by default the texts themselves.
+    """
     labels = sorted(set(langs))
+    drawn = Counter(langs)
+    start = np.log([(documents or drawn)[k] / drawn[k] for k in labels])
     found = [_LETTERS.findall(t.lower()) for t in texts]
     words = [w for f in found for w in f]
     weights, move = np.zeros((SLOTS, len(labels))), np.zeros((len(labels), len(labels)))
@@ -141,12 +151,12 @@ def train_language(texts: list[str], langs: list[str]) -> LanguageModel:
         grad = (pairs - observed) / len(words) + 1e-2 * move
         seen_m += grad**2
         move -= 0.2 * grad / np.sqrt(seen_m)
-    return LanguageModel(labels, weights, move)
+    return LanguageModel(labels, weights, move, start)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred, score for each row of docs; texts that are null or without letters are `und` with score 0."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.labels, model.weights, model.transition))
+    shared = docs.sparkSession.sparkContext.broadcast((model.labels, model.weights, model.transition, model.start))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         local = LanguageModel(*shared.value)
@@ -161,10 +171,17 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def identify_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Language of every document, learnt from at most SAMPLE_ROWS documents outside the held-out fold."""
+    """Language of every document, learnt from documents outside the held-out fold.
+
+    About SAMPLE_ROWS documents are drawn, as many of each language, or LEAST_ROWS of each if there are many
+    languages; a language with fewer is taken whole.
+    """
     docs = table(spark, folder, "documents")
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold("doc_id", 4) != 2))
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
-    sample = known.join(F.broadcast(chosen.distinct()), "doc_id").select("text", "lang").orderBy("text", "lang").collect()
-    found = identify(docs, train_language([r.text for r in sample], [r.lang for r in sample]))
+    documents = {r.lang: r.n for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = max(LEAST_ROWS, SAMPLE_ROWS // max(len(documents), 1))
+    shares = spark.createDataFrame([(k, rows / n) for k, n in documents.items()], "lang string, share double")
+    drawn = F.xxhash64("doc_id") / 2.0**64 + 0.5 < F.col("share")
+    sample = known.join(F.broadcast(shares), "lang").where(drawn).select("text", "lang").orderBy("text", "lang").collect()
+    found = identify(docs, train_language([r.text for r in sample], [r.lang for r in sample], documents))
     return found.withColumn("held_out", fold("doc_id", 4) == 2).select("doc_id", "held_out", "lang_pred", "score")

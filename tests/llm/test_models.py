@@ -68,6 +68,16 @@ def test_language_and_code_switching(spark):
     assert language.identify(docs, model).first().lang_pred == "und"
 
 
+def test_rare_language_is_learnt(spark, scratch):
+    """Two made-up languages; only 12 of 24,000 documents are in the second."""
+    rng = random.Random(6)
+    make = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(12))
+    rows = [(i, make(("sch", "ei", "ung")), "yy") if i % 2000 == 7 else (i, make(("ka", "lu", "mo")), "xx") for i in range(24_000)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r.lang_pred for r in language.identify_documents(spark, scratch).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(3000, 24))
