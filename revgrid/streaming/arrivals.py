@@ -4,7 +4,8 @@ Production order lines land as files in a folder; a file stream source
 picks them up in arrival order. ``land_arrivals`` replays a stored table
 into such a folder, one Spark job per arrival period (by ``loaded_at``), so
 a stream over it sees the lines in the order they landed. Landed periods are
-recorded in a small log, so replaying again adds nothing twice.
+recorded in a small log, so replaying again adds nothing twice; lines that
+reach the table later for a landed period are landed then.
 """
 
 from __future__ import annotations
@@ -29,24 +30,36 @@ def _landed(spark: SparkSession, path: str) -> set[dt.date]:
     return {r["period"] for r in log.select("period").distinct().collect()}
 
 
+def _month_counts(lines: DataFrame, time_col: str) -> dict[dt.date, int]:
+    month = F.trunc(day_of(time_col, "timestamp"), "month").alias("m")
+    return {r["m"]: r["n"] for r in lines.groupBy(month).agg(F.count(F.lit(1)).alias("n")).collect() if r["m"] is not None}
+
+
 def land_arrivals(lines: DataFrame, path: str, time_col: str = "loaded_at", until: dt.date | None = None) -> str:
     """Write ``lines`` into ``path/files`` month by month of ``time_col``
     (only months before ``until`` when given); returns the folder a stream
-    should read. A month is landed whole before it is logged; a month cut
+    should read. Of a month landed before, only lines that reached the table
+    since are added. A month is landed whole before it is logged; a month cut
     short by a stop is landed again from scratch only if it was not logged,
     so interrupted replays should use a fresh folder."""
     spark = lines.sparkSession
-    month = F.trunc(day_of(time_col, "timestamp"), "month")
-    periods = sorted(r["m"] for r in lines.select(month.alias("m")).distinct().collect() if r["m"] is not None)
+    have = _month_counts(lines, time_col)
     done = _landed(spark, path)
-    for period in periods:
-        if period in done or (until is not None and period >= until):
+    landed = spark.read.schema(SALES_LINE_SCHEMA).parquet(f"{path}/files/*") if done else None
+    had = _month_counts(landed, time_col) if done else {}
+    for period in sorted(have):
+        if (period in done and have[period] <= had.get(period, 0)) or (until is not None and period >= until):
             continue
         # A range on the load time itself (UTC month bounds), which the scan
         # can use to skip row groups, rather than a computed month.
         window = DateWindow.month(period.year, period.month)
         lo, hi = (utc_timestamp(dt.datetime.combine(d, dt.time())) for d in (window.start, window.end_excl))
-        batch = lines.where((F.col(time_col) >= lo) & (F.col(time_col) < hi)).select(*[f.name for f in SALES_LINE_SCHEMA.fields])
+        in_month = (F.col(time_col) >= lo) & (F.col(time_col) < hi)
+        batch = lines.where(in_month).select(*[f.name for f in SALES_LINE_SCHEMA.fields])
+        if period in done:
+            late = batch.exceptAll(landed.where(in_month).select(*batch.columns))
+            late.write.mode("append").parquet(f"{path}/files/{period.isoformat()}-after-{had.get(period, 0)}")
+            continue
         batch.write.mode("overwrite").parquet(f"{path}/files/{period.isoformat()}")
         spark.range(1).select(F.lit(period).alias("period")).write.mode("append").parquet(f"{path}/_landed")
     return f"{path}/files/*"

@@ -161,14 +161,24 @@ def stream_units_with_watermark(
     """Daily units per SKU with a lateness bound: each UTC day is emitted
     once, when the watermark (latest order time seen minus ``lateness``)
     passes its end; lines later than that are not counted. State for closed
-    days is dropped, so the state size follows the lateness bound."""
-    use_rocksdb_state(lines.sparkSession)
+    days is dropped, so the state size follows the lateness bound.
+
+    Lines dated after they were loaded count for their day but do not move
+    the watermark, so a wrong date closes no earlier day."""
+    spark = lines.sparkSession
+    use_rocksdb_state(spark)
+    # The slower of the two watermarks below holds for both.
+    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "min")
     day = order_day_of(lines)
     event = F.timestamp_seconds(F.unix_date(day).cast("long") * 86400)
+    dated = lines.select("sku_id", "sales", "loaded_at", event.alias("order_day_start")).where(F.col("order_day_start").isNotNull())
+    plausible = F.coalesce(F.col("order_day_start") <= F.col("loaded_at"), F.lit(False))
+    # The second watermark sees all lines, as one that sees none would stay at zero.
+    ahead = dated.withWatermark("order_day_start", lateness).where(~plausible)
     daily = (
-        lines.select("sku_id", "sales", event.alias("order_day_start"))
-        .where(F.col("order_day_start").isNotNull())
+        dated.where(plausible)
         .withWatermark("order_day_start", lateness)
+        .unionByName(ahead)
         .groupBy("sku_id", F.window("order_day_start", "1 day"))
         .agg(F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines"))
         .select("sku_id", F.to_date(F.col("window.start")).alias("date_id"), "sales", "lines")

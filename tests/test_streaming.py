@@ -100,3 +100,26 @@ def test_watermarked_units_never_exceed_the_full_count(spark, small, scratch):
     )
     joined = out.join(full, F.col("date_id").eqNullSafe(F.col("k_day")) & F.col("sku_id").eqNullSafe(F.col("k_sku")), "left")
     assert joined.where(F.col("all_lines").isNull() | (F.col("lines") > F.col("all_lines"))).count() == 0
+
+
+def test_a_future_date_closes_no_earlier_day(spark, scratch):
+    """Made-up orders, one for each of ten days; the first file also holds one dated years ahead."""
+    days = [dt.datetime(2025, 1, d, 12) for d in range(1, 11)]
+    for i, day in enumerate(days):
+        rows = [(1, i, 1, day.date().isoformat(), day)] + [(1, 99, 1, "2031-01-01", day)] * (i == 0)
+        named = spark.createDataFrame(rows, "sku_id long, order_id long, sales long, orderdate_utc string, loaded_at timestamp")
+        typed = named.select(*[F.col(f.name).cast(f.dataType) for f in S.SALES_LINE_SCHEMA.fields])
+        typed.coalesce(1).write.parquet(f"{scratch}/files/{i:02}")
+    lines = read_arrivals(spark, f"{scratch}/files/*", files_per_batch=1)
+    streams.stream_units_with_watermark(lines, f"{scratch}/w", f"{scratch}/cp")
+    got = {r.date_id.day: r.lines for r in spark.read.parquet(f"{scratch}/w").collect()}
+    assert got == {d: 1 for d in range(1, 7)}
+
+
+def test_lines_that_reach_a_landed_month_later_are_streamed(spark, small, scratch):
+    lines = S.read_sales_lines(spark, small).where("loaded_at >= '2025-01-01' AND loaded_at < '2025-03-01'")
+    for part in (lines.where("crc32(order_id) % 3 > 0"), lines, lines):
+        folder = land_arrivals(part, f"{scratch}/arrivals")
+        streams.stream_orphan_sales(read_arrivals(spark, folder), spark.createDataFrame([], "sku_id long"), f"{scratch}/all", f"{scratch}/cp")
+    assert lines.where("crc32(order_id) % 3 > 0").count() < lines.count()
+    _same(spark.read.schema(S.SALES_LINE_SCHEMA).parquet(f"{scratch}/all"), lines)
