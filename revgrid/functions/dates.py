@@ -100,7 +100,11 @@ def day_of(c: str | Column, data_type: str = "string", offsets: str = "utc") ->
     if data_type == "timestamp_ntz":
         # A wall-clock timestamp already in UTC: its date part is the day.
         return _col(c).cast("date")
-    # TIMESTAMP is an instant: its UTC day does not depend on the session zone.
+    return utc_day(c)
+
+
+def utc_day(c: str | Column) -> Column:
+    """The UTC day of a TIMESTAMP, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 

@@ -13,9 +13,23 @@ from revgrid.functions.dates import DateWindow
 MAX_BROADCAST_DAYS = 1_000_000
 
 
-def number_series(spark: SparkSession, n: int = 100_000) -> DataFrame:
-    """Integers ``0 .. n-1`` as column ``n``."""
-    return spark.range(n).select(F.col("id").alias("n"))
+def number_rows(df: DataFrame, name: str = "n") -> DataFrame:
+    """``df`` with a whole number for each row: from 0 up, none used twice or left out.
+
+    Rows are numbered inside their partitions, and each partition is then
+    moved up by the rows of those before it, so no task sees more than its
+    own rows. The rows are checkpointed in between: both steps must see the
+    same ones, which reading the source again would not guarantee.
+    """
+    placed = df.withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    # monotonically_increasing_id holds the partition above bit 33 and the row's place below it.
+    part, place = F.shiftright("_place", 33), F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("rows")).select(
+        "_part", F.coalesce(F.sum("rows").over(before), F.lit(0).cast("long")).alias("_offset"))
+    # One offset per partition.
+    numbered = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return numbered.select(*df.columns, (F.col("_offset") + place).alias(name))
 
 
 def generate_calendar(spark: SparkSession, window: DateWindow) -> DataFrame:

@@ -157,12 +157,13 @@ def check_windows(requests: DataFrame, calendar: DataFrame) -> DataFrame:
     return out.select("request_id", "start_day", "end_day", "calendar_days", "reason", "status", message.alias("message"))
 
 
-def check_series(numbers: DataFrame, expected: int = 100_000) -> DataFrame:
-    """Least and greatest of a number series; ERROR when it does not hold
-    ``expected`` rows."""
-    facts = numbers.agg(_count().alias("_rows"), F.min("n").alias("min_number"), F.max("n").alias("max_number"))
-    status = _status((F.col("_rows") != expected, ERROR))
-    return _verdict(facts, ["min_number", "max_number"], status, f"series holds {expected} numbers", f"series holds %d numbers, not {expected}", F.col("_rows"))
+def check_series(numbers: DataFrame, rows: Column) -> DataFrame:
+    """Size and bounds of a number series ``n``; ERROR when it does not hold ``rows`` numbers."""
+    facts = numbers.agg(_count().alias("row_count"), F.min("n").alias("min_number"), F.max("n").alias("max_number"))
+    facts = facts.withColumn("_due", rows)
+    status = _status((F.col("row_count") != F.col("_due"), ERROR))
+    return _verdict(
+        facts, ["row_count", "min_number", "max_number"], status, "every row has its number", "numbers are missing for rows: %d due", F.col("_due"))
 
 
 def check_window(spark: SparkSession, calendar: DataFrame, start: str | None, end_excl: str | None) -> DataFrame:
@@ -445,6 +446,12 @@ _DEC_TEXT = "[2024-12-01, 2025-01-01)"
 _AS_OF_SQL = "TIMESTAMP '2025-04-08 12:00:00'"
 _LINE_DAYS_SQL = f"SELECT *, {ORDER_DAY_SQL.format(c='orderdate_utc')} AS day FROM sku_sales"
 
+CHECK_SERIES_SQL = """
+SELECT count(*) AS row_count, CASE WHEN count(*) > 0 THEN 0 END AS min_number, CASE WHEN count(*) > 0 THEN count(*) - 1 END AS max_number,
+       'OK' AS status, 'every row has its number' AS message
+FROM sku_sales
+"""
+
 CHECK_CALENDAR_SPAN_SQL = _verdict_sql(
     "SELECT count(*) AS calendar_rows, min(date_id) AS first_date, max(date_id) AS last_date FROM calendar",
     "calendar_rows, first_date, last_date",

@@ -26,6 +26,12 @@ def request_slots(requests: DataFrame, calendar: DataFrame) -> DataFrame:
     return days.join(per_day, "date_id").select("request_id", "date_id", "copies")
 
 
+def skipped_requests(requests: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Requests that no build can serve, with the reason and a message for whoever asked."""
+    verdicts = check_windows(requests, calendar).where(F.col("status") != OK)
+    return requests.join(verdicts.select("request_id", "reason", "message"), "request_id")
+
+
 def revenue_for_requests(requests: DataFrame, product: DataFrame, sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """The dense revenue rows of every valid requested window, tagged with
     ``request_id``; requests for the same window each get their own copy.

@@ -21,11 +21,12 @@ from revgrid.functions.dates import DateWindow
 from revgrid.operators import calendar as cal
 from revgrid.operators import checks as C
 from revgrid.operators import contracts as K
-from revgrid.operators import intake, lateness, profiling
+from revgrid.operators import catalog, curation, demand, intake, lateness, orders, profiling
 from revgrid.operators import revenue as rev
 from revgrid.operators.cleaning import clean_strings, null_tokens
 from revgrid.operators.diff import revenue_diff
 from revgrid.plans import backfill, reports, runs, sinks
+from revgrid.plans.named import NamedTable
 from revgrid.sources import tables as S
 from revgrid.sources.storage import output_path
 from revgrid.streaming import queries as streams
@@ -134,9 +135,15 @@ def sku_window_totals(spark, d, window=BUILD_WINDOW):
     return rev.sku_window_totals(build_daily_revenue(spark, d, window))
 
 
-def revenue_for_requests(spark, d):
-    """The dense table for every valid window in the build request log, tagged by request."""
-    return backfill.revenue_for_requests(_t(spark, d, S.BUILD_REQUESTS), _product(spark, d), _sales(spark, d), _calendar(spark, d))
+def revenue_for_requests(spark, d, skipped="skipped_build_requests"):
+    """The dense table for every valid window in the build request log, tagged by request.
+
+    Requests that are skipped are listed with their reasons in the table named ``skipped``.
+    """
+    requests, calendar = _t(spark, d, S.BUILD_REQUESTS), _calendar(spark, d)
+    report = NamedTable(spark, skipped, _out(spark, d, skipped))
+    report.publish(report.stage(backfill.skipped_requests(requests, calendar)))
+    return backfill.revenue_for_requests(requests, _product(spark, d), _sales(spark, d), calendar)
 
 
 def revenue_rebuild_diff(spark, d, window=PUBLISHED_WINDOW):
@@ -233,6 +240,44 @@ def windows_needing_rebuild(spark, d, span=BACKFILL_SPAN):
     return lateness.windows_needing_rebuild(_lines(spark, d), span)
 
 
+def double_loaded_units(spark, d):
+    """SKU-days with order lines that were loaded more than once, and the units these overstate."""
+    return orders.double_loaded_units(_lines(spark, d))
+
+
+def bought_together(spark, d):
+    """Pairs of products that share an order, with their lift over chance."""
+    return orders.bought_together(_sales(spark, d))
+
+
+# --- demand history of curated products and lines ---------------------------------------
+
+def _history(spark, d, span):
+    """Curated products and their units per day."""
+    return curation.curated_products(_product(spark, d)), curation.curated_units(_lines(spark, d), span, AS_OF.date())
+
+
+def demand_features(spark, d, span=BACKFILL_SPAN):
+    """Recent demand, demand a week ago and days since the last sale of every product and day."""
+    return demand.demand_features(curation.every_day(*_history(spark, d, span), span))
+
+
+def idle_products(spark, d, span=BACKFILL_SPAN):
+    """The longest stretch of days without a sale of every product, and its current one."""
+    return demand.idle_products(*_history(spark, d, span), span)
+
+
+def monthly_revenue_report(spark, d, span=BACKFILL_SPAN):
+    """Units, revenue, growth, share and rank of every product in every month."""
+    return demand.monthly_revenue_report(*_history(spark, d, span), span)
+
+
+def revenue_at_daily_prices(spark, d, span=BACKFILL_SPAN):
+    """Every product and day valued at the price in force that day, feed prices included."""
+    offers = catalog.accepted_feed(_feed(spark, d))
+    return demand.revenue_at_daily_prices(*_history(spark, d, span), offers, span)
+
+
 # --- contracts -----------------------------------------------------------------------
 
 def _as_stored(spark, d, name):
@@ -276,19 +321,25 @@ def validate_feed_rows(spark, d):
     return intake.validate_feed_rows(_feed(spark, d))
 
 
-def enforce_product_contract(spark, d, columns=True, rows=True):
-    """The product table if it meets its contract; otherwise raises naming every broken rule."""
-    return K.enforce_contract(_product(spark, d), K.PRODUCT_CONTRACT, columns, rows)
+def _enforced(df, contract, columns, rows, stop_at_first):
+    """The contract's columns of ``df``, or an error naming broken rules, wrong types among them."""
+    names = [c.name for c in contract.columns if c.name in df.columns]
+    return K.enforce_contract(df.select(*names), contract, columns, rows, stop_at_first)
+
+
+def enforce_product_contract(spark, d, columns=True, rows=True, stop_at_first=False):
+    """The product table if it meets its contract; otherwise raises naming every broken rule (or the first)."""
+    return _enforced(_as_stored(spark, d, S.PRODUCT), K.PRODUCT_CONTRACT, columns, rows, stop_at_first)
 
 
-def enforce_sales_contract(spark, d, columns=True, rows=True):
+def enforce_sales_contract(spark, d, columns=True, rows=True, stop_at_first=False):
     """The order lines if they meet their contract and every order time parses; otherwise raises."""
-    return K.enforce_contract(_sales(spark, d), K.SALES_BUILD_CONTRACT, columns, rows)
+    return _enforced(_as_stored(spark, d, S.SALES), K.SALES_BUILD_CONTRACT, columns, rows, stop_at_first)
 
 
-def enforce_revenue_contract(spark, d, columns=True, rows=True):
+def enforce_revenue_contract(spark, d, columns=True, rows=True, stop_at_first=False):
     """The published table if it meets the revenue contract; otherwise raises."""
-    return K.enforce_contract(_revenue(spark, d), K.REVENUE_CONTRACT, columns, rows)
+    return _enforced(_as_stored(spark, d, S.REVENUE), K.REVENUE_CONTRACT, columns, rows, stop_at_first)
 
 
 # --- intake ----------------------------------------------------------------------------
@@ -316,6 +367,13 @@ def product_feed_intake(spark, d):
     return written.select(*rows.columns)
 
 
+def catalog_refresh(spark, d, table="refreshed_product"):
+    """The catalog with the newest accepted feed row of each SKU merged in, published under a table name."""
+    merged = catalog.refresh_catalog(_product(spark, d), catalog.accepted_feed(_feed(spark, d)))
+    target = NamedTable(spark, table, _out(spark, d, table))
+    return target.publish(target.stage(merged))
+
+
 # --- checks ------------------------------------------------------------------------------
 
 def check_prerequisites(spark, d, mode="build"):
@@ -323,6 +381,12 @@ def check_prerequisites(spark, d, mode="build"):
     return C.check_prerequisites(spark, _sources(d), mode)
 
 
+def check_series(spark, d):
+    """Whether a number series over the order lines gives each line one number."""
+    lines = _lines(spark, d)
+    return C.check_series(cal.number_rows(lines.select()), lines.agg(F.count(F.lit(1))).scalar())
+
+
 def check_window_requests(spark, d):
     """A verdict for every requested build window."""
     return C.check_windows(_t(spark, d, S.BUILD_REQUESTS), _calendar(spark, d))
@@ -430,18 +494,14 @@ def check_table_volumes(spark, d):
 
 # --- reports -----------------------------------------------------------------------------
 
-def _audit_tables(spark, d):
-    return {S.PRODUCT: _product(spark, d), S.SALES: _sales(spark, d), S.CALENDAR: _calendar(spark, d), S.REVENUE: _revenue(spark, d)}
-
-
 def smoke_report(spark, d, window=PUBLISHED_WINDOW, checked_at=AS_OF):
     """Post-build smoke checks of the published table, one row per metric."""
-    return reports.smoke_report(spark, _sources(d), _audit_tables(spark, d), window, checked_at)
+    return reports.smoke_report(spark, _sources(d), window, checked_at)
 
 
 def quality_report(spark, d, window=PUBLISHED_WINDOW, as_of=AS_OF):
     """The full data-quality audit, one row per metric, stamped with the check time."""
-    return reports.quality_report(spark, _sources(d), _audit_tables(spark, d), window, as_of)
+    return reports.quality_report(spark, _sources(d), window, as_of)
 
 
 # --- writes and runs -------------------------------------------------------------------------
@@ -475,9 +535,15 @@ def layout_report(spark, d):
     return sinks.layout_report(write_clustered_sales(spark, d))
 
 
-def validated_revenue_run(spark, d, window=BUILD_WINDOW):
+def validated_revenue_run(spark, d, window=BUILD_WINDOW, columns=True, rows=True, stop_at_first=False):
     """Read, clean and validate the inputs, build January, validate and replace the target."""
-    return runs.validated_revenue_run(spark, _sources(d), _out(spark, d, "revenue_validated"), window)
+    return runs.validated_revenue_run(spark, _sources(d), _out(spark, d, "revenue_validated"), window, columns, rows, stop_at_first)
+
+
+def curated_revenue_run(spark, d, window=BUILD_WINDOW, table="curated_revenue", columns=True, rows=True, stop_at_first=False):
+    """Set bad rows aside, build January from the rest and publish it under a table name."""
+    target = NamedTable(spark, table, _out(spark, d, table))
+    return runs.curated_revenue_run(spark, _sources(d), target, window, AS_OF.date(), columns, rows, stop_at_first)
 
 
 def published_revenue_run(spark, d, window=BUILD_WINDOW):

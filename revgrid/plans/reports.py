@@ -2,7 +2,9 @@
 
 Report shape: ``section, check_name, table_name, status, message, metric,
 value, value_date, value_text, checked_at``. Numbers go in ``value``, dates
-in ``value_date`` and texts in ``value_text``.
+in ``value_date`` and texts in ``value_text``. When an input table is
+missing, a report consists of the prerequisite check that names it, since the
+other checks could not be made.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import types as T
 
 from revgrid.functions.dates import DateWindow, utc_timestamp
 from revgrid.operators import checks as C
-from revgrid.sources.tables import CALENDAR, PRODUCT, REVENUE, SALES
+from revgrid.sources.tables import CALENDAR, PRODUCT, REVENUE, SALES, SCHEMAS, read_declared
 
 REPORT_COLUMNS = ["section", "check_name", "table_name", "status", "message", "metric", "value", "value_date", "value_text", "checked_at"]
 
@@ -61,18 +63,21 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def smoke_report(
-    spark: SparkSession,
-    sources: dict[str, str],
-    tables: dict[str, DataFrame],
-    window: DateWindow,
-    checked_at: dt.datetime,
-) -> DataFrame:
+def _open(spark: SparkSession, sources: dict[str, str]) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Product, order lines, calendar and revenue table."""
+    return tuple(read_declared(spark, sources[name], SCHEMAS[name]) for name in (PRODUCT, SALES, CALENDAR, REVENUE))
+
+
+def smoke_report(spark: SparkSession, sources: dict[str, str], window: DateWindow, checked_at: dt.datetime) -> DataFrame:
     """Post-build smoke checks of the revenue table: inputs present and
     non-empty, the window, completeness, field checks and date bounds."""
-    revenue, product, calendar = tables[REVENUE], tables[PRODUCT], tables[CALENDAR]
+    inputs = C.check_prerequisites(spark, sources, "smoke")
+    found = metric_rows(inputs, "smoke", "check_prerequisites", PRODUCT, checked_at)
+    if inputs.first()["missing_table"]:
+        return found
+    product, _, calendar, revenue = _open(spark, sources)
     parts = [
-        metric_rows(C.check_prerequisites(spark, sources, "smoke"), "smoke", "check_prerequisites", PRODUCT, checked_at),
+        found,
         metric_rows(C.check_window(spark, calendar, window.start.isoformat(), window.end_excl.isoformat()), "smoke", "check_window_requests", CALENDAR, checked_at),
         metric_rows(C.check_completeness(revenue, product, calendar, window), "smoke", "check_completeness", REVENUE, checked_at),
         metric_rows(C.check_revenue_fields(revenue), "smoke", "check_revenue_fields", REVENUE, checked_at),
@@ -81,18 +86,15 @@ def smoke_report(
     return _union(parts)
 
 
-def quality_report(
-    spark: SparkSession,
-    sources: dict[str, str],
-    tables: dict[str, DataFrame],
-    window: DateWindow,
-    as_of: dt.datetime,
-) -> DataFrame:
+def quality_report(spark: SparkSession, sources: dict[str, str], window: DateWindow, as_of: dt.datetime) -> DataFrame:
     """The full audit of product, order lines, calendar and revenue table,
     stamped with ``as_of`` (the time of the check)."""
-    product, sales, calendar, revenue = tables[PRODUCT], tables[SALES], tables[CALENDAR], tables[REVENUE]
+    inputs = C.check_prerequisites(spark, sources, "audit")
+    found = metric_rows(inputs, "prerequisites", "check_prerequisites", PRODUCT, as_of)
+    if inputs.first()["missing_table"]:
+        return found
+    product, sales, calendar, revenue = _open(spark, sources)
     specs = [
-        ("prerequisites", "check_prerequisites", PRODUCT, C.check_prerequisites(spark, sources, "audit")),
         ("product", "check_product_skus", PRODUCT, C.check_product_skus(product)),
         ("product", "check_product_prices", PRODUCT, C.check_product_prices(product)),
         ("product", "check_duplicate_skus", PRODUCT, C.check_duplicate_skus(product)),
@@ -110,7 +112,7 @@ def quality_report(
         ("volume", "check_table_volumes", None, C.check_table_volumes({PRODUCT: product, SALES: sales, CALENDAR: calendar, REVENUE: revenue})),
         ("revenue", "check_revenue_anomalies", REVENUE, C.check_revenue_anomalies(revenue)),
     ]
-    return _union([metric_rows(df, section, name, table, as_of) for section, name, table, df in specs])
+    return _union([found, *(metric_rows(df, section, name, table, as_of) for section, name, table, df in specs)])
 
 
 # ---------------------------------------------------------------------------

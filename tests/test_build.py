@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from revgrid.functions.dates import DateWindow, order_day
 from revgrid.operators import revenue as rev
@@ -178,13 +179,23 @@ def test_grid_attach_and_fill_compose_to_the_build(spark, sf001):
     assert sorted(map(repr, stepwise.collect())) == sorted(map(repr, fused.select(*stepwise.columns).collect()))
 
 
-def test_number_series_and_calendar(spark):
+def test_every_row_gets_one_number(spark):
     from revgrid.operators import calendar as cal
     from revgrid.operators import checks as C
 
-    r = C.check_series(cal.number_series(spark, 1000), expected=1000).first()
-    assert (r["min_number"], r["max_number"], r["status"]) == (0, 999, "OK")
-    assert C.check_series(cal.number_series(spark, 10), expected=11).first()["status"] == "ERROR"
+    rows = spark.range(0, 1000, 1, 7).where("id % 7 < 5 AND id > 200").selectExpr("id AS n_line", "cast(null as string) AS odd")
+    numbered = cal.number_rows(rows)
+    assert sorted(r["n"] for r in numbered.collect()) == list(range(rows.count()))
+    assert {r["n_line"] for r in numbered.collect()} == {r["n_line"] for r in rows.collect()}
+    due = rows.agg(F.count(F.lit(1))).scalar()
+    assert C.check_series(numbered, due).first()[:4] == (rows.count(), 0, rows.count() - 1, "OK")
+    assert C.check_series(numbered.where("n > 3"), due).first()["status"] == "ERROR"
+    assert C.check_series(cal.number_rows(rows.limit(0)), F.lit(0)).first()[:4] == (0, None, None, "OK")
+
+
+def test_generated_and_stored_calendar(spark):
+    from revgrid.operators import calendar as cal
+
     leap = [r["date_id"] for r in cal.generate_calendar(spark, DateWindow("2024-02-28", "2024-03-01")).collect()]
     assert leap == [dt.date(2024, 2, 28), dt.date(2024, 2, 29)]
     stored = spark.createDataFrame([(dt.date(2026, 1, 7),)], "date_id date")

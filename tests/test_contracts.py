@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from revgrid.operators import contracts as K
+from revgrid.plans import jobs
 from revgrid.operators.cleaning import clean_strings, null_tokens
 from revgrid.operators.intake import product_feed_intake, validate_feed_rows
 
@@ -77,6 +78,35 @@ def test_enforce_names_every_rule(spark):
     assert K.enforce_contract(good, K.PRODUCT_CONTRACT).count() == 2
 
 
+def test_a_wrong_type_is_named_with_all_other_broken_rules(spark, scratch):
+    rows = spark.createDataFrame([(None, "d", "free"), (2, "d", "3.5")], "sku_id bigint, sku_description string, price string")
+    rows.write.parquet(f"{scratch}/product.parquet")
+    with pytest.raises(K.ContractViolation) as err:
+        jobs.enforce_product_contract(spark, scratch)
+    assert err.value.failures == {"sku_id/not_null": 1, "price/type": 1, "row:sku_id": 1, "row:price": 1}
+    assert K.failure_counts(rows.drop("price"), K.PRODUCT_CONTRACT) == {"sku_id/not_null": 1, "price/type": 1, "row:sku_id": 1, "row:price": 2}
+
+
+def test_checking_can_stop_at_the_first_broken_rule(spark):
+    good = [(i, "d", 1.0) for i in range(1, 50)]
+    cases = [
+        ([], None),
+        ([(3, "d", -1.0), (None, "d", 1.0)], "sku_id/not_null"),
+        ([(3, "d", -1.0), (-4, "d", 1.0)], "price/gt_0"),
+        ([(-4, "d", 1.0)], "row:sku_id"),
+    ]
+    for bad, rule in cases:
+        df = spark.createDataFrame(good + bad, PRODUCT)
+        assert K.first_failure(df, K.PRODUCT_CONTRACT) == rule
+    text = spark.createDataFrame([(None, "x"), (1, "y")], "sku_id bigint, price string")
+    assert K.first_failure(text.where("sku_id = 1"), K.PRODUCT_CONTRACT) == "sku_description/type"
+    assert K.first_failure(text, K.PRODUCT_CONTRACT) == "sku_id/not_null"
+    assert K.first_failure(text, K.PRODUCT_CONTRACT, columns=False, rows=False) is None
+    with pytest.raises(K.ContractViolation) as err:
+        K.enforce_contract(df, K.PRODUCT_CONTRACT, stop_at_first=True)
+    assert err.value.failures == {"row:sku_id": None}
+
+
 def test_sales_build_contract_requires_parseable_times(spark):
     df = spark.createDataFrame([(1, "O1", 1, "2025-02-30")], "sku_id bigint, order_id string, sales bigint, orderdate_utc string")
     assert K.failure_counts(df, K.SALES_BUILD_CONTRACT) == {"row:orderdate_utc parseable": 1}
