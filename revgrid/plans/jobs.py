@@ -30,7 +30,6 @@ from revgrid.plans.named import NamedTable
 from revgrid.sources import tables as S
 from revgrid.sources.storage import output_path
 from revgrid.streaming import queries as streams
-from revgrid.streaming.arrivals import land_arrivals, read_arrivals
 
 BUILD_WINDOW = DateWindow("2025-01-01", "2025-02-01")
 PUBLISHED_WINDOW = DateWindow("2024-12-01", "2025-01-01")
@@ -559,48 +558,43 @@ def monthly_revenue_backfill(spark, d, span=BACKFILL_SPAN):
 
 
 # --- streams ---------------------------------------------------------------------------------
-# Each stream job replays the stored order lines into a landing folder (by
-# arrival month) and runs its query over that folder with a checkpoint, so a
-# second call resumes instead of recounting.
-
-def _arrivals(spark, d):
-    folder = land_arrivals(_lines(spark, d), _out(spark, d, "arrivals"))
-    return read_arrivals(spark, folder)
-
+# Each stream job reads the order lines' own files with a checkpoint, so a
+# second call takes only files that were added since.
 
 def stream_daily_units(spark, d):
     """Units per SKU and order day kept current from the order-line stream."""
-    target = _out(spark, d, "stream_daily_units") + "/table"
-    streams.stream_daily_units(_arrivals(spark, d), target, _out(spark, d, "stream_daily_units") + "/checkpoint")
-    return spark.read.parquet(target).select("sku_id", "date_id", "sales")
+    base = _out(spark, d, "stream_daily_units")
+    table = streams.daily_units_table(spark, base + "/table")
+    streams.stream_daily_units(S.stream_sales_lines(spark, d), table, base + "/checkpoint")
+    return table.read()
 
 
 def stream_revenue_upsert(spark, d, window=BUILD_WINDOW):
     """January's dense revenue table kept current by merging stream updates."""
     base = _out(spark, d, "stream_revenue_upsert")
-    streams.stream_revenue_upsert(_arrivals(spark, d), _product(spark, d), _calendar(spark, d), window, base + "/table", base + "/checkpoint")
-    return spark.read.parquet(base + "/table").select(*rev.REVENUE_COLUMNS)
+    table = streams.revenue_table(spark, base + "/table")
+    streams.stream_revenue_upsert(S.stream_sales_lines(spark, d), _product(spark, d), _calendar(spark, d), window, table, base + "/checkpoint")
+    return table.read()
 
 
 def stream_sales_field_counts(spark, d):
     """Running counts of invalid order-line fields over the stream."""
     base = _out(spark, d, "stream_sales_field_counts")
-    streams.stream_sales_field_counts(_arrivals(spark, d), base + "/table", base + "/checkpoint")
+    streams.stream_sales_field_counts(S.stream_sales_lines(spark, d), base + "/table", base + "/checkpoint")
     return spark.read.parquet(base + "/table")
 
 
 def stream_orphan_sales(spark, d):
     """Order lines with an unknown or null SKU, emitted once each from the stream."""
     base = _out(spark, d, "stream_orphan_sales")
-    lines = _arrivals(spark, d)
-    streams.stream_orphan_sales(lines, _product(spark, d), base + "/table", base + "/checkpoint")
+    streams.stream_orphan_sales(S.stream_sales_lines(spark, d), _product(spark, d), base + "/table", base + "/checkpoint")
     return spark.read.schema(S.SALES_LINE_SCHEMA).parquet(base + "/table")
 
 
 def stream_sales_quarantine(spark, d, as_of=AS_OF):
     """Streamed order lines split into accepted lines and a quarantine with reasons."""
     base = _out(spark, d, "stream_sales_quarantine")
-    streams.stream_sales_quarantine(_arrivals(spark, d), _product(spark, d), as_of.date(), base + "/table", base + "/checkpoint")
+    streams.stream_sales_quarantine(S.stream_sales_lines(spark, d), _product(spark, d), as_of.date(), base + "/table", base + "/checkpoint")
     out = spark.read.parquet(base + "/table")
     return out.select("sku_id", "order_id", "sales", "orderdate_utc", "loaded_at", "date_id", "reasons")
 
@@ -608,5 +602,5 @@ def stream_sales_quarantine(spark, d, as_of=AS_OF):
 def stream_units_with_watermark(spark, d, lateness="3 days"):
     """Daily units per SKU from the stream, each day closed after a 3-day lateness bound."""
     base = _out(spark, d, "stream_units_with_watermark")
-    streams.stream_units_with_watermark(_arrivals(spark, d), base + "/table", base + "/checkpoint", lateness)
+    streams.stream_units_with_watermark(S.stream_sales_lines(spark, d), base + "/table", base + "/checkpoint", lateness)
     return spark.read.parquet(base + "/table")

@@ -16,7 +16,7 @@ ROOT_FOLDER = "revgrid"
 # Version of the on-disk layout of written outputs and checkpoints. Raising
 # it makes jobs start from fresh locations instead of resuming from outputs
 # written in an older layout.
-LAYOUT_VERSION = 5
+LAYOUT_VERSION = 6
 
 
 def shared_dir(spark: SparkSession) -> str:

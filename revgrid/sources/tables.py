@@ -129,3 +129,10 @@ def read_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four order-line columns the revenue build uses."""
     return read_table(spark, tables_dir, SALES, [f.name for f in SALES_SCHEMA.fields])
+
+
+def stream_sales_lines(spark: SparkSession, tables_dir: str, files_per_batch: int = 100) -> DataFrame:
+    """The order lines as a stream over the table's own files, oldest first; files added later follow."""
+    reader = spark.readStream.schema(SALES_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    # The braces make a pattern of the name, which a stream accepts for a single file as well as for a folder.
+    return reader.parquet(os.path.join(tables_dir, "{" + SALES + ".parquet}"))

@@ -1,49 +1,84 @@
-"""Keyed upserts into a day-partitioned Parquet table.
-
-A micro-batch of new values for some keys replaces the rows of those keys.
-Only the day partitions the batch touches are rewritten (read, merged,
-materialised with a reliable checkpoint, then swapped in by dynamic
-partition overwrite), so the cost of a batch follows the days it touches,
-not the size of the table. Re-applying the same batch gives the same table,
-which makes replays after a restart harmless.
+"""Keyed upserts into a partitioned table that is never half-written.
+
+A micro-batch brings new rows for some keys. The partitions that hold those
+keys are merged with them and written to a new folder; one log entry for all
+of them then makes the new folder current. Readers take each partition from
+its newest logged folder, so they see a batch whole or not at all, and a
+batch cut short at any point is simply applied again. Older folders stay
+readable for whoever still reads them.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG_SCHEMA = "version bigint, part string, folder string"
+
+
+class UpsertTable:
+    """Rows of ``schema`` under ``path``, partitioned by ``part`` (an expression over them)."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: tuple[str, ...], part: Column):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.part = part.cast("string")
+
+    def _log(self) -> DataFrame | None:
+        """The log, or None if nothing was ever written. Any other trouble with it is an error."""
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def version(self) -> int:
+        """The number of the newest batch, 0 for a table without any."""
+        log = self._log()
+        return 0 if log is None else log.agg(F.max("version")).first()[0] or 0
+
+    def _folders(self) -> dict[str, str | None]:
+        """The current folder of each partition, None for one that lost all its rows."""
+        log = self._log()
+        newest = [] if log is None else log.groupBy("part").agg(F.max_by("folder", "version").alias("folder")).collect()
+        return {r["part"]: r["folder"] for r in newest}
+
+    def read(self, parts: set[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or the named ones."""
+        current = {p: folder for p, folder in self._folders().items() if folder and (parts is None or p in parts)}
+        paths = [f"{folder}/part={p}" for p, folder in current.items()]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def replace(self, rows: DataFrame, parts: set[str] = frozenset()) -> None:
+        """Make ``rows`` the current content of the partitions they fall into, and of ``parts``."""
+        names = [f.name for f in self.schema.fields]
+        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        laid = rows.select(*names, self.part.alias("part"))
+        # By partition and key, so that a large partition is spread over tasks.
+        laid.repartitionByRange("part", *self.key).write.partitionBy("part").parquet(folder)
+        written = {r[0] for r in self.spark.read.schema("part string").parquet(folder).distinct().collect()}
+        version = self.version() + 1
+        entries = [(version, p, folder if p in written else None) for p in sorted(written | parts)]
+        # A single file, so the whole batch appears at once.
+        self._commit(self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1))
 
+    def _commit(self, entries: DataFrame) -> None:
+        entries.write.mode("append").parquet(f"{self.path}/log")
 
-def _exists(df_reader, path: str) -> bool:
-    try:
-        df_reader.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def upsert_partitions(rows: DataFrame, keys: DataFrame, target: str, key: list[str], partition_col: str) -> None:
-    """Replace every row of ``target`` whose ``key`` appears in ``keys`` by the
-    rows in ``rows`` (which may hold several rows per key, or none)."""
-    spark = rows.sparkSession
-    touched = [r[0] for r in keys.select(partition_col).distinct().collect() if r[0] is not None]
-    if not touched:
-        return
-    if _exists(spark.read, target):
-        existing = spark.read.parquet(target).where(F.col(partition_col).isin(touched))
-        match = reduce(lambda a, b: a & b, [existing[k].eqNullSafe(keys[k]) for k in key])
-        kept = existing.join(keys, match, "left_anti").select(*rows.columns)
-        merged = kept.unionByName(rows.select(*rows.columns))
-    else:
-        merged = rows
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.repartition(partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(target)
-    )
+    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Replace all rows whose key is in ``keys`` by ``rows``, which may hold several per key, or none."""
+        touched = {r[0] for r in keys.select(self.part).distinct().collect()}
+        if not touched:
+            return
+        existing = self.read(touched)
+        match = reduce(lambda a, b: a & b, [existing[k].eqNullSafe(keys[k]) for k in self.key])
+        kept = existing.join(keys, match, "left_anti")
+        self.replace(kept.unionByName(rows.select(*existing.columns)), touched)

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from revgrid.functions.dates import DateWindow
@@ -20,7 +21,10 @@ from revgrid.operators import checks as C
 from revgrid.operators.calendar import day_copies
 from revgrid.operators.intake import sales_intake
 from revgrid.operators.revenue import ORDER_LINES_WITH_DAY_SQL, dense_revenue, order_day_of
-from revgrid.streaming.merge import upsert_partitions
+from revgrid.sources.tables import REVENUE_SCHEMA
+from revgrid.streaming.merge import UpsertTable
+
+DAILY_UNITS_SCHEMA = T.StructType([REVENUE_SCHEMA[c] for c in ("sku_id", "date_id", "sales")])
 
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -51,11 +55,16 @@ def _with_day(lines: DataFrame) -> DataFrame:
     return lines.withColumn("date_id", order_day_of(lines))
 
 
-def stream_daily_units(lines: DataFrame, target: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Units per (sku_id, order day) over all days, kept in ``target``
-    (partitioned by order month) by upserting the keys each micro-batch
-    changes. Late lines update their day; nothing is dropped for lateness.
-    A batch rewrites only the months it touches (mostly the newest ones)."""
+def daily_units_table(spark: SparkSession, path: str) -> UpsertTable:
+    """Units per SKU and order day, partitioned by month."""
+    return UpsertTable(spark, path, DAILY_UNITS_SCHEMA, ("sku_id", "date_id"), F.trunc("date_id", "month"))
+
+
+def stream_daily_units(lines: DataFrame, table: UpsertTable, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Units per (sku_id, order day) over all days, kept in ``table`` by
+    upserting the keys each micro-batch changes. Late lines update their day;
+    nothing is dropped for lateness. A batch rewrites only the partitions it
+    touches (mostly the newest ones)."""
     use_rocksdb_state(lines.sparkSession)
     totals = (
         _with_day(lines)
@@ -65,37 +74,34 @@ def stream_daily_units(lines: DataFrame, target: str, checkpoint: str, trigger_o
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        month = F.trunc("date_id", "month").alias("month_start")
-        batch = batch.select("sku_id", "date_id", "sales", month).persist()
-        upsert_partitions(batch, batch.select("sku_id", "date_id", "month_start"), target, ["sku_id", "date_id"], "month_start")
+        batch = batch.persist()
+        table.upsert(batch, batch.select(*table.key))
         batch.unpersist()
 
     return _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger_once)
 
 
+def revenue_table(spark: SparkSession, path: str) -> UpsertTable:
+    """Daily revenue, partitioned by day."""
+    return UpsertTable(spark, path, REVENUE_SCHEMA, ("sku_id", "date_id"), F.col("date_id"))
+
+
 def stream_revenue_upsert(
     lines: DataFrame,
     product: DataFrame,
     calendar: DataFrame,
     window: DateWindow,
-    target: str,
+    table: UpsertTable,
     checkpoint: str,
     trigger_once: bool = True,
 ) -> StreamingQuery:
-    """The dense daily revenue table of ``window`` in ``target``, seeded with
+    """The dense daily revenue of ``window`` in ``table``, seeded with
     zero-unit rows and updated by merge: each micro-batch recomputes the
     rows of the (SKU, day) keys whose units changed and replaces them."""
     use_rocksdb_state(lines.sparkSession)
     slots = day_copies(calendar, window)
-    spark = lines.sparkSession
-    empty_units = spark.createDataFrame([], "sku_id bigint, date_id date, sales bigint")
-    seeded = target + "/_seeded"
-    try:
-        spark.read.parquet(seeded).schema
-    except Exception:
-        grid = dense_revenue(product, empty_units, slots, window)
-        grid.write.mode("overwrite").partitionBy("date_id").parquet(target)
-        spark.range(1).write.mode("overwrite").parquet(seeded)
+    if not table.version():
+        table.replace(dense_revenue(product, lines.sparkSession.createDataFrame([], DAILY_UNITS_SCHEMA), slots, window))
     units = (
         _with_day(lines)
         .where(window.contains("date_id") & F.col("sku_id").isNotNull())
@@ -104,10 +110,9 @@ def stream_revenue_upsert(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("sku_id", "date_id", "sales").persist()
+        changed = batch.persist()
         rows = dense_revenue(product.join(changed.select("sku_id").distinct(), "sku_id"), changed, slots, window)
-        rows = rows.join(changed.select("sku_id", "date_id"), ["sku_id", "date_id"])
-        upsert_partitions(rows.select("sku_id", "date_id", "price", "sales", "revenue"), changed.select("sku_id", "date_id"), target, ["sku_id", "date_id"], "date_id")
+        table.upsert(rows.join(changed.select(*table.key), list(table.key)), changed.select(*table.key))
         changed.unpersist()
 
     return _run(units.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger_once)

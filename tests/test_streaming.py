@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from revgrid.functions.dates import DateWindow
@@ -16,7 +17,7 @@ from revgrid.operators import revenue as rev
 from revgrid.operators.intake import sales_intake
 from revgrid.sources import tables as S
 from revgrid.streaming import queries as streams
-from revgrid.streaming.arrivals import land_arrivals, read_arrivals
+from revgrid.streaming.merge import UpsertTable
 
 JAN = DateWindow("2025-01-01", "2025-02-01")
 
@@ -37,48 +38,86 @@ def _all_day_units(lines):
     )
 
 
-def test_daily_units_survives_a_restart(spark, small, scratch):
+def _load(lines, scratch: str, months: str) -> None:
+    """Add the order lines loaded in some months to the table in ``scratch``."""
+    lines.where(f"date_format(loaded_at, 'yyyy-MM') {months}").repartition(3).write.mode("append").parquet(f"{scratch}/sku_sales.parquet")
+
+
+def test_daily_units_survive_a_restart(spark, small, scratch):
     lines = S.read_sales_lines(spark, small)
-    folder = land_arrivals(lines, f"{scratch}/arrivals", until=dt.date(2024, 8, 1))
-    target, cp = f"{scratch}/units", f"{scratch}/cp"
-    streams.stream_daily_units(read_arrivals(spark, folder), target, cp)
-    partial = spark.read.parquet(target).count()
-    land_arrivals(lines, f"{scratch}/arrivals")
-    streams.stream_daily_units(read_arrivals(spark, folder), target, cp)
-    streams.stream_daily_units(read_arrivals(spark, folder), target, cp)
-    out = spark.read.parquet(target).select("sku_id", "date_id", "sales")
-    assert 0 < partial < out.count()
-    _same(out, _all_day_units(lines))
-
-
-def test_revenue_upsert_equals_batch_build(spark, small, scratch):
+    table, cp = streams.daily_units_table(spark, f"{scratch}/units"), f"{scratch}/cp"
+    _load(lines, scratch, "< '2024-08'")
+    run = lambda: streams.stream_daily_units(S.stream_sales_lines(spark, scratch, 2), table, cp)
+    run()
+    before = table.read()
+    partial = before.count()
+    _load(lines, scratch, ">= '2024-08'")
+    run()
+    run()
+    assert 0 < partial < table.read().count() and before.count() == partial
+    _same(table.read(), _all_day_units(lines))
+
+
+@pytest.mark.parametrize("stop_after_write", [False, True])
+def test_a_write_cut_short_is_applied_again(spark, small, scratch, monkeypatch, stop_after_write):
     lines = S.read_sales_lines(spark, small)
     product, calendar = S.read_table(spark, small, S.PRODUCT), S.read_table(spark, small, S.CALENDAR)
-    folder = land_arrivals(lines, f"{scratch}/arrivals", until=dt.date(2025, 1, 15))
-    target, cp = f"{scratch}/rev", f"{scratch}/cp"
-    streams.stream_revenue_upsert(read_arrivals(spark, folder), product, calendar, JAN, target, cp)
-    land_arrivals(lines, f"{scratch}/arrivals")
-    streams.stream_revenue_upsert(read_arrivals(spark, folder), product, calendar, JAN, target, cp)
-    out = spark.read.parquet(target).select(*rev.REVENUE_COLUMNS)
-    _same(out, rev.build_daily_revenue(product, S.read_sales(spark, small), calendar, JAN))
+    table, cp = streams.revenue_table(spark, f"{scratch}/rev"), f"{scratch}/cp"
+    run = lambda: streams.stream_revenue_upsert(S.stream_sales_lines(spark, scratch, 2), product, calendar, JAN, table, cp)
+    _load(lines, scratch, "< '2025-01'")
+    run()
+    seeded = sorted(map(repr, table.read().collect()))
+    _load(lines, scratch, ">= '2025-01'")
+    commit = UpsertTable._commit
+
+    def stopped(self, entries):
+        if stop_after_write:
+            commit(self, entries)
+        raise RuntimeError("the machine went away")
+
+    with monkeypatch.context() as m:
+        m.setattr(UpsertTable, "_commit", stopped)
+        with pytest.raises(Exception, match="went away"):
+            run()
+    assert (sorted(map(repr, table.read().collect())) == seeded) != stop_after_write
+    run()
+    _same(table.read(), rev.build_daily_revenue(product, S.read_sales(spark, small), calendar, JAN))
+
+
+def test_a_read_error_never_resets_the_table(spark, small, scratch, monkeypatch):
+    product, calendar = S.read_table(spark, small, S.PRODUCT), S.read_table(spark, small, S.CALENDAR)
+    table = streams.revenue_table(spark, f"{scratch}/rev")
+    run = lambda: streams.stream_revenue_upsert(S.stream_sales_lines(spark, small), product, calendar, JAN, table, f"{scratch}/cp")
+    run()
+    full = sorted(map(repr, table.read().collect()))
+
+    def unreadable(self, *paths, **options):
+        raise AnalysisException("no access", errorClass=None)
+
+    with monkeypatch.context() as m:
+        m.setattr(type(spark.read), "parquet", unreadable)
+        with pytest.raises(AnalysisException, match="no access"):
+            table.version()
+    run()
+    assert sorted(map(repr, table.read().collect())) == full
 
 
 def test_orphans_quarantine_and_counts(spark, small, scratch):
     lines = S.read_sales_lines(spark, small)
     product = S.read_table(spark, small, S.PRODUCT)
-    folder = land_arrivals(lines, f"{scratch}/arrivals")
-    streams.stream_orphan_sales(read_arrivals(spark, folder), product, f"{scratch}/orph", f"{scratch}/cp1")
-    streams.stream_orphan_sales(read_arrivals(spark, folder), product, f"{scratch}/orph", f"{scratch}/cp1")
+    stream = lambda: S.stream_sales_lines(spark, small)
+    streams.stream_orphan_sales(stream(), product, f"{scratch}/orph", f"{scratch}/cp1")
+    streams.stream_orphan_sales(stream(), product, f"{scratch}/orph", f"{scratch}/cp1")
     _same(spark.read.schema(S.SALES_LINE_SCHEMA).parquet(f"{scratch}/orph"), profiling.orphan_rows(lines, product, "sku_id"))
 
     as_of = dt.date(2025, 4, 8)
-    streams.stream_sales_quarantine(read_arrivals(spark, folder), product, as_of, f"{scratch}/q", f"{scratch}/cp2")
+    streams.stream_sales_quarantine(stream(), product, as_of, f"{scratch}/q", f"{scratch}/cp2")
     got = spark.read.parquet(f"{scratch}/q")
     want = sales_intake(lines, product, as_of)
     _same(got.select(*want.columns), want)
     assert got.where((F.col("outcome") == "accepted") != (F.size("reasons") == 0)).count() == 0
 
-    streams.stream_sales_field_counts(read_arrivals(spark, folder), f"{scratch}/c", f"{scratch}/cp3")
+    streams.stream_sales_field_counts(stream(), f"{scratch}/c", f"{scratch}/cp3")
     row = spark.read.parquet(f"{scratch}/c").first()
     check = C.check_sales_fields(S.read_sales(spark, small)).first()
     assert row["lines"] == lines.count()
@@ -88,8 +127,7 @@ def test_orphans_quarantine_and_counts(spark, small, scratch):
 
 def test_watermarked_units_never_exceed_the_full_count(spark, small, scratch):
     lines = S.read_sales_lines(spark, small)
-    folder = land_arrivals(lines, f"{scratch}/arrivals")
-    streams.stream_units_with_watermark(read_arrivals(spark, folder), f"{scratch}/w", f"{scratch}/cp")
+    streams.stream_units_with_watermark(S.stream_sales_lines(spark, small), f"{scratch}/w", f"{scratch}/cp")
     out = spark.read.parquet(f"{scratch}/w")
     assert out.count() > 0
     assert out.groupBy("sku_id", "date_id").count().where("count > 1").count() == 0
@@ -109,17 +147,21 @@ def test_a_future_date_closes_no_earlier_day(spark, scratch):
         rows = [(1, i, 1, day.date().isoformat(), day)] + [(1, 99, 1, "2031-01-01", day)] * (i == 0)
         named = spark.createDataFrame(rows, "sku_id long, order_id long, sales long, orderdate_utc string, loaded_at timestamp")
         typed = named.select(*[F.col(f.name).cast(f.dataType) for f in S.SALES_LINE_SCHEMA.fields])
-        typed.coalesce(1).write.parquet(f"{scratch}/files/{i:02}")
-    lines = read_arrivals(spark, f"{scratch}/files/*", files_per_batch=1)
+        typed.coalesce(1).write.mode("append").parquet(f"{scratch}/sku_sales.parquet")
+    lines = S.stream_sales_lines(spark, scratch, files_per_batch=1)
     streams.stream_units_with_watermark(lines, f"{scratch}/w", f"{scratch}/cp")
     got = {r.date_id.day: r.lines for r in spark.read.parquet(f"{scratch}/w").collect()}
     assert got == {d: 1 for d in range(1, 7)}
 
 
-def test_lines_that_reach_a_landed_month_later_are_streamed(spark, small, scratch):
-    lines = S.read_sales_lines(spark, small).where("loaded_at >= '2025-01-01' AND loaded_at < '2025-03-01'")
-    for part in (lines.where("crc32(order_id) % 3 > 0"), lines, lines):
-        folder = land_arrivals(part, f"{scratch}/arrivals")
-        streams.stream_orphan_sales(read_arrivals(spark, folder), spark.createDataFrame([], "sku_id long"), f"{scratch}/all", f"{scratch}/cp")
-    assert lines.where("crc32(order_id) % 3 > 0").count() < lines.count()
-    _same(spark.read.schema(S.SALES_LINE_SCHEMA).parquet(f"{scratch}/all"), lines)
+def test_upserts_replace_add_and_empty(spark, scratch):
+    schema = S.REVENUE_SCHEMA
+    table = streams.revenue_table(spark, scratch)
+    day = lambda n: dt.date(2025, 1, n)
+    rows = lambda *r: spark.createDataFrame(list(r), schema)
+    keys = lambda *k: spark.createDataFrame(list(k), "sku_id bigint, date_id date")
+    table.replace(rows((1, day(1), 1.0, 1, 1.0), (None, day(1), 1.0, 2, 2.0), (1, day(2), 1.0, 3, 3.0)))
+    table.upsert(rows((None, day(1), 1.0, 9, 9.0), (None, day(1), 1.0, 9, 9.0)), keys((None, day(1))))
+    table.upsert(rows(), keys((1, day(2))))
+    table.upsert(rows(), keys())
+    assert sorted((r.date_id.day, r.sales) for r in table.read().collect()) == [(1, 1), (1, 9), (1, 9)]
