@@ -7,6 +7,7 @@ import uuid
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,58 @@ def word_hashes(words: list[str]) -> np.ndarray:
     return pd.util.hash_array(np.asarray(distinct, dtype=object), categorize=False)[codes]
 
 
+_SPACE = np.zeros(256, bool)
+_SPACE[[32, *range(9, 14)]] = True
+_FOLDED = np.arange(256)
+_FOLDED[65:91] += 32
+#: A random 64-bit number for each byte, and the step from one place in a word to the next with its inverse.
+_BYTE = np.random.default_rng(0).integers(0, 2**64, 256, np.uint64)
+_STEP = 0x9E3779B97F4A7C15
+_POWERS = np.cumprod(np.r_[np.uint64(1), np.full(2**20, _STEP, np.uint64)])
+_BACK = np.cumprod(np.r_[np.uint64(1), np.full(2**20, pow(_STEP, -1, 2**64), np.uint64)])
+
+
+def hashed_words(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """One 64-bit hash for each word (see WORD) of some texts in order, and the number of words of each text.
+
+    With `fold_case`, A-Z count as a-z. A word's hash is a sum over its bytes, taken from running sums over
+    the whole column, so no word becomes a Python object.
+    """
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+    inside = ~_SPACE[data]
+    border = np.zeros(len(data) + 1, bool)
+    border[offsets] = True
+    first = np.flatnonzero(inside & np.r_[True, ~inside[:-1] | border[1:-1]])
+    end = np.flatnonzero(inside & np.r_[~inside[1:] | border[1:-1], True]) + 1
+    values = _BYTE[_FOLDED] if fold_case else _BYTE
+    out, i = np.zeros(len(first), np.uint64), 0
+    while i < len(first):
+        a = first[i]
+        j = max(i + 1, int(np.searchsorted(end, a + 2**20, side="right")))
+        if end[i] - a > 2**20:
+            # A single huge word, in pieces.
+            for k in range(a, end[i], 2**20):
+                piece = values[data[k : min(k + 2**20, end[i])]]
+                out[i : i + 1] = mix64(out[i : i + 1]) + (piece * _POWERS[: len(piece)]).sum()
+        else:
+            sums = np.r_[np.uint64(0), np.cumsum(values[data[a : end[j - 1]]] * _POWERS[: end[j - 1] - a])]
+            out[i:j] = (sums[end[i:j] - a] - sums[first[i:j] - a]) * _BACK[first[i:j] - a]
+        i = j
+    return mix64(out), np.diff(np.searchsorted(first, offsets))
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of df has it."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name += "_"
+    return name
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers (one-to-one)."""
     x = x.astype(np.uint64, copy=True)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
-from revgrid.llm.common import WORD
+from revgrid.llm import repeats
+from revgrid.llm.common import WORD, hashed_words
 from revgrid.llm.fingerprints import compare_edits, edited, fingerprint, likeness
 from revgrid.llm.mixing import mix_sources, source_targets
 from revgrid.llm.near_duplicates import near_duplicates
@@ -60,6 +62,18 @@ def _groups(texts, width: int, percent: int) -> dict[int, tuple[int, int, bool]]
     return {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_words_are_hashed_as_they_are(texts):
+    huge = "x" * 3_000_000
+    rows = [t for _, t in texts] + [huge, huge + "y", " \x0b" + huge, "É é\u00a0é", "e E"]
+    words = [WORD.findall(t or "") for t in rows]
+    for fold in (False, True):
+        hashes, counts = hashed_words(pa.array(rows), fold)
+        assert counts.tolist() == [len(w) for w in words]
+        lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+        flat = [w.translate(lower) if fold else w for t in words for w in t]
+        assert len(set(zip(flat, hashes.tolist()))) == len(set(flat)) == len(set(hashes.tolist()))
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, 3, 85).collect()}
     assert got == _groups(texts, 3, 85)
@@ -83,7 +97,11 @@ def test_copies_at_every_distance_match_all_pairs(spark):
     assert 10 < sum(kept for _, _, kept in expected.values()) < 200
 
 
-def test_repeats_match_a_scan_in_order(docs, texts):
+@pytest.mark.parametrize("sample, frequent", [(64, 16), (1, 3)])
+def test_repeats_match_a_scan_in_order(docs, texts, monkeypatch, sample, frequent):
+    """The second case takes prefixes and windows found three times as very frequent ones."""
+    monkeypatch.setattr(repeats, "SAMPLE", sample)
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
     seen, expected = set(), {}
     for i, t in texts:
         w = WORD.findall(t or "")
