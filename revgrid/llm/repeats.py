@@ -33,7 +33,9 @@ BYTES_AT_ONCE = 8_000_000
 #: times, and in at least one of SHARE documents of the sample. That bounds how many there can be.
 SAMPLE, FREQUENT, SHARE = 64, 16, 10_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_POSTED = "prefix long, doc_id long, start int, paths array<long>"
+_POSTED = "prefix long, doc_id long, start int, paths binary"
+#: Bytes of each posted path. Paths are compared under one prefix only, so with it they have 14 bytes.
+_PATH = 6
 
 
 def path_hashes(h: np.ndarray, depth: int) -> np.ndarray:
@@ -106,8 +108,9 @@ def _posted(window: int, prefixes: np.ndarray, paths: np.ndarray, docs: np.ndarr
                 length = np.diff(np.r_[at, len(path)])
                 values = np.where(known >= 0, np.repeat(length, length), path)
                 keep = (known < 0) | opens
-                offsets = np.r_[0, np.cumsum(np.where(decided, 1, length))].astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[keep]))
+                offsets = np.r_[0, np.cumsum(np.where(decided, 1, length))].astype(np.int32) * np.int32(_PATH)
+                packed = np.ascontiguousarray(values[keep].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :_PATH])
+                lists = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
                 first = np.where(decided, -1 - start[at], start[at]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(prefix[at]), pa.array(doc[at]), pa.array(first), lists], ["prefix", "doc_id", "start", "paths"])
 
@@ -117,19 +120,24 @@ def _posted(window: int, prefixes: np.ndarray, paths: np.ndarray, docs: np.ndarr
 def _repeated(prefixes: pa.Table) -> pa.RecordBatch:
     """doc_id, start, until (exclusive) of the runs of later leaves in whole subtrees."""
     posted = prefixes.combine_chunks()
-    lists = posted["paths"].combine_chunks() if isinstance(posted["paths"], pa.ChunkedArray) else posted["paths"]
-    length = pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False)
-    path = lists.flatten().to_numpy()
+    packed = posted["paths"].to_pylist()
+    length = np.array([len(p) for p in packed]) // _PATH
+    path = np.zeros((length.sum(), 8), np.uint8)
+    path[:, :_PATH] = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, _PATH)
+    path = path.view("<i8")[:, 0]
+    prefix = posted["prefix"].to_numpy()
+    subtree = np.cumsum(np.r_[False, prefix[1:] != prefix[:-1]])
     doc, first = (posted[c].to_numpy() for c in ("doc_id", "start"))
     decided = first < 0
     run = np.repeat(np.arange(len(length)), length)
     place = np.arange(len(path)) - np.repeat(np.cumsum(length) - length, length)
     docs, start = doc[run], first[run] + place
-    order = np.lexsort((start, docs, path))
+    tree = subtree[run]
+    order = np.lexsort((start, docs, path, tree))
     order = order[~decided[run[order]]]
     later = np.zeros(len(path), bool)
     if len(order):
-        opens = np.flatnonzero(np.r_[True, path[order][1:] != path[order][:-1]])
+        opens = np.flatnonzero(np.r_[True, (np.diff(path[order]) != 0) | (np.diff(tree[order]) != 0)])
         head = np.repeat(order[opens], np.diff(np.r_[opens, len(order)]))
         later[order] = (docs[order] != docs[head]) | (start[order] != start[head])
     at = np.flatnonzero(later & ~(np.r_[False, later[:-1]] & (place > 0)))

@@ -3,8 +3,11 @@
 States are tokens and arcs carry tokens. Before any merge, every symbol follows every other. Each
 merge (x, y) -> z then adds a gadget: arcs labelled z, and a cut that stops y from following x. What
 stays is deterministic: a word has exactly one path, and its arc labels are the encoding. A cut
-between two tokens depends only on the tokens along their facing edges, so arcs are worked out
-when a text first needs them and kept in the transition table.
+between two tokens depends only on the tokens along their facing edges, so it is worked out when a
+text first needs it and then kept.
+
+Which tokens can end at a place of a word is compiled in advance, into a transition table over bytes:
+each byte read leads to the longest token that ends there, and each token to the next shorter one.
 """
 
 from __future__ import annotations
@@ -24,11 +27,12 @@ from pyspark.sql import functions as F
 
 from revgrid.llm.common import table
 
-#: Encoded words and worked-out arcs that a worker keeps; both tables start anew when full.
-CACHED_WORDS = 120_000
+#: Encoded words and worked-out arcs that a worker keeps. Of a full table of words, those used again stay.
+CACHED_WORDS = 200_000
 CACHED_ARCS = 250_000
 ROWS_AT_ONCE = 500
 NEVER = 1 << 60
+MARKED = 256
 
 
 def byte_symbols() -> list[str]:
@@ -61,10 +65,53 @@ class Automaton:
             if made not in self.parts:
                 self.parts[made], self.born[made] = pair, r
         marked = {s + self.end for s in self.symbols}
-        self.states = {t: i for t, i in self.ids.items() if i in self.parts or len(t) == 1 or t in marked}
-        self.longest = max(len(t.removesuffix(self.end)) for t in self.states)
-        self.arcs: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self._compile({t: i for t, i in self.ids.items() if i in self.parts or len(t) == 1 or t in marked})
+        self.arcs: dict[int, bool] = {}
+        self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+
+    def _compile(self, tokens: dict[str, int]) -> None:
+        """Transitions over bytes; a word's last byte is a symbol of its own, MARKED higher.
+
+        `moves` leads from a node (what was read, as far as it begins a token) to the next one, and `back`
+        to its longest proper end that is a node too. `longest` is the longest token ending at a node, and
+        `shorter` the next one within a token.
+        """
+        byte = {s: b for b, s in enumerate(self.symbols)}
+        self.moves, self.back, ends, self.size = {}, [0], [-1], {}
+        at: dict[int, int] = {}
+        for text, token in tokens.items():
+            body = text.removesuffix(self.end) if self.end else text
+            read = [byte[c] for c in body]
+            if self.end and len(body) < len(text):
+                read[-1] += MARKED
+            node = 0
+            for symbol in read:
+                key = node << 9 | symbol
+                if key not in self.moves:
+                    self.moves[key] = len(ends)
+                    ends.append(-1)
+                node = self.moves[key]
+            ends[node], at[token], self.size[token] = token, node, len(read)
+        self.back, self.longest = [0] * len(ends), ends
+        level = [(node, key >> 9, key & 511) for key, node in self.moves.items()]
+        children: dict[int, list[tuple[int, int]]] = {}
+        for node, parent, symbol in level:
+            children.setdefault(parent, []).append((symbol, node))
+        queue = [0]
+        own = list(ends)
+        for parent in queue:
+            for symbol, node in children.get(parent, ()):
+                self.back[node] = self._move(self.back[parent], symbol) if parent else 0
+                if own[node] < 0:
+                    self.longest[node] = self.longest[self.back[node]]
+                queue.append(node)
+        self.shorter = {token: self.longest[self.back[node]] for token, node in at.items()}
+
+    def _move(self, node: int, symbol: int) -> int:
+        while (to := self.moves.get(node << 9 | symbol)) is None and node:
+            node = self.back[node]
+        return to or 0
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """Tokens on one edge of a token, with the merge that ends each."""
@@ -76,7 +123,7 @@ class Automaton:
 
     def follows(self, left: int, right: int) -> bool:
         """Whether an arc `right` leaves state `left`: no merge gadget has cut it."""
-        known = self.arcs.get((left, right))
+        known = self.arcs.get(left << 32 | right)
         if known is None:
             facing = self._edge(right, 0)
             known = not any(
@@ -87,50 +134,51 @@ class Automaton:
             )
             if len(self.arcs) >= CACHED_ARCS:
                 self.arcs.clear()
-            self.arcs[left, right] = known
+            self.arcs[left << 32 | right] = known
         return known
 
-    def word(self, piece: str) -> tuple[int, ...]:
-        """Arc labels of the one path that spells a pre-split word."""
-        known = self.words.get(piece)
-        if known is not None:
-            return known
-        text = "".join(self.symbols[b] for b in piece.encode())
-        n = len(text)
-        state, back = [-1] * (n + 1), [0] * (n + 1)
-        for stop in range(1, n + 1):
-            tail = self.end if stop == n else ""
-            for start in range(max(0, stop - self.longest), stop):
-                if start and state[start] < 0:
-                    continue
-                token = self.states.get(text[start:stop] + tail)
-                if token is None:
-                    continue
-                if start == 0 or self.follows(state[start], token):
-                    state[stop], back[stop] = token, start
-                    break
-        out, at = [], n
-        while at:
-            out.append(state[at])
-            at = back[at]
-        known = tuple(reversed(out))
+    def word(self, piece: str) -> bytes:
+        """Arc labels, as 32-bit numbers, of the one path that spells a pre-split word."""
+        known = self.earlier.get(piece) or self._path(piece)
         if len(self.words) >= CACHED_WORDS:
-            self.words.clear()
+            self.earlier, self.words = self.words, {}
         self.words[piece] = known
         return known
 
-    def encode(self, text: str | None) -> list[int]:
+    def _path(self, piece: str) -> bytes:
+        read = list(piece.encode())
+        if self.end:
+            read[-1] += MARKED
+        moves, back, arcs, node, last = self.moves, self.back, self.arcs, 0, [0]
+        for stop, symbol in enumerate(read, 1):
+            while (to := moves.get(node << 9 | symbol)) is None and node:
+                node = back[node]
+            node = to or 0
+            token = self.longest[node]
+            # The last token of what was read so far: the longest that follows the one before it.
+            while start := stop - self.size[token]:
+                follows = arcs.get(last[start] << 32 | token)
+                if follows or (follows is None and self.follows(last[start], token)):
+                    break
+                token = self.shorter[token]
+            last.append(token)
+        out, at = [], len(read)
+        while at:
+            out.append(last[at])
+            at -= self.size[last[at]]
+        return np.array(out[::-1], "<u4").tobytes()
+
+    def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; null is empty."""
-        out: list[int] = []
+        out: list[bytes] = []
         for part in self.skip_special.split(text or "") if self.skip_special else [text or ""]:
             if part in self.special:
-                out.append(self.special[part])
+                out.append(np.array([self.special[part]], "<u4").tobytes())
                 continue
             part = unicodedata.normalize("NFC", part)
             part = part.lower() if "Σ" not in part else "".join(map(str.lower, part))
-            for piece in self.pieces.findall(part):
-                out.extend(self.word(piece))
-        return out
+            out += [self.words.get(piece) or self.word(piece) for piece in self.pieces.findall(part)]
+        return np.frombuffer(b"".join(out), "<u4")
 
     def decode(self, ids) -> str:
         """Labels of the arcs, joined by spaces, as a tokenizer file without a decoder has it."""
@@ -160,7 +208,7 @@ def _per_batch(name: str, work):
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id and ids (array of int) for each row of docs; null and empty texts have no ids."""
     docs.sparkSession.sparkContext.addFile(tokenizer)
-    work = lambda a, b: pd.DataFrame({"doc_id": b["doc_id"], "ids": [np.array(a.encode(t), np.int32) for t in b["text"]]})
+    work = lambda a, b: pd.DataFrame({"doc_id": b["doc_id"], "ids": [a.encode(t).astype(np.int32) for t in b["text"]]})
     return docs.select("doc_id", "text").mapInPandas(_per_batch(os.path.basename(tokenizer), work), "doc_id long, ids array<int>")
 
 
@@ -172,20 +220,21 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
         _per_batch(os.path.basename(tokenizer), work), "doc_id long, ids array<int>, decoded string")
 
 
-def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in batches:
-        yield pd.DataFrame({
-            "doc_id": b["doc_id"],
-            "n_tokens": [len(i) for i in b["ids"]],
-            "ids_sha256": [hashlib.sha256(np.asarray(i, "<u4").tobytes()).hexdigest() for i in b["ids"]],
-            "decoded_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in b["decoded"]],
-        })
+def _digested(automaton: Automaton, b: pd.DataFrame) -> pd.DataFrame:
+    """Digests of one text after the other, so that neither ids nor decoded texts pile up."""
+    rows = []
+    for text in b["text"]:
+        ids = automaton.encode(text)
+        rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(automaton.decode(ids).encode()).hexdigest()))
+    return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"]).assign(doc_id=b["doc_id"].to_numpy())[
+        ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]]
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """doc_id, n_tokens and SHA-256 digests of the ids and of the decoded text."""
-    decoded = decode_documents(encode_documents(docs, tokenizer), tokenizer)
-    return decoded.mapInPandas(_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    """doc_id, n_tokens and SHA-256 digests of the ids and of the text decoded from them."""
+    docs.sparkSession.sparkContext.addFile(tokenizer)
+    return docs.select("doc_id", "text").mapInPandas(
+        _per_batch(os.path.basename(tokenizer), _digested), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:

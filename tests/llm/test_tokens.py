@@ -25,7 +25,7 @@ def test_same_ids_and_text_as_the_library(path):
     library, own = Tokenizer.from_file(path), Automaton(json.load(open(path, encoding="utf-8")))
     for text in texts:
         ids = library.encode(text, add_special_tokens=False).ids
-        assert own.encode(text) == ids
+        assert own.encode(text).tolist() == ids
         assert own.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
