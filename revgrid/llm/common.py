@@ -6,7 +6,6 @@ import re
 import uuid
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +35,6 @@ def fold(id_col: str, folds: int):
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
-def word_hashes(words: list[str]) -> np.ndarray:
-    """One 64-bit hash for each word, each distinct word hashed once."""
-    if not words:
-        return np.zeros(0, np.uint64)
-    codes, distinct = pd.factorize(np.array(words, dtype=object))
-    return pd.util.hash_array(np.asarray(distinct, dtype=object), categorize=False)[codes]
-
-
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _FOLDED = np.arange(256)

@@ -15,22 +15,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revgrid.llm.common import WORD, mix64, stored, table, word_hashes
+from revgrid.llm.common import hashed_words, mix64, stored, table
 
 SKETCH = 64
 #: Five standard errors of a 64-value sketch.
 ESTIMATE_SLACK = 0.25
 #: Ratio between the sizes of neighbouring groups of sets.
 SIZE_STEP = 1.03
-_UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+#: Texts hashed in one go.
+TEXTS_AT_ONCE = 500
 
 
-def shingle_set(text: str | None, width: int) -> np.ndarray:
-    """Sorted distinct hashes of the word shingles; a shorter text is one shingle, an empty one none."""
-    h = word_hashes(WORD.findall((text or "").translate(_UPPER)))
+def shingle_sets(texts: pd.Series, width: int) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's word shingles; a shorter text is one shingle, an empty one none."""
+    sets = []
+    for i in range(0, len(texts), TEXTS_AT_ONCE):
+        hashes, counts = hashed_words(pa.array(texts.iloc[i : i + TEXTS_AT_ONCE], pa.large_string()), fold_case=True)
+        sets += [_shingles(h, width) for h in np.split(hashes, np.cumsum(counts)[:-1])]
+    return sets
+
+
+def _shingles(h: np.ndarray, width: int) -> np.ndarray:
     if not len(h):
         return h
     width = min(width, len(h))
@@ -43,7 +52,7 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
 def _sketches(width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            sets = [shingle_set(t, width) for t in b["text"]]
+            sets = shingle_sets(b["text"], width)
             yield pd.DataFrame({
                 "doc_id": b["doc_id"],
                 "n_shingles": [len(s) for s in sets],
@@ -58,7 +67,7 @@ def _sketches(width: int):
 def _full_sets(width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"node": b["node"], "full": [shingle_set(t, width).view(np.int64) for t in b["text"]]})
+            yield pd.DataFrame({"node": b["node"], "full": [s.view(np.int64) for s in shingle_sets(b["text"], width)]})
 
     return run
 
@@ -160,7 +169,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Documents are linked when their sets of `width`-word shingles have a Jaccard similarity of at
     least `percent` / 100. Equal sets form one class first. Each class is then compared with the
-    smallest and largest class of every inverted list it is in; classes of lists that still hold
+    smallest and largest class of every inverted list it is in; classes of longer lists that still hold
     several components are then paired by their full sets. Null and empty texts are linked with nothing.
     Rows that share a doc_id count as one document, linked if any of its texts is.
     """
@@ -172,14 +181,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     )
     keys = _rare_values(nodes, percent)
-    hubs = keys.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
+    hubs = keys.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.count("*").alias("nodes")).where("lo < hi")
     lists = stored(keys.join(hubs, "key"))
     stars = lists.select(F.explode(F.array("lo", "hi")).alias("a"), F.col("node").alias("b")).where("a <> b")
     stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = stored(_confirmed(stars, nodes, docs, width, percent))
     found = components(links)
     open_lists = (
-        lists.select("key", "node").join(found, "node", "left")
+        # With up to three nodes, every pair of the list has met already.
+        lists.where("nodes > 3").select("key", "node").join(found, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     split = open_lists.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
