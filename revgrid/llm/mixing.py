@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revgrid.llm.common import WORD, mix64, stored, table
+from revgrid.llm.common import WORD, mix64, stored, table, unused
 
 BLOCK = 64
 CELL_ROWS = 2000
@@ -137,29 +137,41 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     )
 
 
-def _rebuild(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in batches:
-        texts = []
-        for text, n, pieces in zip(b["text"], b["size"], b["pieces"]):
-            spans = sorted((p["from_word"], p["n_words"], p["times"]) for p in pieces)
-            if sum(s[1] for s in spans) == n and all(s[2] == 1 for s in spans):
-                texts.append(text)
-                continue
-            words = WORD.findall(text)
-            laps = range(max(s[2] for s in spans))
-            texts.append("\n".join(" ".join(w for f, k, t in spans if t > lap for w in words[f : f + k]) for lap in laps))
-        yield b.drop(columns=["size", "pieces"]).assign(text=texts, n_chars=[len(t) for t in texts])
+def _rebuild(size: str, held: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            texts = []
+            for text, n, pieces in zip(b["text"], b[size], b[held]):
+                words = WORD.findall(text or "")
+                spans = sorted((p["from_word"], p["n_words"], p["times"]) for p in pieces)
+                if len(words) != n:
+                    # The pieces are those of another row with this doc_id.
+                    texts.append(None)
+                elif sum(s[1] for s in spans) == n and all(s[2] == 1 for s in spans):
+                    texts.append(text)
+                else:
+                    laps = range(max(s[2] for s in spans))
+                    texts.append("\n".join(" ".join(w for f, k, t in spans if t > lap for w in words[f : f + k]) for lap in laps))
+            kept = [t is not None for t in texts]
+            texts = [t for t in texts if t is not None]
+            yield b[kept].drop(columns=[size, held]).assign(text=texts, n_chars=[len(t) for t in texts])
+
+    return run
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents as the mix takes them, with the columns of docs.
 
     A document keeps the words of its drawn blocks, once per draw; one taken whole and once keeps its
-    text unchanged, and one with no drawn block goes.
+    text unchanged, and one with no drawn block goes. Rows that share a doc_id are told apart by their
+    number of words; those without a doc_id go.
     """
     _, pieces = draw_blocks(docs)
-    per_doc = pieces.groupBy("doc_id", "size").agg(F.collect_set(F.struct("from_word", "n_words", "times")).alias("pieces"))
-    return docs.join(per_doc, "doc_id").mapInPandas(_rebuild, docs.schema)
+    size, held = unused(docs, "size"), unused(docs, "pieces")
+    per_doc = pieces.groupBy(F.col("doc_id").alias("of"), F.col("size").alias(size)).agg(
+        F.collect_set(F.struct("from_word", "n_words", "times")).alias(held))
+    joined = docs.join(per_doc, docs["doc_id"].cast("long") == per_doc["of"])
+    return joined.select(*[docs[c] for c in docs.columns], per_doc[size], per_doc[held]).mapInPandas(_rebuild(size, held), docs.schema)
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

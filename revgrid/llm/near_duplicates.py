@@ -107,7 +107,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int,
         .where(F.size(F.array_intersect(union, shared)) >= F.size(union) * (percent / 100 - ESTIMATE_SLACK))
         .select("a", "b").distinct()
     )
-    wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
+    # Once stored, Spark knows how few these are, and need not shuffle all texts to find theirs.
+    wanted = stored(likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct())
     keyed = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node")
     full = stored(keyed.mapInPandas(_full_sets(width), "node long, full array<long>"))
     fa, fb = (full.select(F.col("node").alias(n), F.col("full").alias("f" + n)) for n in "ab")

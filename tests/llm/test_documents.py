@@ -11,7 +11,7 @@ import pytest
 from revgrid.llm import repeats
 from revgrid.llm.common import WORD, hashed_words
 from revgrid.llm.fingerprints import compare_edits, edited, fingerprint, likeness
-from revgrid.llm.mixing import mix_sources, source_targets
+from revgrid.llm.mixing import mix_sources, mixed_documents, source_targets
 from revgrid.llm.near_duplicates import near_duplicates
 from revgrid.llm.repeats import repeat_digests, without_repeats
 
@@ -131,6 +131,15 @@ def test_mix_comes_near_its_targets(docs):
     assert all(abs(taken - target) <= 130 for (_, target), (taken, _) in by_source.items())
 
 
+def test_mixed_texts_hold_the_words_taken(spark, docs):
+    again = spark.createDataFrame([(3, None, "en", "a", 0, "clash", "clash")], SCHEMA)
+    rows = docs.union(again).withColumnRenamed("component_id", "pieces")
+    taken = {r.doc_id: r.taken for r in mix_sources(rows).where("taken > 0").collect()}
+    mixed = mixed_documents(rows)
+    assert mixed.columns == rows.columns
+    assert {r.doc_id: len(WORD.findall(r.text)) for r in mixed.collect()} == taken
+
+
 def test_targets_share_the_excess():
     assert source_targets([100, 100, 100]) == pytest.approx([200, 250 / 3, 500 / 3])
     assert source_targets([0, 0]) == [0, 0]
