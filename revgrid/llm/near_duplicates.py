@@ -26,6 +26,8 @@ SKETCH = 64
 ESTIMATE_SLACK = 0.25
 #: Ratio between the sizes of neighbouring groups of sets.
 SIZE_STEP = 1.03
+#: Entries of the table that tells how widely shingles are spread (a power of two).
+SPREAD_SLOTS = 2**20
 #: Texts hashed in one go.
 TEXTS_AT_ONCE = 500
 
@@ -65,9 +67,23 @@ def _sketches(width: int):
 
 
 def _full_sets(width: int):
+    """Replace the text of each row by its full shingle set."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"node": b["node"], "full": [s.view(np.int64) for s in shingle_sets(b["text"], width)]})
+            yield b.drop(columns="text").assign(full=[s.view(np.int64) for s in shingle_sets(b["text"], width)])
+
+    return run
+
+
+def _first_shingles(spread: np.ndarray, percent: int):
+    """Order each set from little to widely spread shingles, and keep those that can be the first two sets share."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            first = []
+            for s in b["full"]:
+                order = np.lexsort((s, spread[s & (SPREAD_SLOTS - 1)]))
+                first.append(s[order[: len(s) * (100 - percent) // 100 + 1]])
+            yield pd.DataFrame({"node": b["node"], "component": b["component"], "n": b["full"].map(len), "first": first})
 
     return run
 
@@ -138,24 +154,28 @@ def _rare_values(nodes: DataFrame, percent: int) -> DataFrame:
 def _possible_pairs(nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) of different components that can reach the threshold, from nodes (node, component).
 
-    Shingles are ordered from rare to frequent; those found in one component only come first. The first
-    shingle that two sets share bounds their overlap by what follows it, so only a set's first shingles
-    are posted, by the size of the smaller set: far fewer than all pairs of a large group meet.
+    All sets are ordered alike, from shingles of few components to widespread ones. The first shingle that
+    two sets share bounds their overlap by what follows it, so only a set's first shingles are posted, by the
+    size of the smaller set: far fewer than all pairs of a large group meet. Any common order finds every
+    pair. This one rests on a table of SPREAD_SLOTS sums, whatever the size of the corpus.
     """
     t = percent / 100
     bucket = lambda n: F.floor(F.log(n) / math.log(SIZE_STEP) + 1e-9)
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node")
-    sets = texts.select("node", "text").mapInPandas(_full_sets(width), "node long, full array<long>").join(nodes, "node")
-    values = stored(sets.select("node", "component", F.size("full").alias("n"), F.explode("full").alias("value")))
-    spread = values.groupBy("value").agg(F.count("*").alias("sets"), F.min("component").alias("x"), F.max("component").alias("y"))
-    held = (
-        values.join(spread.where("x < y"), "value").groupBy("node", "component", "n")
-        .agg(F.array_sort(F.collect_list(F.struct("sets", "value"))).alias("held"))
+    # All members of a component count as one holder of the shingles that they share.
+    weights = nodes.join(nodes.groupBy("component").agg((1 / F.count("*")).alias("weight")), "component")
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(weights.select("node", "component", "weight"), "node")
+    sets = stored(texts.mapInPandas(_full_sets(width), "node long, component long, weight double, full array<long>"))
+    slots = (
+        sets.select("weight", F.explode("full").alias("value"))
+        .groupBy(F.pmod("value", F.lit(SPREAD_SLOTS)).alias("slot")).agg(F.sum("weight").alias("holders")).toArrow()
     )
-    alone = F.col("n") - F.size("held")
-    placed = held.select("node", "component", "n", alone.alias("alone"), F.posexplode("held").alias("i", "v"))
-    placed = placed.select("node", "component", "n", "v.value", (F.col("n") - F.col("alone") - F.col("i")).alias("after"))
-    placed = stored(placed.where(F.col("after") >= F.col("n") * t - 1e-6))
+    spread = np.zeros(SPREAD_SLOTS, np.uint8)
+    spread[slots["slot"].to_numpy()] = np.rint(4 * np.log2(1 + slots["holders"].to_numpy()))
+    posted = stored(sets.mapInPandas(_first_shingles(spread, percent), "node long, component long, n long, first array<long>"))
+    placed = posted.select("node", "component", "n", F.posexplode("first").alias("i", "value"))
+    placed = placed.select("node", "component", "n", "value", (F.col("n") - F.col("i")).alias("after"))
+    met = placed.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    placed = stored(placed.join(met.select("value"), "value"))
     small = placed.where(F.col("after") * (1 + t) >= F.col("n") * 2 * t - 1e-6).select(
         "value", bucket(F.col("n")).alias("bucket"), *(F.col(c).alias(c + "_s") for c in ("node", "component", "n", "after")))
     large = placed.withColumn("bucket", F.explode(F.sequence(bucket(F.greatest(F.col("n") * t, F.lit(1.0))), bucket(F.col("n")))))
