@@ -13,6 +13,7 @@ from revgrid.llm.common import WORD, hashed_words
 from revgrid.llm.fingerprints import compare_edits, edited, fingerprint, likeness
 from revgrid.llm.mixing import mix_sources, mixed_documents, source_targets
 from revgrid.llm.near_duplicates import near_duplicates
+from revgrid.llm.pages import extract_text, main_text
 from revgrid.llm.repeats import repeat_digests, without_repeats
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component_id string, size string"
@@ -163,3 +164,26 @@ def test_fingerprints_follow_the_next_document(docs, texts):
 def test_empty_and_repeated_rows(spark, docs, operator):
     assert operator(docs.limit(0)).count() == 0
     assert operator(docs.union(docs)).count() == 2 * docs.count()
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p class=ad>Buy<p>Body text", "Body text"),
+    ("<ul><li class=menu>Home<li>About</ul><p>Real text here</p>", "About\n\nReal text here"),
+    ("<head><title>Name</title><p>Body", "Body"),
+    ("<table><tr><td class=ad>Buy<td>Cell</table>End", "Cell\n\nEnd"),
+    ("<article><p class='market share'>Kept</p><p class='ad banner'>Buy</p></article>", "Kept"),
+    ("<div class='post has-sidebar'><p>Kept</p></div>", "Kept"),
+    ("<p title=it's>Plain</p>", "Plain"),
+    ("<p title='a > b'>Plain <b>text", "Plain text"),
+])
+def test_page_text_with_left_out_end_tags_and_loose_names(page, text):
+    assert main_text(page) == text
+
+
+def test_every_page_has_a_row(spark):
+    long = "<p>" + "word " * 100_000
+    rows = [(1, "u", "<p>A &amp; b", "x"), (1, "u", "<p>A &amp; b", "x"), (2, None, None, "y"), (3, "v", "", None), (4, "w", long, "z")]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string, text string")
+    got = sorted((r.page_id, r.text, r.n_chars) for r in extract_text(pages).collect())
+    assert got == [(1, "A & b", 5), (1, "A & b", 5), (2, "", 0), (3, "", 0), (4, ("word " * 100_000).strip(), 499_999)]
+    assert extract_text(pages.limit(0)).collect() == []
