@@ -7,6 +7,8 @@ is never larger than the history, whatever the product sells.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ from revgrid.operators.intake import PRODUCT_FEED_INTAKE_SQL
 # Steps into which each doubling of revenue is cut when products are ranked.
 STEPS_PER_DOUBLING = 64
 
+# Forecasts: days after which a sale counts half towards a product's share, days that set the overall
+# level, whole weeks that set the shape of a week, and units from which a day is a bulk order to ignore.
+SHARE_HALF_LIFE = 240
+LEVEL_DAYS = 28
+SHAPE_WEEKS = 12
+BULK_UNITS = 10_000
+
 
 def demand_features(days: DataFrame) -> DataFrame:
     """Features of each product and day (sku_id, date_id, sales) that look only at the product's earlier days.
@@ -141,6 +150,45 @@ def revenue_at_daily_prices(products: DataFrame, daily: DataFrame, offers: DataF
         F.col("offer.received_at").alias("price_since"))
 
 
+def demand_forecast(products: DataFrame, daily: DataFrame, window: DateWindow, start: dt.date, days: int = 31) -> DataFrame:
+    """Predicted units of each product for each of ``days`` days from ``start`` on, next to the real ones.
+
+    Single products sell too little for a model of their own. The forecast is
+    therefore the recent level of all sales, times the usual shape of a week,
+    times the product's share of sales, in which older days count less. It is
+    learnt from the window's days before ``start`` alone. ``sales`` is null for
+    days that the window does not reach; products never sold get 0.
+    """
+    known = (start - window.start).days
+    weeks = min(SHAPE_WEEKS, known // 7)
+    ago = lambda day: F.datediff(F.lit(start), day)
+    sold = selling_days(products, daily)
+    past = F.filter("sold", lambda s: (s.date_id >= F.lit(window.start)) & (s.date_id < F.lit(start)) & (s.sales <= BULK_UNITS))
+    weigh = lambda day, units: units * F.pow(F.lit(0.5), ago(day) / SHARE_HALF_LIFE)
+
+    by_day = sold.select(F.explode(past).alias("s")).groupBy("s.date_id").agg(F.sum("s.sales").alias("units"))
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("units"))), F.lit(0))
+    shaping = ago("date_id") <= 7 * weeks
+    market = by_day.agg(
+        F.sum(weigh("date_id", F.col("units"))).alias("weighed"),
+        (total(ago("date_id") <= LEVEL_DAYS) / max(1, min(LEVEL_DAYS, known))).alias("level"),
+        total(shaping).alias("all_week"),
+        F.array(*[total(shaping & (F.weekday("date_id") == k)) for k in range(7)]).alias("weekdays"),
+    )
+    coming = F.explode(F.sequence(F.lit(start), F.lit(start + dt.timedelta(days - 1)))).alias("date_id")
+    shape = F.coalesce(F.try_divide(7 * F.get("weekdays", F.weekday("date_id")), "all_week"), F.lit(1.0))
+    # One row per day of the forecast.
+    rates = market.select("*", coming).select("date_id", F.try_divide(F.col("level") * shape, "weighed").alias("rate"))
+
+    own = F.aggregate(past, F.lit(0.0), lambda sum_, s: sum_ + weigh(s.date_id, s.sales))
+    real = F.map_from_entries(F.filter("sold", lambda s: s.date_id >= F.lit(start)))
+    rows = sold.select("sku_id", own.alias("own"), real.alias("real"), coming).join(F.broadcast(rates), "date_id")
+    units = F.coalesce(F.try_element_at("real", "date_id"), F.lit(0).cast("long"))
+    return rows.select(
+        "sku_id", "date_id", F.when(window.contains("date_id"), units).alias("sales"),
+        F.coalesce(F.col("own") * F.col("rate"), F.lit(0.0)).alias("forecast"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the curated revenue of 2024-01-01 to 2025-03-31.
 

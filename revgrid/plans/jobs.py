@@ -34,6 +34,7 @@ from revgrid.streaming import queries as streams
 BUILD_WINDOW = DateWindow("2025-01-01", "2025-02-01")
 PUBLISHED_WINDOW = DateWindow("2024-12-01", "2025-01-01")
 BACKFILL_SPAN = DateWindow("2024-01-01", "2025-04-01")
+FORECAST_START = dt.date(2025, 3, 1)
 AS_OF = dt.datetime(2025, 4, 8, 12, 0, 0)
 
 
@@ -266,6 +267,11 @@ def idle_products(spark, d, span=BACKFILL_SPAN):
     return demand.idle_products(*_history(spark, d, span), span)
 
 
+def demand_forecast(spark, d, span=BACKFILL_SPAN, start=FORECAST_START):
+    """Units expected of every product on each of 31 days, next to the real ones of that held-back month."""
+    return demand.demand_forecast(*_history(spark, d, span), span, start)
+
+
 def monthly_revenue_report(spark, d, span=BACKFILL_SPAN):
     """Units, revenue, growth, share and rank of every product in every month."""
     return demand.monthly_revenue_report(*_history(spark, d, span), span)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,40 @@ def test_idle_stretches(spark):
     }
 
 
+def test_forecast_follows_the_week_and_only_the_past(spark):
+    products = spark.createDataFrame([(1, 2.0), (2, 3.0), (3, 1.0)], "sku_id long, price double")
+    window = DateWindow("2025-01-01", "2025-04-01")
+    start = dt.date(2025, 3, 5)
+    before = [window.start + dt.timedelta(n) for n in range(63)]
+    history = [(sku, date, units * (4 if date.weekday() == 5 else 1)) for date in before for sku, units in ((1, 10), (2, 30))]
+    later = [(1, start, 7), (3, start, 500)]
+    sold = lambda rows: spark.createDataFrame(rows, "sku_id long, date_id date, sales long")
+    rows = demand.demand_forecast(products, sold(history + later), window, start).collect()
+    got = {(r.sku_id, r.date_id): r for r in rows}
+    assert len(got) == len(rows) == 3 * 31
+    for (sku, date), r in got.items():
+        usual = {1: 10, 2: 30, 3: 0}[sku]
+        assert r.forecast == pytest.approx(usual * (4 if date.weekday() == 5 else 1))
+        assert r.sales == (None if date >= dt.date(2025, 4, 1) else {(1, start): 7, (3, start): 500}.get((sku, date), 0))
+    nothing = demand.demand_forecast(products, sold([]), window, start).collect()
+    assert len(nothing) == 93 and {r.forecast for r in nothing} == {0.0}
+    first_day = demand.demand_forecast(products, sold(later), window, window.start).collect()
+    assert {r.forecast for r in first_day} == {0.0}
+
+
+def test_forecast_beats_the_mean_of_the_last_weeks(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    rows = jobs.demand_forecast(spark, folder).toPandas()
+    days = jobs.demand_features(spark, folder)
+    plain = days.groupBy("sku_id").agg(
+        F.max("sales").alias("most"), F.max(F.when(F.col("date_id") == "2025-03-01", F.col("mean_28"))).alias("plain"))
+    rows = rows.merge(plain.where("most <= 10000").toPandas(), on="sku_id")
+    assert rows.sku_id.nunique() > 1000
+    for key in ("sku_id", "date_id"):
+        total = rows.groupby(key)[["sales", "forecast", "plain"]].sum()
+        assert (total.forecast - total.sales).abs().sum() <= 0.95 * (total.plain - total.sales).abs().sum()
+
+
 def test_ranks_equal_a_plain_rank(spark):
     rows = spark.range(3000).select(
         F.expr("id % 3").alias("month"), F.expr("CASE WHEN id % 5 = 0 THEN 0D ELSE round(exp(pmod(xxhash64(id), 900) / 50D), 2) END").alias("v"))
