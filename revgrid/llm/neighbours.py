@@ -19,6 +19,7 @@ from revgrid.llm.common import stored, table
 
 PIVOTS = 128
 ORDERED = 24
+#: Rows measured at first for each query in a batch.
 CANDIDATES = 600
 QUERY_BLOCK = 8192
 
@@ -37,6 +38,32 @@ def pivot_order(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(d, axis=1, kind="stable")[:, : min(ORDERED, len(pivots))]
 
 
+def _measured(ranked: np.ndarray, rows: np.ndarray, x: np.ndarray, own: int, query: np.ndarray, k: int):
+    """The k nearest of the ranked rows and their distances.
+
+    Reads on, twice as far each time, until a further stretch holds none of the k nearest: where the ranking tells
+    little, that may be all rows.
+    """
+    top, score = np.zeros(0, np.int64), np.zeros(0)
+    start, end = 0, CANDIDATES
+    while start < len(ranked):
+        more = ranked[start:end]
+        more = more[rows[more] != own]
+        met = np.r_[top, more]
+        distance = np.r_[score, np.sqrt(((x[more] - query) ** 2).sum(1))]
+        if len(met) > k:
+            # Ties at the edge stay, for the smaller id to win.
+            near = distance <= np.partition(distance, k - 1)[k - 1]
+            met, distance = met[near], distance[near]
+        best = np.lexsort((rows[met], distance))[:k]
+        settled = start and np.array_equal(met[best], top)
+        top, score = met[best], distance[best]
+        if settled:
+            break
+        start, end = end, 2 * end
+    return top, score
+
+
 def _search(pivots: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         asked = pivot_order(queries, pivots)
@@ -57,15 +84,8 @@ def _search(pivots: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int):
                     files = slice(ends[p], ends[p + 1])
                     # A pivot missing from an order counts as standing just after its end.
                     gain[post_row[files]] += (depth - rank) + (depth - post_rank[files]) - np.abs(rank - post_rank[files])
-                best = np.arange(len(rows))
-                if len(rows) > CANDIDATES:
-                    edge = np.partition(gain, len(rows) - CANDIDATES)[len(rows) - CANDIDATES]
-                    above, level = np.flatnonzero(gain > edge), np.flatnonzero(gain == edge)
-                    best = np.r_[above, level[: CANDIDATES - len(above)]]
-                best = best[rows[best] != ids[q]]
-                score = np.sqrt(((x[best] - queries[q]) ** 2).sum(1))
-                top = np.lexsort((rows[best], score))[:k]
-                out.append(pd.DataFrame({"query_id": ids[q], "vec_id": rows[best[top]], "score": score[top]}))
+                top, score = _measured(np.argsort(-gain, kind="stable"), rows, x, ids[q], queries[q], k)
+                out.append(pd.DataFrame({"query_id": ids[q], "vec_id": rows[top], "score": score}))
             yield pd.concat(out)
 
     return run

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from revgrid.llm import language, neighbours, pages, quality, toxicity
@@ -96,6 +97,20 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+def test_neighbours_recall_where_pivots_tell_little():
+    """A full batch of vectors without structure."""
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(10_000, 64))
+    asked = np.arange(0, len(x), 200)
+    batch = pd.DataFrame({"vec_id": np.arange(len(x)), "vector": list(x)})
+    got = pd.concat(neighbours._search(x[1 : neighbours.PIVOTS + 1], asked, x[asked], 10)(iter([batch])))
+    right = 0
+    for q in asked:
+        best = np.argsort(((x - x[q]) ** 2).sum(1))[1:11]
+        right += len(set(best) & set(got.vec_id[got.query_id == q]))
+    assert right / (10 * len(asked)) >= 0.9
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<p>", ""), ("plain &amp; simple", "plain & simple"),
     ("<nav><a>Home</a></nav><article><h1>T</h1><p>One<br>two <b>th</b>ree<p>Four</article><div class='comments'><p>Hi</div>", "T\n\nOne two three\n\nFour"),
