@@ -19,6 +19,8 @@ from revgrid.llm.common import WORD, mix64, stored, table, unused
 BLOCK = 64
 CELL_ROWS = 2000
 SHARD_SLOTS = 8192
+#: Shards that one task draws.
+TASK_SHARDS = 32
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 REPEATS = 2
@@ -78,6 +80,19 @@ def _shard_counts(total: int, source_no: int, shards: int) -> np.ndarray:
     return np.random.default_rng(source_no).multinomial(total, np.full(shards, 1 / shards))
 
 
+def _deal(shards: int):
+    """Each shard's range of slots of every source."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for r in b.itertuples(index=False):
+                counts = _shard_counts(r.wanted, r.source_no, shards)
+                end = np.cumsum(counts)
+                dealt = pd.DataFrame({"shard": np.arange(shards), "first_slot": end - counts, "end_slot": end})
+                yield dealt[counts > 0].assign(source_no=r.source_no, blocks=r.blocks)
+
+    return run
+
+
 def draw_blocks(docs: DataFrame, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
     """Per-document sizes and targets, and the pieces of documents in blocks with their draws.
 
@@ -90,18 +105,15 @@ def draw_blocks(docs: DataFrame, block: int = BLOCK) -> tuple[DataFrame, DataFra
     per_source = sorted(sized.groupBy("source").agg(F.sum("size").alias("n"), F.count("*").alias("rows")).collect(),
                         key=lambda r: (r.source is None, r.source or ""))
     targets = source_targets([r.n for r in per_source])
-    rows, slots = [], []
-    total = sum(targets)
-    shards = max(1, int(total / block / SHARD_SLOTS))
+    rows = []
+    shards = max(1, int(sum(targets) / block / SHARD_SLOTS))
     for i, (r, t) in enumerate(zip(per_source, targets)):
         blocks = -(-r.n // block)
-        rows.append((i, r.source, r.n, float(t), max(1, r.rows // CELL_ROWS)))
-        if blocks:
-            wanted = min(REPEATS * blocks, round(t * blocks / r.n))
-            ends = np.cumsum(_shard_counts(wanted, i, shards)).tolist()
-            slots += [(i, blocks, s, a, b) for s, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
-    spark = docs.sparkSession
-    sources = spark.createDataFrame(rows, "source_no int, source string, source_size long, target double, cells long")
+        wanted = min(REPEATS * blocks, round(t * blocks / r.n)) if blocks else 0
+        rows.append((i, r.source, r.n, float(t), max(1, r.rows // CELL_ROWS), blocks, wanted))
+    schema = "source_no int, source string, source_size long, target double, cells long, blocks long, wanted long"
+    plan = docs.sparkSession.createDataFrame(rows, schema)
+    sources = plan.drop("blocks", "wanted")
     joined = sized.join(F.broadcast(sources), sized.source.eqNullSafe(sources.source)).drop("source")
     placed = joined.withColumn("cell", F.pmod(F.xxhash64("doc_id", "size"), F.col("cells")))
     cells = placed.groupBy("source_no", "cell").agg(F.sum("size").alias("cell_size"))
@@ -116,9 +128,13 @@ def draw_blocks(docs: DataFrame, block: int = BLOCK) -> tuple[DataFrame, DataFra
         starts.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
         .select("source_no", "block", "doc_id", "size", (lo - F.col("start")).alias("from_word"), (hi - lo).alias("n_words"))
     )
-    plan = spark.createDataFrame(slots, "source_no int, blocks long, shard long, first_slot long, end_slot long")
-    drawn = plan.repartition("source_no", "shard").mapInPandas(_draw, "source_no int, block long, lap long, shard long")
-    times = drawn.groupBy("source_no", "block").agg(F.count("*").alias("times"))
+    dealt = plan.select("source_no", "blocks", "wanted").mapInPandas(
+        _deal(shards), "source_no int, blocks long, shard long, first_slot long, end_slot long")
+    # A set number of partitions, as Spark would merge these few rows into one task, which then drew every block.
+    dealt = dealt.repartition(shards // TASK_SHARDS + 1, "source_no", "shard")
+    drawn = dealt.mapInPandas(_draw, "source_no int, block long, lap long, shard long")
+    # A row of dealt slots becomes thousands of blocks. Spark judges by the former and would broadcast the latter.
+    times = drawn.groupBy("source_no", "block").agg(F.count("*").alias("times")).hint("merge")
     taken = pieces.join(times, ["source_no", "block"]).select("doc_id", "size", "from_word", "n_words", "times")
     return joined.select("doc_id", "size", "source_size", "target"), taken
 

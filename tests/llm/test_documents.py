@@ -11,7 +11,7 @@ import pytest
 from revgrid.llm import repeats
 from revgrid.llm.common import WORD, hashed_words
 from revgrid.llm.fingerprints import compare_edits, edited, fingerprint, likeness
-from revgrid.llm.mixing import mix_sources, mixed_documents, source_targets
+from revgrid.llm.mixing import draw_blocks, mix_sources, mixed_documents, source_targets
 from revgrid.llm.near_duplicates import near_duplicates
 from revgrid.llm.pages import extract_text, main_text
 from revgrid.llm.repeats import repeat_digests, without_repeats
@@ -132,6 +132,14 @@ def test_mix_comes_near_its_targets(docs):
     assert all(abs(taken - target) <= 130 for (_, target), (taken, _) in by_source.items())
 
 
+def test_drawn_blocks_are_never_broadcast(docs):
+    """The few rows that deal the slots stand for every block of the corpus."""
+    _, pieces = draw_blocks(docs)
+    assert pieces.collect()
+    plan = pieces._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin [source_no" in plan
+
+
 def test_mixed_texts_hold_the_words_taken(spark, docs):
     again = spark.createDataFrame([(3, None, "en", "a", 0, "clash", "clash")], SCHEMA)
     rows = docs.union(again).withColumnRenamed("component_id", "pieces")
