@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-import uuid
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revgrid.sources.storage import stored
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -17,19 +18,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write df once to the shared checkpoint folder and read it back, so lost executors cost no replay."""
-    spark = df.sparkSession
-    base = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    path = f"{base.rstrip('/')}/stored-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def fold(id_col: str, folds: int):
     """Stable fold of a row, from the CRC-32 of its id as text."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revgrid.functions.dates import DateWindow
 from revgrid.operators import revenue as rev
+from revgrid.operators.intake import sales_intake
 
 JAN = DateWindow("2025-01-01", "2025-02-01")
 HOT = 10004242
@@ -39,3 +40,17 @@ def test_hot_sku_build_is_exact_and_pre_aggregated(spark):
     # The plan sums map-side (partial_sum above); the hot SKU ends as one row per day.
     hot_rows = rev.with_order_day(lines).where(F.col("sku_id") == HOT).count()
     assert daily.where(F.col("sku_id") == HOT).count() <= 31 < hot_rows
+
+
+def _shuffles_lines(df) -> bool:
+    """Whether the plan, before it runs, deals rows with an order id to tasks by SKU."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_intake_never_gathers_the_lines_of_a_hot_sku(spark):
+    lines = _lines(spark, 3000)
+    product = spark.createDataFrame([(i, "p", 1.0) for i in range(1, 501)], "sku_id bigint, sku_description string, price double")
+    split = sales_intake(lines, product, dt.date(2025, 4, 8))
+    assert not _shuffles_lines(split)
+    assert split.where(F.array_contains("reasons", "sku_unknown")).count() == 1000 == split.where(F.col("sku_id") == HOT).count()
