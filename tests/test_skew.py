@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from revgrid.functions.dates import DateWindow
 from revgrid.operators import revenue as rev
 from revgrid.operators.intake import sales_intake
+from revgrid.operators.profiling import orphan_rows
 
 JAN = DateWindow("2025-01-01", "2025-02-01")
 HOT = 10004242
@@ -54,3 +55,11 @@ def test_intake_never_gathers_the_lines_of_a_hot_sku(spark):
     split = sales_intake(lines, product, dt.date(2025, 4, 8))
     assert not _shuffles_lines(split)
     assert split.where(F.array_contains("reasons", "sku_unknown")).count() == 1000 == split.where(F.col("sku_id") == HOT).count()
+
+
+def test_orphan_search_never_gathers_the_lines_of_a_hot_sku(spark):
+    lines = _lines(spark, 3000)
+    product = spark.createDataFrame([(HOT, "hot", 2.0), (1, "p", 1.0)], "sku_id bigint, sku_description string, price double")
+    orphans = orphan_rows(lines, product, "sku_id")
+    assert not _shuffles_lines(orphans)
+    assert orphans.count() == lines.where(~F.col("sku_id").isin(HOT, 1)).count() > 0
