@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from revgrid.sources.storage import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Texts worked on in one go.
+TEXTS_AT_ONCE = 500
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +26,13 @@ def fold(id_col: str, folds: int):
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
+def few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most TEXTS_AT_ONCE at a time, so that a task holds what it makes of few texts."""
+    for b in batches:
+        for i in range(0, b.num_rows, TEXTS_AT_ONCE):
+            yield b.slice(i, TEXTS_AT_ONCE)
+
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _FOLDED = np.arange(256)

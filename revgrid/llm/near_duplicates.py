@@ -14,12 +14,11 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revgrid.llm.common import hashed_words, mix64, stored, table
+from revgrid.llm.common import few_texts, hashed_words, mix64, stored, table
 
 SKETCH = 64
 #: Five standard errors of a 64-value sketch.
@@ -28,17 +27,18 @@ ESTIMATE_SLACK = 0.25
 SIZE_STEP = 1.03
 #: Entries of the table that tells how widely shingles are spread (a power of two).
 SPREAD_SLOTS = 2**20
-#: Texts hashed in one go.
-TEXTS_AT_ONCE = 500
 
 
-def shingle_sets(texts: pd.Series, width: int) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's word shingles; a shorter text is one shingle, an empty one none."""
-    sets = []
-    for i in range(0, len(texts), TEXTS_AT_ONCE):
-        hashes, counts = hashed_words(pa.array(texts.iloc[i : i + TEXTS_AT_ONCE], pa.large_string()), fold_case=True)
-        sets += [_shingles(h, width) for h in np.split(hashes, np.cumsum(counts)[:-1])]
-    return sets
+    hashes, counts = hashed_words(texts, fold_case=True)
+    return [_shingles(h, width) for h in np.split(hashes, np.cumsum(counts)[:-1])]
+
+
+def _arrays(sets: list[np.ndarray]) -> pa.Array:
+    """A column of arrays of longs."""
+    ends = np.cumsum([0, *map(len, sets)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
 
 
 def _shingles(h: np.ndarray, width: int) -> np.ndarray:
@@ -52,38 +52,41 @@ def _shingles(h: np.ndarray, width: int) -> np.ndarray:
 
 
 def _sketches(width: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in few_texts(batches):
             sets = shingle_sets(b["text"], width)
-            yield pd.DataFrame({
+            yield pa.RecordBatch.from_pydict({
                 "doc_id": b["doc_id"],
-                "n_shingles": [len(s) for s in sets],
-                "set_a": [int(np.bitwise_xor.reduce(s).view(np.int64)) if len(s) else 0 for s in sets],
-                "set_b": [int(mix64(s + np.uint64(1)).sum().view(np.int64)) if len(s) else 0 for s in sets],
-                "sketch": [s[:SKETCH].view(np.int64) for s in sets],
+                "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                "set_a": pa.array([int(np.bitwise_xor.reduce(s).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
+                "set_b": pa.array([int(mix64(s + np.uint64(1)).sum().view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
+                "sketch": _arrays([s[:SKETCH] for s in sets]),
             })
 
     return run
 
 
 def _full_sets(width: int):
-    """Replace the text of each row by its full shingle set."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield b.drop(columns="text").assign(full=[s.view(np.int64) for s in shingle_sets(b["text"], width)])
+    """Replace the text of each row, its last column, by its full shingle set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in few_texts(batches):
+            full = _arrays(shingle_sets(b["text"], width))
+            yield pa.RecordBatch.from_arrays([*b.columns[:-1], full], [*b.schema.names[:-1], "full"])
 
     return run
 
 
 def _first_shingles(spread: np.ndarray, percent: int):
     """Order each set from little to widely spread shingles, and keep those that can be the first two sets share."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in few_texts(batches):
+            sizes = b["full"].value_lengths().to_numpy()
             first = []
-            for s in b["full"]:
+            for s in np.split(b["full"].flatten().to_numpy(), np.cumsum(sizes)[:-1]):
                 order = np.lexsort((s, spread[s & (SPREAD_SLOTS - 1)]))
                 first.append(s[order[: len(s) * (100 - percent) // 100 + 1]])
-            yield pd.DataFrame({"node": b["node"], "component": b["component"], "n": b["full"].map(len), "first": first})
+            n = pa.array(sizes, pa.int64())
+            yield pa.RecordBatch.from_pydict({"node": b["node"], "component": b["component"], "n": n, "first": _arrays(first)})
 
     return run
 
@@ -125,8 +128,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int,
     )
     # Once stored, Spark knows how few these are, and need not shuffle all texts to find theirs.
     wanted = stored(likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct())
-    keyed = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node")
-    full = stored(keyed.mapInPandas(_full_sets(width), "node long, full array<long>"))
+    keyed = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node").select("node", "text")
+    full = stored(keyed.mapInArrow(_full_sets(width), "node long, full array<long>"))
     fa, fb = (full.select(F.col("node").alias(n), F.col("full").alias("f" + n)) for n in "ab")
     common = F.size(F.array_intersect("fa", "fb"))
     return (
@@ -163,15 +166,15 @@ def _possible_pairs(nodes: DataFrame, docs: DataFrame, width: int, percent: int)
     bucket = lambda n: F.floor(F.log(n) / math.log(SIZE_STEP) + 1e-9)
     # All members of a component count as one holder of the shingles that they share.
     weights = nodes.join(nodes.groupBy("component").agg((1 / F.count("*")).alias("weight")), "component")
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(weights.select("node", "component", "weight"), "node")
-    sets = stored(texts.mapInPandas(_full_sets(width), "node long, component long, weight double, full array<long>"))
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(weights, "node").select("node", "component", "weight", "text")
+    sets = stored(texts.mapInArrow(_full_sets(width), "node long, component long, weight double, full array<long>"))
     slots = (
         sets.select("weight", F.explode("full").alias("value"))
         .groupBy(F.pmod("value", F.lit(SPREAD_SLOTS)).alias("slot")).agg(F.sum("weight").alias("holders")).toArrow()
     )
     spread = np.zeros(SPREAD_SLOTS, np.uint8)
     spread[slots["slot"].to_numpy()] = np.rint(4 * np.log2(1 + slots["holders"].to_numpy()))
-    posted = stored(sets.mapInPandas(_first_shingles(spread, percent), "node long, component long, n long, first array<long>"))
+    posted = stored(sets.mapInArrow(_first_shingles(spread, percent), "node long, component long, n long, first array<long>"))
     placed = posted.select("node", "component", "n", F.posexplode("first").alias("i", "value"))
     placed = placed.select("node", "component", "n", "value", (F.col("n") - F.col("i")).alias("after"))
     met = placed.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
@@ -196,7 +199,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     schema = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = stored(docs.mapInPandas(_sketches(width), schema))
+    rows = stored(docs.mapInArrow(_sketches(width), schema))
     nodes = stored(
         rows.where("n_shingles > 0").groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))

@@ -13,10 +13,11 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revgrid.llm.common import WORD, fold, labelled_sample, table
+from revgrid.llm.common import WORD, few_texts, fold, labelled_sample, table
 
 SAMPLE_ROWS = 20_000
 BINS, PAIR_BINS = 32, 8
@@ -143,13 +144,13 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """docs with a column quality_score added (0 to 1, higher is better)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            x = np.array([features(t) for t in b["text"]]).reshape(-1, len(FEATURES))
-            yield b.assign(quality_score=shared.value.score(x))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in few_texts(batches):
+            x = np.array([features(t) for t in b["text"].to_pylist()]).reshape(-1, len(FEATURES))
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(shared.value.score(x))], [*b.schema.names, "quality_score"])
 
     added = docs.drop("quality_score").withColumn("quality_score", F.lit(0.0))
-    return docs.drop("quality_score").mapInPandas(run, added.schema)
+    return docs.drop("quality_score").mapInArrow(run, added.schema)
 
 
 def quality_documents(spark: SparkSession, folder: str) -> DataFrame:

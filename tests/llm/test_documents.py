@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from revgrid.llm import repeats
-from revgrid.llm.common import WORD, hashed_words
+from revgrid.llm.common import TEXTS_AT_ONCE, WORD, few_texts, hashed_words
 from revgrid.llm.fingerprints import compare_edits, edited, fingerprint, likeness
 from revgrid.llm.mixing import draw_blocks, mix_sources, mixed_documents, source_targets
 from revgrid.llm.near_duplicates import near_duplicates
@@ -75,6 +75,13 @@ def test_words_are_hashed_as_they_are(texts):
         assert len(set(zip(flat, hashes.tolist()))) == len(set(flat)) == len(set(hashes.tolist()))
 
 
+def test_batches_are_worked_on_in_small_parts():
+    batch = pa.RecordBatch.from_pydict({"text": [str(i) for i in range(2 * TEXTS_AT_ONCE + 1)]})
+    parts = list(few_texts(iter([batch, batch.slice(0, 0)])))
+    assert [p.num_rows for p in parts] == [TEXTS_AT_ONCE, TEXTS_AT_ONCE, 1]
+    assert pa.Table.from_batches(parts)["text"].to_pylist() == batch["text"].to_pylist()
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, 3, 85).collect()}
     assert got == _groups(texts, 3, 85)
