@@ -27,10 +27,16 @@ def fold(id_col: str, folds: int):
 
 
 def few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, at most TEXTS_AT_ONCE at a time, so that a task holds what it makes of few texts."""
+    """The same rows, at most TEXTS_AT_ONCE at a time, so that a task holds what it makes of few texts.
+
+    At the end, Arrow's spare memory goes back to the system; the worker process outlives the task.
+    """
+    b = None
     for b in batches:
         for i in range(0, b.num_rows, TEXTS_AT_ONCE):
             yield b.slice(i, TEXTS_AT_ONCE)
+    del b
+    pa.default_memory_pool().release_unused()
 
 
 _SPACE = np.zeros(256, bool)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from revgrid.llm.common import table
 
-#: Encoded words and worked-out arcs that a worker keeps. Of a full table of words, those used again stay.
+#: Encoded words and worked-out arcs that a task keeps. Of a full table of words, those used again stay.
 CACHED_WORDS = 200_000
 CACHED_ARCS = 250_000
 ROWS_AT_ONCE = 500
@@ -185,20 +185,21 @@ class Automaton:
         return " ".join(map(self.labels.__getitem__, np.asarray(ids, np.int64).tolist()))
 
 
-_loaded: dict[str, Automaton] = {}
-
-
 def _automaton(name: str) -> Automaton:
-    if name not in _loaded:
-        with open(SparkFiles.get(name), encoding="utf-8") as f:
-            _loaded[name] = Automaton(json.load(f))
-    return _loaded[name]
+    with open(SparkFiles.get(name), encoding="utf-8") as f:
+        return Automaton(json.load(f))
 
 
 def _per_batch(name: str, work):
+    """Work on few rows at a time, with an automaton that goes when the task ends.
+
+    Python workers outlive their tasks. One that kept the automaton and its words would hold them
+    beside whatever the next steps need.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton = _automaton(name)
+        automaton = None
         for b in batches:
+            automaton = automaton or _automaton(name)
             for i in range(0, len(b), ROWS_AT_ONCE):
                 yield work(automaton, b.iloc[i : i + ROWS_AT_ONCE])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import random
@@ -34,3 +35,13 @@ def test_null_empty_and_no_rows(spark, path):
     got = decode_documents(encode_documents(docs, path), path).collect()
     assert sorted((r.doc_id, len(r.ids), r.decoded) for r in got) == [(1, 0, ""), (2, 0, ""), (2, 2, "hello</w> hello</w>")]
     assert encode_documents(docs.limit(0), path).count() == 0
+
+
+def test_a_worker_keeps_no_automaton_after_its_task(spark, path):
+    def kept(batches):
+        for b in batches:
+            yield b.assign(id=sum(isinstance(x, Automaton) for x in gc.get_objects()))
+
+    docs = spark.range(0, 32, 1, 16).selectExpr("id AS doc_id", "'some words' AS text")
+    assert encode_documents(docs, path).count() == 32
+    assert spark.range(0, 32, 1, 16).mapInPandas(kept, "id long").groupBy().max("id").first()[0] == 0
