@@ -63,3 +63,29 @@ def test_orphan_search_never_gathers_the_lines_of_a_hot_sku(spark):
     orphans = orphan_rows(lines, product, "sku_id")
     assert not _shuffles_lines(orphans)
     assert orphans.count() == lines.where(~F.col("sku_id").isin(HOT, 1)).count() > 0
+
+
+def _splits_a_hot_sku(spark, search) -> bool:
+    """Whether Spark splits a hot SKU's lines over tasks when the unknown SKUs are too many to broadcast."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = search()
+        found.collect()
+        return "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_intake_splits_a_hot_sku_among_many_unknown_ones(spark):
+    lines = _lines(spark, 60_000)
+    product = spark.createDataFrame([(HOT, "hot", 2.0)], "sku_id bigint, sku_description string, price double")
+    assert _splits_a_hot_sku(spark, lambda: sales_intake(lines, product, dt.date(2025, 4, 8)))
