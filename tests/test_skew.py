@@ -85,6 +85,12 @@ def _splits_a_hot_sku(spark, search) -> bool:
             spark.conf.set(key, value)
 
 
+def test_orphan_search_splits_a_hot_sku_among_many_unknown_ones(spark):
+    lines = _lines(spark, 60_000)
+    product = spark.createDataFrame([(HOT, "hot", 2.0)], "sku_id bigint, sku_description string, price double")
+    assert _splits_a_hot_sku(spark, lambda: orphan_rows(lines, product, "sku_id"))
+
+
 def test_intake_splits_a_hot_sku_among_many_unknown_ones(spark):
     lines = _lines(spark, 60_000)
     product = spark.createDataFrame([(HOT, "hot", 2.0)], "sku_id bigint, sku_description string, price double")
