@@ -39,6 +39,14 @@ def few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pa.default_memory_pool().release_unused()
 
 
+def with_texts(b: pa.RecordBatch, texts: list[str | None]) -> pa.RecordBatch:
+    """The rows with other texts, and n_chars to match."""
+    for name, values in (("text", texts), ("n_chars", [None if t is None else len(t) for t in texts])):
+        field = b.schema.field(name)
+        b = b.set_column(b.schema.get_field_index(name), field, pa.array(values, field.type))
+    return b
+
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _FOLDED = np.arange(256)

@@ -11,10 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revgrid.llm.common import WORD, mix64, stored, table, unused
+from revgrid.llm.common import WORD, few_texts, mix64, stored, table, unused, with_texts
 
 BLOCK = 64
 CELL_ROWS = 2000
@@ -70,9 +71,10 @@ def _draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"source_no": r.source_no, "block": block, "lap": lap, "shard": r.shard})
 
 
-def _sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in batches:
-        yield pd.DataFrame({"doc_id": b["doc_id"], "source": b["source"], "size": [len(WORD.findall(t or "")) for t in b["text"]]})
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in few_texts(batches):
+        sizes = pa.array([len(WORD.findall(t or "")) for t in b["text"].to_pylist()], pa.int64())
+        yield pa.RecordBatch.from_arrays([b["doc_id"], b["source"], sizes], ["doc_id", "source", "size"])
 
 
 def _shard_counts(total: int, source_no: int, shards: int) -> np.ndarray:
@@ -101,7 +103,7 @@ def draw_blocks(docs: DataFrame, block: int = BLOCK) -> tuple[DataFrame, DataFra
     a source of its own, ordered last. The driver holds one small row per source, never a document.
     """
     sized = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", "text")
-                   .mapInPandas(_sizes, "doc_id long, source string, size long"))
+                   .mapInArrow(_sizes, "doc_id long, source string, size long"))
     per_source = sorted(sized.groupBy("source").agg(F.sum("size").alias("n"), F.count("*").alias("rows")).collect(),
                         key=lambda r: (r.source is None, r.source or ""))
     targets = source_targets([r.n for r in per_source])
@@ -154,10 +156,10 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
 
 def _rebuild(size: str, held: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in few_texts(batches):
             texts = []
-            for text, n, pieces in zip(b["text"], b[size], b[held]):
+            for text, n, pieces in zip(*(b[c].to_pylist() for c in ("text", size, held))):
                 words = WORD.findall(text or "")
                 spans = sorted((p["from_word"], p["n_words"], p["times"]) for p in pieces)
                 if len(words) != n:
@@ -168,9 +170,8 @@ def _rebuild(size: str, held: str):
                 else:
                     laps = range(max(s[2] for s in spans))
                     texts.append("\n".join(" ".join(w for f, k, t in spans if t > lap for w in words[f : f + k]) for lap in laps))
-            kept = [t is not None for t in texts]
-            texts = [t for t in texts if t is not None]
-            yield b[kept].drop(columns=[size, held]).assign(text=texts, n_chars=[len(t) for t in texts])
+            kept = pa.array([t is not None for t in texts], pa.bool_())
+            yield with_texts(b.drop_columns([size, held]).filter(kept), [t for t in texts if t is not None])
 
     return run
 
@@ -187,7 +188,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     per_doc = pieces.groupBy(F.col("doc_id").alias("of"), F.col("size").alias(size)).agg(
         F.collect_set(F.struct("from_word", "n_words", "times")).alias(held))
     joined = docs.join(per_doc, docs["doc_id"].cast("long") == per_doc["of"])
-    return joined.select(*[docs[c] for c in docs.columns], per_doc[size], per_doc[held]).mapInPandas(_rebuild(size, held), docs.schema)
+    return joined.select(*[docs[c] for c in docs.columns], per_doc[size], per_doc[held]).mapInArrow(_rebuild(size, held), docs.schema)
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

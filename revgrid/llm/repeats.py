@@ -17,18 +17,17 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revgrid.llm.common import WORD, hashed_words, mix64, table, unused
+from revgrid.llm.common import WORD, few_texts, hashed_words, mix64, table, unused, with_texts
 
 PREFIX = 8
 WINDOW = 20
-#: Text bytes taken in one go; a longer text is still taken whole.
-BYTES_AT_ONCE = 8_000_000
+#: Text bytes taken in one go, for which a task needs some 30 times as much memory; a longer text is still taken whole.
+BYTES_AT_ONCE = 1_000_000
 #: One document in SAMPLE shows which prefixes and windows are frequent: those it has at least FREQUENT
 #: times, and in at least one of SHARE documents of the sample. That bounds how many there can be.
 SAMPLE, FREQUENT, SHARE = 64, 16, 10_000
@@ -224,10 +223,9 @@ def _kept(n_words: int, runs, window: int) -> np.ndarray:
 
 
 def _cut(window: int, column: str, make):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            runs = [r if r is not None and len(r) else None for r in b[column]]
-            yield make(b.drop(columns=column), runs, window)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in few_texts(batches):
+            yield make(b.drop_columns([column]), b[column].to_pylist(), window)
 
     return run
 
@@ -236,29 +234,32 @@ def _with_runs(docs: DataFrame, window: int, make, schema) -> DataFrame:
     column = unused(docs, "runs")
     runs = repeated_windows(docs, window).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start", "until")).alias(column))
     joined = docs.join(runs, F.col("doc_id").cast("long") == runs["of"], "left").select(*[docs[c] for c in docs.columns], runs[column])
-    return joined.mapInPandas(_cut(window, column, make), schema)
+    return joined.mapInArrow(_cut(window, column, make), schema)
 
 
-def _digest(b: pd.DataFrame, runs: list, window: int) -> pd.DataFrame:
-    rows = []
-    for text, at in zip(b["text"], runs):
+def _digest(b: pa.RecordBatch, runs: list, window: int) -> pa.RecordBatch:
+    n_words, n_removed, digests = [], [], []
+    for text, at in zip(b["text"].to_pylist(), runs):
         words = kept = WORD.findall(text or "")
         if at is not None:
             kept = [w for w, k in zip(words, _kept(len(words), at, window)) if k]
-        rows.append((len(words), len(words) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest()))
-    out = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256"])
-    return out.assign(doc_id=b["doc_id"].to_numpy())[["doc_id", "n_words", "n_removed", "kept_sha256"]]
+        n_words.append(len(words))
+        n_removed.append(len(words) - len(kept))
+        digests.append(hashlib.sha256(" ".join(kept).encode()).hexdigest())
+    return pa.RecordBatch.from_arrays(
+        [b["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(digests, pa.string())],
+        ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
 
-def _shorten(b: pd.DataFrame, runs: list, window: int) -> pd.DataFrame:
+def _shorten(b: pa.RecordBatch, runs: list, window: int) -> pa.RecordBatch:
     texts = []
-    for text, at in zip(b["text"], runs):
+    for text, at in zip(b["text"].to_pylist(), runs):
         if at is not None:
             begins = [w.start() for w in WORD.finditer(text)]
             keep = _kept(len(begins), at, window)
             text = "".join(text[i:j] for i, j, k in zip(begins, [*begins[1:], len(text)], keep) if k).rstrip()
         texts.append(text)
-    return b.assign(text=texts, n_chars=[None if t is None else len(t) for t in texts])
+    return with_texts(b, texts)
 
 
 def repeat_digests(docs: DataFrame, window: int = WINDOW) -> DataFrame:

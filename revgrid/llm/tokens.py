@@ -19,18 +19,17 @@ import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revgrid.llm.common import table
+from revgrid.llm.common import few_texts, table
 
 #: Encoded words and worked-out arcs that a task keeps. Of a full table of words, those used again stay.
 CACHED_WORDS = 200_000
 CACHED_ARCS = 250_000
-ROWS_AT_ONCE = 500
 NEVER = 1 << 60
 MARKED = 256
 
@@ -191,17 +190,16 @@ def _automaton(name: str) -> Automaton:
 
 
 def _per_batch(name: str, work):
-    """Work on few rows at a time, with an automaton that goes when the task ends.
+    """Work on few texts at a time, with an automaton that goes when the task ends.
 
     Python workers outlive their tasks. One that kept the automaton and its words would hold them
     beside whatever the next steps need.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = None
-        for b in batches:
+        for b in few_texts(batches):
             automaton = automaton or _automaton(name)
-            for i in range(0, len(b), ROWS_AT_ONCE):
-                yield work(automaton, b.iloc[i : i + ROWS_AT_ONCE])
+            yield work(automaton, b)
 
     return run
 
@@ -209,32 +207,37 @@ def _per_batch(name: str, work):
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id and ids (array of int) for each row of docs; null and empty texts have no ids."""
     docs.sparkSession.sparkContext.addFile(tokenizer)
-    work = lambda a, b: pd.DataFrame({"doc_id": b["doc_id"], "ids": [a.encode(t).astype(np.int32) for t in b["text"]]})
-    return docs.select("doc_id", "text").mapInPandas(_per_batch(os.path.basename(tokenizer), work), "doc_id long, ids array<int>")
+    work = lambda a, b: pa.RecordBatch.from_arrays(
+        [b["doc_id"], pa.array([a.encode(t).astype(np.int32) for t in b["text"].to_pylist()], pa.list_(pa.int32()))], ["doc_id", "ids"])
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_per_batch(os.path.basename(tokenizer), work), "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Adds decoded, the text that the ids spell, to rows of (doc_id, ids)."""
     encoded.sparkSession.sparkContext.addFile(tokenizer)
-    work = lambda a, b: b.assign(decoded=[a.decode(i) for i in b["ids"]])
-    return encoded.select("doc_id", "ids").mapInPandas(
+    work = lambda a, b: pa.RecordBatch.from_arrays(
+        [b["doc_id"], b["ids"], pa.array([a.decode(i.values) for i in b["ids"]], pa.string())], ["doc_id", "ids", "decoded"])
+    return encoded.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("ids").cast("array<int>").alias("ids")).mapInArrow(
         _per_batch(os.path.basename(tokenizer), work), "doc_id long, ids array<int>, decoded string")
 
 
-def _digested(automaton: Automaton, b: pd.DataFrame) -> pd.DataFrame:
+def _digested(automaton: Automaton, b: pa.RecordBatch) -> pa.RecordBatch:
     """Digests of one text after the other, so that neither ids nor decoded texts pile up."""
-    rows = []
-    for text in b["text"]:
+    n_tokens, spelled, decoded = [], [], []
+    for text in b["text"].to_pylist():
         ids = automaton.encode(text)
-        rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(automaton.decode(ids).encode()).hexdigest()))
-    return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"]).assign(doc_id=b["doc_id"].to_numpy())[
-        ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]]
+        n_tokens.append(len(ids))
+        spelled.append(hashlib.sha256(ids.tobytes()).hexdigest())
+        decoded.append(hashlib.sha256(automaton.decode(ids).encode()).hexdigest())
+    return pa.RecordBatch.from_arrays(
+        [b["doc_id"], pa.array(n_tokens, pa.int64()), pa.array(spelled, pa.string()), pa.array(decoded, pa.string())],
+        ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id, n_tokens and SHA-256 digests of the ids and of the text decoded from them."""
     docs.sparkSession.sparkContext.addFile(tokenizer)
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _per_batch(os.path.basename(tokenizer), _digested), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 

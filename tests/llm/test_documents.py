@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -82,6 +84,22 @@ def test_batches_are_worked_on_in_small_parts():
     assert pa.Table.from_batches(parts)["text"].to_pylist() == batch["text"].to_pylist()
 
 
+def test_windows_of_many_texts_take_little_memory():
+    """A task that posts the windows of a large batch holds those of few texts."""
+    words = random.Random(5).choices([f"w{i}" for i in range(9000)], k=2_000_000)
+    texts = [" ".join(words[i : i + 400]) for i in range(0, len(words), 400)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    size = sum(map(len, texts))
+    none = np.zeros(0, np.int64)
+    tracemalloc.start()
+    try:
+        posted = sum(b.num_rows for b in repeats._posted(20, none, none, none, none)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert posted and peak < 6 * size
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, 3, 85).collect()}
     assert got == _groups(texts, 3, 85)
