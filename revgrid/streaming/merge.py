stream_daily_units: compute each micro-batch once

Symptom: stream_daily_units ran the stream's state lookups three times for every micro-batch, although the batch is cached.
Evidence: over 0.09 GB, three stages each read the same 2.3 million rows of state, at 19, 18 and 19 s of JVM CPU. The merge named the batch twice, and Spark reads a cached micro-batch from its cache only at the first place.
Fix: the upsert takes the replaced keys from the new rows themselves and finds the newest rows in the shuffle that lays them out; without stored rows it writes the batch as it is.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2467 -> 1202 s, shuffle 1.30 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.14 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 168 -> 201 MB; at 6 GB of input CPU 17821 -> 7124 s, shuffle 24.40 -> 11.16 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 12.66 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 2287 -> 1054 s, shuffle 1.23 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.08 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 168 -> 201 MB.

@@ -14,7 +14,7 @@ import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,11 +59,15 @@ class UpsertTable:
 
     def replace(self, rows: DataFrame, parts: set[str] = frozenset()) -> None:
         """Make ``rows`` the current content of the partitions they fall into, and of ``parts``."""
-        names = [f.name for f in self.schema.fields]
+        self._write(self._laid(rows), parts)
+
+    def _laid(self, rows: DataFrame) -> DataFrame:
+        """The rows by partition and key, so that a large partition is spread over tasks."""
+        return rows.select("*", self.part.alias("part")).repartitionByRange("part", *self.key)
+
+    def _write(self, laid: DataFrame, parts: set[str]) -> None:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        laid = rows.select(*names, self.part.alias("part"))
-        # By partition and key, so that a large partition is spread over tasks.
-        laid.repartitionByRange("part", *self.key).write.partitionBy("part").parquet(folder)
+        laid.select(*self.schema.names, "part").write.partitionBy("part").parquet(folder)
         written = {r[0] for r in self.spark.read.schema("part string").parquet(folder).distinct().collect()}
         version = self.version() + 1
         entries = [(version, p, folder if p in written else None) for p in sorted(written | parts)]
@@ -73,12 +77,26 @@ class UpsertTable:
     def _commit(self, entries: DataFrame) -> None:
         entries.write.mode("append").parquet(f"{self.path}/log")
 
-    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Replace all rows whose key is in ``keys`` by ``rows``, which may hold several per key, or none."""
-        touched = {r[0] for r in keys.select(self.part).distinct().collect()}
+    def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Replace all rows whose key is in ``keys`` by ``rows``, which may hold several per key, or none.
+
+        Without ``keys``, they are those of ``rows``. The plan then names
+        ``rows`` once: Spark takes a cached micro-batch from its cache only
+        where a plan first names it, and computes it anew anywhere else.
+        """
+        touched = {r[0] for r in (rows if keys is None else keys).select(self.part).distinct().collect()}
         if not touched:
             return
         existing = self.read(touched)
+        if keys is None:
+            self._write(self._newest(existing, rows) if existing.inputFiles() else self._laid(rows), touched)
+            return
         match = reduce(lambda a, b: a & b, [existing[k].eqNullSafe(keys[k]) for k in self.key])
         kept = existing.join(keys, match, "left_anti")
         self.replace(kept.unionByName(rows.select(*existing.columns)), touched)
+
+    def _newest(self, existing: DataFrame, rows: DataFrame) -> DataFrame:
+        """The new rows, and the existing ones whose key has none. One shuffle finds them and lays them out."""
+        both = existing.withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
+        has_new = F.max("_new").over(Window.partitionBy("part", *self.key))
+        return self._laid(both).withColumn("_has_new", has_new).where(F.col("_new") == F.col("_has_new"))

@@ -75,7 +75,7 @@ def stream_daily_units(lines: DataFrame, table: UpsertTable, checkpoint: str, tr
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        table.upsert(batch, batch.select(*table.key))
+        table.upsert(batch)
         batch.unpersist()
 
     return _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger_once)

@@ -165,3 +165,30 @@ def test_upserts_replace_add_and_empty(spark, scratch):
     table.upsert(rows(), keys((1, day(2))))
     table.upsert(rows(), keys())
     assert sorted((r.date_id.day, r.sales) for r in table.read().collect()) == [(1, 1), (1, 9), (1, 9)]
+
+
+def test_upserts_without_keys_replace_the_keys_of_their_rows(spark, scratch):
+    table = streams.daily_units_table(spark, scratch)
+    day = lambda n: dt.date(2025, 1, n)
+    rows = lambda *r: spark.createDataFrame(list(r), streams.DAILY_UNITS_SCHEMA)
+    table.upsert(rows((None, day(1), 1), (1, day(1), 2), (1, day(1), 2), (2, day(1), 3), (2, dt.date(2025, 2, 1), 4)))
+    table.upsert(rows((None, day(1), 5), (1, day(1), None), (3, day(2), 6), (3, day(2), 6)))
+    table.upsert(rows())
+    got = sorted(((r.sku_id, r.date_id.month, r.date_id.day, r.sales) for r in table.read().collect()), key=repr)
+    assert got == [(1, 1, 1, None), (2, 1, 1, 3), (2, 2, 1, 4), (3, 1, 2, 6), (3, 1, 2, 6), (None, 1, 1, 5)]
+
+
+def test_daily_units_compute_each_batch_once(spark, small, scratch, monkeypatch):
+    """What is written comes from the cached batch and from stored files, never from the stream's state again."""
+    lines, plans, write = S.read_sales_lines(spark, small), [], UpsertTable._write
+
+    def noted(self, laid, parts):
+        plans.append(laid._jdf.queryExecution().optimizedPlan().toString())
+        write(self, laid, parts)
+
+    monkeypatch.setattr(UpsertTable, "_write", noted)
+    table = streams.daily_units_table(spark, f"{scratch}/units")
+    for months in ("< '2024-08'", ">= '2024-08'"):
+        _load(lines, scratch, months)
+        streams.stream_daily_units(S.stream_sales_lines(spark, scratch), table, f"{scratch}/cp")
+    assert len(plans) == 2 and all("InMemoryRelation" in p and "LogicalRDD" not in p for p in plans)
