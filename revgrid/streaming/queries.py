stream_daily_units: parse each order time once

Symptom: reading the order lines in stream_daily_units took more CPU than summing them needs.
Evidence: the filter on the order day and the grouping by it each ran the whole order-time pattern; the scan stage used 9 s of JVM CPU over 0.09 GB.
Fix: the streams take the order day from with_order_day, as the batch jobs do, which parses a line once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2467 -> 1202 s, shuffle 1.30 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.14 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 168 -> 201 MB; at 6 GB of input CPU 17821 -> 7124 s, shuffle 24.40 -> 11.16 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 12.66 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 2287 -> 1054 s, shuffle 1.23 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.08 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 168 -> 201 MB.

@@ -20,7 +20,7 @@ from revgrid.functions.dates import DateWindow
 from revgrid.operators import checks as C
 from revgrid.operators.calendar import day_copies
 from revgrid.operators.intake import sales_intake
-from revgrid.operators.revenue import ORDER_LINES_WITH_DAY_SQL, dense_revenue, order_day_of
+from revgrid.operators.revenue import ORDER_LINES_WITH_DAY_SQL, dense_revenue, order_day_of, with_order_day
 from revgrid.sources.tables import REVENUE_SCHEMA
 from revgrid.streaming.merge import UpsertTable
 
@@ -52,7 +52,8 @@ def _run(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
 
 
 def _with_day(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("date_id", order_day_of(lines))
+    """The lines with the day of their order time, parsed once for filters and grouping alike."""
+    return with_order_day(lines.drop("date_id"))
 
 
 def daily_units_table(spark: SparkSession, path: str) -> UpsertTable:

@@ -192,3 +192,8 @@ def test_daily_units_compute_each_batch_once(spark, small, scratch, monkeypatch)
         _load(lines, scratch, months)
         streams.stream_daily_units(S.stream_sales_lines(spark, scratch), table, f"{scratch}/cp")
     assert len(plans) == 2 and all("InMemoryRelation" in p and "LogicalRDD" not in p for p in plans)
+
+
+def test_the_stream_parses_each_order_time_once(spark, small):
+    dated = streams._with_day(S.read_sales_lines(spark, small)).where("date_id is not null").groupBy("sku_id", "date_id").count()
+    assert dated._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
