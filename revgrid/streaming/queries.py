stream_daily_units: keep no count of state rows

Symptom: writing the stream's state is the dearest step of stream_daily_units.
Evidence: the state stage used 19 s of JVM CPU over 0.09 GB; RocksDB looks up every row it writes, only to keep a total row count for the query's progress report.
Fix: streams with state leave that count out unless the session asks for it. Progress reports then show no total of state rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2467 -> 1202 s, shuffle 1.30 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.14 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 168 -> 201 MB; at 6 GB of input CPU 17821 -> 7124 s, shuffle 24.40 -> 11.16 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 12.66 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 2287 -> 1054 s, shuffle 1.23 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.08 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 168 -> 201 MB.

@@ -30,14 +30,20 @@ DAILY_UNITS_SCHEMA = T.StructType([REVENUE_SCHEMA[c] for c in ("sku_id", "date_i
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ROW_COUNT_KEY = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def use_rocksdb_state(spark) -> None:
     """Keep streaming state in RocksDB (on local disk, checkpointed to the
     shared folder) rather than in executor memory, unless a provider was
-    chosen explicitly. It only applies to queries starting a new checkpoint."""
+    chosen explicitly. It only applies to queries starting a new checkpoint.
+
+    Unless asked for, RocksDB keeps no count of its rows, as that costs a
+    lookup for every row written; a query's progress then reports none."""
     if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    if spark.conf.get(STATE_ROW_COUNT_KEY, None) is None:
+        spark.conf.set(STATE_ROW_COUNT_KEY, "false")
 
 
 def _run(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:

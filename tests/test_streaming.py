@@ -197,3 +197,15 @@ def test_daily_units_compute_each_batch_once(spark, small, scratch, monkeypatch)
 def test_the_stream_parses_each_order_time_once(spark, small):
     dated = streams._with_day(S.read_sales_lines(spark, small)).where("date_id is not null").groupBy("sku_id", "date_id").count()
     assert dated._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
+def test_state_keeps_no_row_count_unless_asked(spark):
+    key = streams.STATE_ROW_COUNT_KEY
+    before = spark.conf.get(key, None)
+    try:
+        for chosen, kept in ((None, "false"), ("true", "true")):
+            spark.conf.unset(key) if chosen is None else spark.conf.set(key, chosen)
+            streams.use_rocksdb_state(spark)
+            assert spark.conf.get(key) == kept
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
