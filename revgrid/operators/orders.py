bought_together: shuffle the order lines once

Symptom: bought_together shuffled nearly three times the size of the order lines.
Evidence: over 0.09 GB it wrote 251 MB and read 390 MB of shuffle data. The lines were dealt out by order and product to drop repeats, then by order to pair products, and read and dealt out a third time to count all orders.
Fix: one shuffle gathers the set of products of each order; product counts, pairs and the number of orders all read that.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1140 -> 876 s, shuffle 2.74 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.38 GB, longest task 19 -> 31 s, peak JVM execution memory of a task 579 -> 302 MB; at 6 GB of input CPU 4860 -> 3786 s, shuffle 17.83 -> 11.07 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.24 GB, longest task 17 -> 30 s, peak JVM execution memory of a task 638 -> 405 MB; with hot keys, at 1 GB of input CPU 1180 -> 766 s, shuffle 2.45 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.37 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 570 -> 237 MB.

@@ -38,14 +38,19 @@ def bought_together(lines: DataFrame) -> DataFrame:
     An order holds each product once, however often it is listed, so repeated
     lines change nothing. Single-product orders count among all orders but
     are left out before products of the same order are paired.
+
+    Lines are shuffled once, into the set of products of each order. Products,
+    pairs and orders are all counted from these sets; a set is small beside
+    the pairs it makes.
     """
     counted = clean_strings(lines.select("order_id", "sku_id", "sales")).where(
         (F.col("order_id") != "") & (F.col("sku_id") > 0) & (F.col("sales") > 0))
-    held = counted.select("order_id", "sku_id").distinct()
-    orders = held.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders"))
-    everything = held.agg(F.count_distinct("order_id").alias("all_orders"))
-    side = lambda n: held.select("order_id", F.col("sku_id").alias("sku_" + n))
-    pairs = side("a").join(side("b"), "order_id").where(F.col("sku_a") < F.col("sku_b"))
+    held = counted.groupBy("order_id").agg(F.collect_set("sku_id").alias("skus"))
+    orders = held.select(F.explode("skus").alias("sku_id")).groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders"))
+    # No set is empty. A plain count would not read the sets, and so shuffle the lines again.
+    everything = held.agg(F.count_if(F.size("skus") > 0).alias("all_orders"))
+    several = held.where(F.size("skus") > 1).select("skus", F.explode("skus").alias("sku_a"))
+    pairs = several.select("sku_a", F.explode("skus").alias("sku_b")).where(F.col("sku_a") < F.col("sku_b"))
     together = pairs.groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders_together"))
     count_of = lambda n: orders.select(F.col("sku_id").alias("sku_" + n), F.col("orders").alias("orders_" + n))
     lift = F.col("orders_together") * everything.scalar() / (F.col("orders_a").cast("double") * F.col("orders_b"))

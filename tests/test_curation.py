@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,6 +179,18 @@ def test_double_loads_and_baskets(spark):
     assert pairs == {(1, 2, 1, 1, 1, 2.0), (1, 3, 1, 1, 2, 1.0), (2, 3, 1, 1, 2, 1.0)}
 
 
+def test_baskets_shuffle_the_lines_once(spark):
+    """Made-up orders: one lists the same two products many times, and some lines lack an order, a product or units."""
+    rows = [line(i % 2 + 1, 1, "x", order="SO-9") for i in range(600)]
+    rows += [line(1, 1, "x", order=None), line(2, 1, "x", order=" "), line(None, 1, "x", order="SO-8"), line(0, 1, "x", order="SO-8"),
+             line(2, None, "x", order="SO-8"), line(3, 1, "x", order="SO-8"), line(3, 1, "x", order="so-8"), line(1, 1, "x", order="so-8")]
+    pairs = orders.bought_together(spark.createDataFrame(rows, LINES).repartition(3))
+    assert {tuple(r) for r in pairs.collect()} == {(1, 2, 1, 2, 1, 1.5), (1, 3, 1, 2, 2, 0.75)}
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    ran = re.findall(r"ShuffleQueryStage \d+\n[ :+-]*Exchange hashpartitioning\((order_id.*)", plan)
+    assert len(set(ran)) == 1, "the lines' orders are dealt to tasks once, and each count reads that"
+
+
 def test_reports_name_a_missing_table(spark, scratch):
     for report, status in ((jobs.smoke_report, "ERROR"), (jobs.quality_report, "CRITICAL")):
         rows = report(spark, scratch).collect()
